@@ -17,24 +17,26 @@ space is cut into a grid of cells, and for every cell that holds at least one
 event a *candidate list* is built: every place that can be the nearest place of
 some point of that cell. The lists are exact, not heuristic:
 
-1. Places are grouped into occupied grid cells, each with one real place as
-   its representative.
-2. For each event cell ``q`` a search runs over a pyramid of coarser grids.
-   At level ``L`` the occupied cells in the 3^d block around ``q``'s ancestor
-   give ``U``, the smallest distance from the far corner of ``q`` to a
-   representative. Every point of ``q`` then has a place within ``U``, so its
-   nearest place lies within ``U`` of ``q``. Once ``U`` fits inside the block
-   the search for ``q`` stops; otherwise it moves one level up.
-3. The places of the occupied cells within ``U`` of ``q`` are refined again
-   with their exact positions; what is left is the candidate list.
-
-The index depends only on the gazetteer and on which cells hold events. Its
-size is bounded by the grid and the gazetteer, never by the event count. It is
-broadcast when its measured size is below a limit, so events are never
-shuffled. Above the limit it is joined by cell with a shuffle, and adaptive
-query execution splits a hot cell. Each event then takes ``array_min`` over
-``(distance, place_id, ...)`` of its cell's candidates inside the JVM; ties go
-to the lowest ``place_id``.
+1. The gazetteer is indexed as a pyramid: at level ``L`` a place's cell is its
+   grid cell shifted right by ``L`` bits, so cells double in size per level.
+   Each occupied cell at each level keeps one representative place.
+2. For each event cell ``q``, the representatives of the 3^d block around
+   ``q``'s ancestor at every level give ``U``, the smallest distance from the
+   far corner of ``q`` to a representative. Every point of ``q`` has a place
+   within ``U``, so its nearest place lies within ``U`` of ``q``. The top level
+   covers the whole grid, so ``U`` always exists when there are places.
+3. At the first level whose cell side is at least ``U``, the 3^d block around
+   ``q``'s ancestor holds every place within ``U`` of ``q``. Those places,
+   filtered by their exact distance to ``q``, form the candidate list.
+
+All levels are produced at once (a level number is exploded), so the plan has
+no loop and its size does not depend on the data. The index depends only on
+the gazetteer and on which cells hold events: its size is bounded by the grid
+and the gazetteer, never by the event count. It is broadcast when its measured
+size is below a limit, so events are never shuffled. Above the limit it is
+joined by cell with a shuffle, and adaptive query execution splits a hot cell.
+Each event then takes ``array_min`` over ``(distance, place_id, ...)`` of its
+cell's candidates inside the JVM; ties go to the lowest ``place_id``.
 """
 
 from __future__ import annotations
@@ -44,7 +46,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quakelake.functions.columns import valid_coordinates
@@ -53,7 +55,7 @@ PLANAR = "planar"
 HAVERSINE = "haversine"
 
 # Candidates kept in the broadcast index before falling back to a shuffle join.
-BROADCAST_MAX_CANDIDATES = 2_000_000
+BROADCAST_MAX_CANDIDATES = 1_000_000
 
 # Relative slack on distance bounds so rounding can never drop a true nearest place.
 _SLACK = 1e-9
@@ -108,6 +110,11 @@ def _rect(grid: _Grid, prefix: str, i: int) -> tuple[Column, Column]:
     return lo, lo + F.lit(grid.cell)
 
 
+def _shift(cell: str) -> Column:
+    """A cell index at the pyramid level held in column ``lvl``."""
+    return F.expr(f"shiftright({cell}, lvl)")
+
+
 def _sum(terms: Sequence[Column]) -> Column:
     total = terms[0]
     for t in terms[1:]:
@@ -128,90 +135,57 @@ def _candidate_index(
     """Per event cell, the exact list of places that can be nearest to a point in it.
 
     ``query_cells`` has columns q0..q{d-1}; ``places`` has place_id, x0..x{d-1}
-    and the ``carry`` columns. Returns ``_cell`` and ``_cands``."""
+    and the ``carry`` columns. Returns ``_cell`` and ``_cands``.
+
+    The plan has no loop: every level of the pyramid is produced at once by
+    exploding a level number, so the plan stays the same size for any grid.
+    """
     d = grid.dims
+    top = grid.levels - 1
     q = [f"q{i}" for i in range(d)]
     e = [f"e{i}" for i in range(d)]
     x = [f"x{i}" for i in range(d)]
+    k = [f"k{i}" for i in range(d)]
+    levels = F.explode(F.sequence(F.lit(0), F.lit(top))).alias("lvl")
+    offsets = F.explode(
+        F.array(*[F.array(*[F.lit(o) for o in off]) for off in itertools.product((-1, 0, 1), repeat=d)])
+    ).alias("_off")
 
     placed = places.withColumns({e[i]: c for i, c in enumerate(_cells(grid, [F.col(c) for c in x]))})
-    occupied = placed.groupBy(*e).agg(F.min(F.struct("place_id", *x)).alias("rep")).select(
-        *e, *[F.col(f"rep.{c}").alias(f"r{i}") for i, c in enumerate(x)]
+    # Every place at every level of the pyramid, keyed by its cell at that level.
+    pyramid = placed.select("*", levels).withColumns(
+        {k[i]: _shift(e[i]) for i in range(d)}
     )
-    occupied = occupied.persist()
+    # One representative place per occupied cell and level gives upper bounds.
+    occupied = pyramid.groupBy("lvl", *k).agg(F.min(F.struct("place_id", *x)).alias("rep"))
 
-    offsets = F.array(
-        *[F.array(*[F.lit(o) for o in off]) for off in itertools.product((-1, 0, 1), repeat=d)]
+    cells = query_cells.select(*q).distinct()
+    probe = cells.select(*q, levels).select("*", offsets).withColumns(
+        {k[i]: _shift(q[i]) + F.col("_off")[i] for i in range(d)}
     )
-    pending = query_cells.select(*q).distinct().persist()
-    resolved_parts = []
-    remaining = pending.count()
-    for level in range(grid.levels):
-        if remaining == 0:
-            break
-        span = 2**level
-        s = grid.cell * span
-        anc = [F.shiftright(F.col(c), level) for c in q]
-        probe = pending.withColumn("_off", F.explode(offsets)).withColumns(
-            {f"k{i}": anc[i] + F.col("_off")[i] for i in range(d)}
-        )
-        occ = occupied.withColumns({f"k{i}": F.shiftright(F.col(e[i]), level) for i in range(d)})
-        pairs = probe.join(occ, [f"k{i}" for i in range(d)]).drop("_off", *[f"k{i}" for i in range(d)])
-
-        far, near, guard = [], [], []
-        for i in range(d):
-            qlo, qhi = _rect(grid, "q", i)
-            elo, ehi = _rect(grid, "e", i)
-            r = F.col(f"r{i}")
-            far.append(F.greatest((r - qlo) * (r - qlo), (r - qhi) * (r - qhi)))
-            gap = F.greatest(elo - qhi, qlo - ehi, F.lit(0.0))
-            near.append(gap * gap)
-            a = F.shiftright(F.col(q[i]), level)
-            block_lo = F.lit(grid.lo[i]) + (a - 1).cast("double") * F.lit(s)
-            block_hi = F.lit(grid.lo[i]) + (a + 2).cast("double") * F.lit(s)
-            open_lo = (a - 1) * span <= 0
-            open_hi = (a + 2) * span >= grid.n[i]
-            guard.append(F.when(open_lo, F.lit(math.inf)).otherwise(qlo - block_lo))
-            guard.append(F.when(open_hi, F.lit(math.inf)).otherwise(block_hi - qhi))
-        per_cell = Window.partitionBy(*q)
-        scored = pairs.select(
-            *q,
-            *e,
-            _sum(far).alias("far2"),
-            _sum(near).alias("near2"),
-            F.least(*guard).alias("guard"),
-        ).withColumn("bound2", F.min("far2").over(per_cell))
-        ok = _with_slack(F.col("bound2")) <= F.col("guard") * F.col("guard")
-        scored = scored.withColumn("_ok", ok).persist()
-        done = scored.where("_ok").where(F.col("near2") <= _with_slack(F.col("bound2")))
-        resolved_parts.append(done.select(*q, *e, "bound2"))
-        finished = scored.where("_ok").select(*q).distinct()
-        nxt = pending.join(finished, q, "left_anti").persist()
-        remaining = nxt.count()
-        pending = nxt
-
-    if not resolved_parts:
-        empty = pending.select(*q, *[F.lit(0).cast("long").alias(c) for c in e], F.lit(0.0).alias("bound2"))
-        resolved_parts.append(empty.limit(0))
-    resolved = resolved_parts[0]
-    for part in resolved_parts[1:]:
-        resolved = resolved.unionByName(part)
-
-    cands = resolved.join(placed, e)
-    far, near = [], []
+    far = []
+    for i in range(d):
+        qlo, qhi = _rect(grid, "q", i)
+        r = F.col(f"rep.{x[i]}")
+        far.append(F.greatest((r - qlo) * (r - qlo), (r - qhi) * (r - qhi)))
+    # U2: squared distance within which every point of the cell has a place.
+    bound = probe.join(occupied, ["lvl", *k]).groupBy(*q).agg(F.min(_sum(far)).alias("bound2"))
+
+    # The coarsest level needed: one whose cell side is at least the bound, so
+    # the 3^d block of the cell's ancestor there holds every place within it.
+    side = F.sqrt(F.col("bound2")) * F.lit(1 + 1e-6) / F.lit(grid.cell)
+    need = F.when(side <= 1, F.lit(0)).otherwise(F.ceil(F.log2(side)).cast("int"))
+    need = F.least(F.lit(top), F.greatest(F.lit(0), need))
+    wanted = bound.withColumn("lvl", need).select("*", offsets).withColumns(
+        {k[i]: _shift(q[i]) + F.col("_off")[i] for i in range(d)}
+    )
+    near = []
     for i in range(d):
         qlo, qhi = _rect(grid, "q", i)
         p = F.col(x[i])
-        far.append(F.greatest((p - qlo) * (p - qlo), (p - qhi) * (p - qhi)))
         gap = F.greatest(qlo - p, p - qhi, F.lit(0.0))
         near.append(gap * gap)
-    per_cell = Window.partitionBy(*q)
-    cands = (
-        cands.withColumn("far2", _sum(far))
-        .withColumn("near2", _sum(near))
-        .withColumn("tight2", F.min("far2").over(per_cell))
-        .where(F.col("near2") <= _with_slack(F.col("tight2")))
-    )
+    cands = wanted.join(pyramid, ["lvl", *k]).where(_sum(near) <= _with_slack(F.col("bound2")))
     fields = ["place_id", *x, *carry]
     return cands.groupBy(*q).agg(F.collect_list(F.struct(*fields)).alias("_cands")).select(
         _cell_id(grid, [F.col(c) for c in q]).alias("_cell"), "_cands"
@@ -227,8 +201,9 @@ def nearest_place(
     attributes: Mapping[str, str] | None = None,
     place_id_as: str | None = "place_id",
     distance_as: str | None = None,
-    cell_deg: float = 1.0,
+    cell_deg: float = 0.5,
     broadcast_max_candidates: int = BROADCAST_MAX_CANDIDATES,
+    cells_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add the nearest place's attributes to every event; no row is dropped.
 
@@ -239,6 +214,11 @@ def nearest_place(
     NULL for an event whose latitude or longitude is NULL, NaN or out of range,
     and for every event when ``places`` is empty. Ties go to the lowest
     ``place_id``.
+
+    ``cells_from`` optionally names a cheaper frame whose coordinates (same
+    column names) cover every event, such as the raw log before an expensive
+    de-duplication; the index is then built from its cells and ``events`` is
+    evaluated only once, in the join.
     """
     attributes = dict(attributes or {"cc": "country_code"})
     grid = _grid(metric, cell_deg)
@@ -256,7 +236,7 @@ def nearest_place(
     ev_lat, ev_lon = F.col(lat).cast("double"), F.col(lon).cast("double")
     ok = valid_coordinates(ev_lat, ev_lon)
     ev_cells = _cells(grid, _point(metric, ev_lat, ev_lon))
-    query_cells = events.where(ok).select(*[c.alias(f"q{i}") for i, c in enumerate(ev_cells)])
+    query_cells = (events if cells_from is None else cells_from).where(ok).select(*[c.alias(f"q{i}") for i, c in enumerate(ev_cells)])
 
     index = _candidate_index(query_cells, pts, grid, carry).persist()
     size = index.agg(F.coalesce(F.sum(F.size("_cands")), F.lit(0)).alias("n")).first()["n"]
@@ -318,7 +298,8 @@ def reverse_geocode(
     with_city: bool = False,
     lat: str = "latitude",
     lon: str = "longitude",
-    cell_deg: float = 1.0,
+    cell_deg: float = 0.5,
+    cells_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``country_code`` (and, with ``with_city``, ``city`` and ``admin1``)
     of the nearest place to every event, keeping every row."""
@@ -326,5 +307,6 @@ def reverse_geocode(
     if with_city:
         attrs = {"name": "city", "admin1": "admin1", "cc": "country_code"}
     return nearest_place(
-        events, places, lat=lat, lon=lon, metric=metric, attributes=attrs, place_id_as=None, cell_deg=cell_deg
+        events, places, lat=lat, lon=lon, metric=metric, attributes=attrs, place_id_as=None, cell_deg=cell_deg,
+        cells_from=cells_from,
     )
