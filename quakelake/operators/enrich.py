@@ -61,6 +61,24 @@ def to_gold(
     return classify_significance(gold).select(*GOLD_COLUMNS)
 
 
+def country_class_report(
+    silver: DataFrame,
+    places: DataFrame,
+    start: Instant,
+    end: Instant | None = None,
+    metric: str = PLANAR,
+) -> DataFrame:
+    """Events per (country, class) in the window, from the cleaned log.
+
+    Only the columns the report reads travel through the de-duplication
+    shuffle; among differing rows that tie on ``updated`` any one may win, so
+    dropping the other columns first does not change what is counted."""
+    needed = silver.select("id", "longitude", "latitude", "sig", "mag", "time", "updated")
+    events = events_after(latest_revisions(needed), start, end)
+    located = reverse_geocode(events, places, metric=metric, cells_from=needed)
+    return gold_report(classify_significance(located))
+
+
 def gold_report(gold: DataFrame, by: Sequence[str] = ("country_code", "sig_class")) -> DataFrame:
     """Event count and largest magnitude and significance per group."""
     return gold.groupBy(*by).agg(

@@ -50,6 +50,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quakelake.functions.columns import valid_coordinates
+from quakelake.session import ensure_checkpoint_dir
 
 PLANAR = "planar"
 HAVERSINE = "haversine"
@@ -238,7 +239,10 @@ def nearest_place(
     ev_cells = _cells(grid, _point(metric, ev_lat, ev_lon))
     query_cells = (events if cells_from is None else cells_from).where(ok).select(*[c.alias(f"q{i}") for i, c in enumerate(ev_cells)])
 
-    index = _candidate_index(query_cells, pts, grid, carry).persist()
+    # The index is written to the shared checkpoint folder: its size is
+    # measured once, and the join reads it back without recomputing it.
+    ensure_checkpoint_dir(events.sparkSession)
+    index = _candidate_index(query_cells, pts, grid, carry).checkpoint()
     size = index.agg(F.coalesce(F.sum(F.size("_cands")), F.lit(0)).alias("n")).first()["n"]
     side = F.broadcast(index) if size <= broadcast_max_candidates else index
 

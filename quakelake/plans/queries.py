@@ -36,14 +36,13 @@ def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def country_significance_report(spark: SparkSession, tables_dir: str, start: str = REPORT_START) -> DataFrame:
     """Events per country and significance class since ``start``: newest
     revision per event, nearest-place country, significance band."""
-    gold = enrich.to_gold(_t(spark, tables_dir, "event_log"), _t(spark, tables_dir, "places"), start)
-    return enrich.gold_report(gold)
+    return enrich.country_class_report(_t(spark, tables_dir, "event_log"), _t(spark, tables_dir, "places"), start)
 
 
 def gold_report_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC event date and class: count, largest and mean magnitude, largest significance."""
-    events = latest_revisions(_t(spark, tables_dir, "event_log"))
-    return enrich.gold_report_by_day(enrich.classify_significance(events))
+    log = _t(spark, tables_dir, "event_log").select("id", "sig", "mag", "time", "updated")
+    return enrich.gold_report_by_day(enrich.classify_significance(latest_revisions(log)))
 
 
 def magnitude_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,7 +76,7 @@ def reverse_geocode_haversine(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def reverse_geocode_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nearest place's name, region and country for each de-duplicated event."""
-    log = _t(spark, tables_dir, "event_log")
+    log = _t(spark, tables_dir, "event_log").select("id", "latitude", "longitude", "updated")
     events = latest_revisions(log)
     attrs = {"name": "city", "admin1": "admin1", "cc": "country_code"}
     out = nearest_place(events, _t(spark, tables_dir, "places"), attributes=attrs, cells_from=log)
