@@ -9,27 +9,57 @@ batch, so rows are neither lost nor repeated.
 * ``ingest``: landed features -> cleaned rows, appended to the cleaned log by
   the file sink, whose metadata log makes each batch visible exactly once.
 * ``gold``: cleaned rows -> one enriched row per event id, newest revision
-  winning. Each micro-batch is enriched on its own and merged with the
-  previous table version into a new version folder named by the batch id, so
-  a replayed batch rewrites the same folder with the same rows. A small
-  version log records committed versions; readers take the latest.
-* ``country_counts``: the same upsert, plus per (country, class) counts of the
-  current versions, so a revision that moves an event counts only in its new
-  group.
+  winning.
+* ``country_counts``: the same upsert, plus event counts and largest magnitude
+  per (country, class), so a revision that moves an event counts only in its
+  new group.
+
+How the gold table is kept
+--------------------------
+Gold is stored by UTC event date. A micro-batch touches only some dates: the
+dates of its own events and the dates where older revisions of those events
+live (a revision may move an event to another day). Only those dates are
+rewritten, into a folder named by the batch id; a manifest (a small Parquet
+log of ``(table, batch_id, day, path)``) records, per date, which folder holds
+its current rows. Readers take, per date, the entry with the greatest batch
+id. Replaying a batch rebuilds the same folder from the same previous state,
+so it changes nothing. The cost of a batch is its own size, one scan of the
+``id`` and ``day`` columns, and the rows of the dates it touches, not the
+whole table.
+
+Counts are kept the same way, as per-date partial aggregates (count and
+maximum per country and class); the running totals are a tiny aggregate over
+those.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quakelake.functions.columns import utc_date
 from quakelake.operators.clean import to_silver
 from quakelake.operators.dedupe import latest_per_key
-from quakelake.operators.enrich import gold_report, to_gold
-from quakelake.schemas import GOLD_COLUMNS, SILVER
-
-VERSION_LOG = "_versions"
+from quakelake.operators.enrich import to_gold
+from quakelake.schemas import GOLD, GOLD_COLUMNS, SILVER
+
+MANIFEST = "_manifest"
+MANIFEST_SCHEMA = "table string, batch_id long, day date, path string"
+GOLD_STATE = T.StructType(list(GOLD.fields) + [T.StructField("day", T.DateType())])
+DAILY_COUNTS = T.StructType(
+    [
+        T.StructField("day", T.DateType()),
+        T.StructField("country_code", T.StringType()),
+        T.StructField("sig_class", T.StringType()),
+        T.StructField("n_events", T.LongType()),
+        T.StructField("max_mag", T.DoubleType()),
+    ]
+)
+# Rows without an event time are kept under this day.
+NO_DAY = dt.date(1970, 1, 1)
 
 
 def ingest(spark: SparkSession, landing: str, silver: str, checkpoint: str, schema: T.StructType) -> None:
@@ -46,44 +76,76 @@ def ingest(spark: SparkSession, landing: str, silver: str, checkpoint: str, sche
     query.awaitTermination()
 
 
-def _versions(spark: SparkSession, root: str, table: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(f"{root}/{VERSION_LOG}").where(F.col("table") == table)
-    except Exception as exc:  # the log does not exist before the first commit
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
+# ---------------------------------------------------------------- manifest
 
 
-def _version_path(root: str, table: str, batch_id: int) -> str:
-    return f"{root}/{table}/v={batch_id:012d}"
+def _manifest(spark: SparkSession, root: str) -> DataFrame:
+    path = f"{root}/{MANIFEST}"
+    # An empty append creates the log folder, so it can always be read.
+    spark.createDataFrame([], MANIFEST_SCHEMA).write.mode("append").parquet(path)
+    return spark.read.schema(MANIFEST_SCHEMA).parquet(path)
 
 
-def current(spark: SparkSession, root: str, table: str = "gold", before: int | None = None) -> DataFrame | None:
-    """The latest committed version of ``table`` (optionally older than batch ``before``)."""
-    log = _versions(spark, root, table)
-    if log is None:
-        return None
+def _current_paths(spark: SparkSession, root: str, table: str, before: int | None = None) -> dict[dt.date, str | None]:
+    """Per day, the folder of its current rows (None when the day is empty).
+    One entry per day: metadata bounded by the number of days, not rows."""
+    log = _manifest(spark, root).where(F.col("table") == table)
     if before is not None:
         log = log.where(F.col("batch_id") < before)
-    row = log.agg(F.max("batch_id").alias("v")).first()
-    if row is None or row["v"] is None:
-        return None
-    return spark.read.parquet(_version_path(root, table, row["v"]))
+    latest = log.groupBy("day").agg(F.max(F.struct("batch_id", "path")).alias("_v"))
+    return {r["day"]: r["path"] for r in latest.select("day", "_v.path").collect()}
+
+
+def _read(spark: SparkSession, paths, schema: T.StructType) -> DataFrame:
+    live = sorted(p for p in paths if p)
+    if not live:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*live)
+
+
+def current(spark: SparkSession, root: str, table: str = "gold", before: int | None = None) -> DataFrame:
+    """The committed state of ``table`` (optionally as of before batch ``before``)."""
+    schema = GOLD_STATE if table == "gold" else DAILY_COUNTS
+    df = _read(spark, _current_paths(spark, root, table, before).values(), schema)
+    return df.drop("day")
+
+
+def _commit_days(
+    spark: SparkSession, df: DataFrame, root: str, table: str, batch_id: int, days: set[dt.date]
+) -> None:
+    """Write ``df`` (rows of ``days`` only) as batch ``batch_id``'s folder for
+    those days and record them in the manifest; a day left without rows is
+    recorded as empty."""
+    folder = f"{root}/{table}/v={batch_id:012d}"
+    df = df.persist()
+    try:
+        written = {r["day"] for r in df.select("day").distinct().collect()}
+        df.withColumn("part_day", F.col("day")).write.mode("overwrite").partitionBy("part_day").parquet(folder)
+    finally:
+        df.unpersist()
+    entries = [(table, batch_id, d, f"{folder}/part_day={d.isoformat()}" if d in written else None) for d in sorted(days)]
+    spark.createDataFrame(entries, MANIFEST_SCHEMA).write.mode("append").parquet(f"{root}/{MANIFEST}")
 
 
-def _commit(spark: SparkSession, df: DataFrame, root: str, table: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(_version_path(root, table, batch_id))
-    entry = spark.createDataFrame([(table, batch_id)], "table string, batch_id long")
-    entry.write.mode("append").parquet(f"{root}/{VERSION_LOG}")
+# ---------------------------------------------------------------- gold
 
 
-def _merge_batch(spark: SparkSession, batch: DataFrame, places: DataFrame, root: str, batch_id: int) -> DataFrame:
+def _merge_batch(spark: SparkSession, batch: DataFrame, places: DataFrame, root: str, batch_id: int) -> set[dt.date]:
+    """Upsert one micro-batch into gold; returns the days it rewrote."""
     enriched = to_gold(batch, places).select(*GOLD_COLUMNS)
-    previous = current(spark, root, "gold", before=batch_id)
-    merged = enriched if previous is None else latest_per_key(previous.unionByName(enriched), "id", "updated")
-    _commit(spark, merged, root, "gold", batch_id)
-    return current(spark, root, "gold")
+    enriched = enriched.withColumn("day", F.coalesce(utc_date("time"), F.lit(NO_DAY))).persist()
+    try:
+        paths = _current_paths(spark, root, "gold", before=batch_id)
+        previous = _read(spark, paths.values(), GOLD_STATE)
+        # Days of the batch's own rows and of older revisions of its events.
+        moved = previous.select("id", "day").join(enriched.select("id"), "id", "left_semi").select("day")
+        days = {r["day"] for r in enriched.select("day").union(moved).distinct().collect()}
+        touched = _read(spark, [paths.get(d) for d in days], GOLD_STATE)
+        merged = latest_per_key(touched.unionByName(enriched), "id", "updated")
+        _commit_days(spark, merged, root, "gold", batch_id, days)
+    finally:
+        enriched.unpersist()
+    return days
 
 
 def _run(spark: SparkSession, landing: str, checkpoint: str, handler) -> None:
@@ -107,13 +169,33 @@ def gold(spark: SparkSession, landing: str, places: DataFrame, root: str, checkp
     _run(spark, landing, checkpoint, upsert)
 
 
+# ---------------------------------------------------------------- counts
+
+
+def _daily_counts(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("day", "country_code", "sig_class").agg(
+        F.count(F.lit(1)).alias("n_events"), F.max("mag").alias("max_mag")
+    )
+
+
+def running_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Events and largest magnitude per (country, class) over the current gold,
+    from the per-day partial aggregates."""
+    daily = _read(spark, _current_paths(spark, root, "counts").values(), DAILY_COUNTS)
+    return daily.groupBy("country_code", "sig_class").agg(
+        F.sum("n_events").cast("bigint").alias("n_events"), F.max("max_mag").alias("max_mag")
+    )
+
+
 def country_counts(spark: SparkSession, landing: str, places: DataFrame, root: str, checkpoint: str) -> None:
     """Maintain event counts and largest magnitude per (country, class) over
-    the newest revision of every event landed under ``landing``."""
+    the newest revision of every event landed under ``landing``: after each
+    gold upsert, only the days it rewrote get new partial aggregates."""
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        latest = _merge_batch(spark, batch, places, root, batch_id)
-        counts = gold_report(latest).select("country_code", "sig_class", "n_events", "max_mag")
-        _commit(spark, counts, root, "counts", batch_id)
+        days = _merge_batch(spark, batch, places, root, batch_id)
+        paths = _current_paths(spark, root, "gold")
+        rows = _read(spark, [paths.get(d) for d in days], GOLD_STATE)
+        _commit_days(spark, _daily_counts(rows), root, "counts", batch_id, days)
 
     _run(spark, landing, checkpoint, upsert)

@@ -55,3 +55,30 @@ def test_gold_upsert_keeps_newest_revision(spark):
     assert got["b"]["sig"] == 600 and got["b"]["country_code"] == "XX"
     everything = spark.read.parquet(landing)
     assert incremental.current(spark, f"{root}/gold").count() == latest_revisions(everything).count()
+
+
+def test_revision_moving_day_leaves_one_row_and_counts_follow(spark):
+    root = run_dir(spark, "test-counts")
+    landing = f"{root}/landing"
+    places = spark.createDataFrame(
+        [(1, "p", None, "XX", 0.0, 0.0), (2, "q", None, "YY", 50.0, 50.0)],
+        "place_id long, name string, admin1 string, cc string, lat double, lon double",
+    )
+
+    def batch(rows):
+        return spark.createDataFrame(
+            [(i, lon, lat, 1.0, "t", "p", s, m, "ml", dt.datetime(2025, 1, day), dt.datetime(2025, 2, 1, 0, u))
+             for i, lon, lat, s, m, day, u in rows],
+            SILVER,
+        )
+
+    batch([("a", 0.0, 0.0, 10, 1.0, 1, 1), ("b", 0.0, 0.0, 10, 2.0, 1, 1)]).write.parquet(landing)
+    incremental.country_counts(spark, landing, places, f"{root}/state", f"{root}/ckpt")
+    # A later revision of "a" moves it to another day, country and class.
+    batch([("a", 50.0, 50.0, 600, 3.0, 5, 2), ("b", 0.0, 0.0, 10, 9.0, 1, 0)]).write.mode("append").parquet(landing)
+    incremental.country_counts(spark, landing, places, f"{root}/state", f"{root}/ckpt")
+    incremental.country_counts(spark, landing, places, f"{root}/state", f"{root}/ckpt")
+    gold = {r["id"]: r for r in incremental.current(spark, f"{root}/state").collect()}
+    assert len(gold) == 2 and gold["a"]["country_code"] == "YY" and gold["b"]["mag"] == 2.0
+    counts = {(r["country_code"], r["sig_class"]): (r["n_events"], r["max_mag"]) for r in incremental.running_counts(spark, f"{root}/state").collect()}
+    assert counts == {("XX", "Low"): (1, 2.0), ("YY", "High"): (1, 3.0)}
