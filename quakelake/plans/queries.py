@@ -288,8 +288,13 @@ def feed_response_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feature_collection_explode(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per feature element of every parsable body, kept whole."""
-    return feed.explode_features(_t(spark, tables_dir, "feed_responses"))
+    """One row per feature element of every parsable body, kept whole. Bodies
+    that do not parse are written to a report folder instead of vanishing."""
+    responses = _t(spark, tables_dir, "feed_responses")
+    feed.unparsable_bodies(responses).select(
+        "request_id", "feed", "start_date", "end_date", "http_status", "body"
+    ).write.mode("overwrite").parquet(f"{run_dir(spark, 'unparsable_bodies')}/rows")
+    return feed.explode_features(responses)
 
 
 def coerce_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
