@@ -3,12 +3,14 @@
 import datetime as dt
 
 from quakelake.operators.dedupe import latest_revisions
+from pyspark.sql import types as T
+
 from quakelake.schemas import FEATURE, SILVER
 from quakelake.session import run_dir
 from quakelake.sources import storage
 from quakelake.streaming import incremental
 
-LANDED = FEATURE.add("ingest_date", "date")
+LANDED = T.StructType(list(FEATURE.fields) + [T.StructField("ingest_date", T.DateType())])
 
 
 def landed(spark, ids, day):
