@@ -27,7 +27,7 @@ from quakelake.operators.classifier import (
 from quakelake.operators.clean import narrow_floats, require_not_null, to_silver
 from quakelake.operators.dedupe import latest_per_key, latest_revisions
 from quakelake.operators.enrich import Instant, to_gold
-from quakelake.operators.feed import explode_features, features_to_flat, latest_usable
+from quakelake.operators.feed import explode_features, features_to_flat, latest_usable, rejection_reason
 from quakelake.operators.scoring import run_summary, stamp, to_json_records
 from quakelake.schemas import FEATURE, GOLD_COLUMNS, SERVING, SILVER_COLUMNS
 from quakelake.sources import storage
@@ -132,6 +132,73 @@ def window_features(responses: DataFrame) -> DataFrame:
     return explode_features(chosen, keep=("ingest_date", "request_id"))
 
 
+QUARANTINE_SCHEMA = (
+    "request_id bigint, feed string, end_date date, requested_at timestamp, "
+    "http_status int, reason string, start_date date"
+)
+
+
+@dataclass
+class Landing:
+    landed: DataFrame
+    quarantine: DataFrame
+    uncovered: DataFrame
+
+
+def land_feed_windows(
+    spark: SparkSession,
+    responses: DataFrame,
+    start: dt.date | str,
+    end: dt.date | str,
+    bronze_root: str,
+    quarantine_root: str,
+) -> Landing:
+    """Land every feed window whose ``start_date`` lies in ``[start, end]``.
+
+    The latest usable response of each (feed, start_date, end_date) window
+    (HTTP 200, a JSON object body; latest ``requested_at``, ties to the larger
+    ``request_id``) is exploded into its features array, each element kept
+    whole, and landed as JSON Lines under ``ingest_date=<start_date>``,
+    replacing earlier landings of those dates only. Unusable responses go to
+    the quarantine with their reason (also replaced per date). Returns the
+    landed records read back for the range, the quarantined responses, and
+    the windows that had no usable response."""
+    start = dt.date.fromisoformat(start) if isinstance(start, str) else start
+    end = dt.date.fromisoformat(end) if isinstance(end, str) else end
+    in_range = responses.where(F.col("start_date").between(F.lit(start), F.lit(end)))
+
+    chosen = latest_usable(in_range).withColumn("ingest_date", F.col("start_date"))
+    storage.write_landing(explode_features(chosen, keep=("ingest_date", "feed", "request_id")), bronze_root)
+
+    rejected = in_range.withColumn("reason", rejection_reason()).where(F.col("reason").isNotNull())
+    (
+        rejected.select("request_id", "feed", "start_date", "end_date", "requested_at", "http_status", "reason")
+        .write.partitionBy("start_date")
+        .mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .parquet(quarantine_root)
+    )
+
+    ok = rejection_reason().isNull()
+    uncovered = (
+        in_range.groupBy("feed", "start_date", "end_date")
+        .agg(
+            F.count(F.lit(1)).alias("n_attempts"),
+            F.max(ok).alias("_covered"),
+            F.max(F.struct("requested_at", "request_id", "http_status")).alias("_last"),
+        )
+        .where(~F.col("_covered"))
+        .select("feed", "start_date", "end_date", "n_attempts", F.col("_last.http_status").alias("last_status"))
+    )
+    in_dates = F.col("ingest_date").between(F.lit(start), F.lit(end))
+    landed = storage.read_landing(spark, bronze_root).where(in_dates)
+    quarantine = (
+        spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_root)
+        .where(F.col("start_date").between(F.lit(start), F.lit(end)))
+    )
+    return Landing(landed.select("ingest_date", "feed", "request_id", "id", "feature"), quarantine, uncovered)
+
+
 def clean_flat(flat: DataFrame) -> DataFrame:
     """Zero-fill and time conversion for flat features (epoch ms to timestamps)."""
     from quakelake.operators.clean import fill_missing, to_timestamps

@@ -303,6 +303,23 @@ def coerce_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.coerce_coordinates(exploded).select("request_id", "position", "id", "longitude", "latitude", "valid")
 
 
+def feed_ingest_window(
+    spark: SparkSession, tables_dir: str, start: str | None = None, end: str | None = None
+) -> DataFrame:
+    """Land the feed windows whose start date lies in ``[start, end]`` (default:
+    every window in the table) as bronze JSON by window date; unusable
+    responses are quarantined and windows without a usable response reported
+    next to the landing."""
+    responses = _t(spark, tables_dir, "feed_responses")
+    if start is None or end is None:
+        lo, hi = _date_range(responses)
+        start, end = start or lo, end or hi
+    out = run_dir(spark, "feed_landing")
+    landing = jobs.land_feed_windows(spark, responses, start, end, f"{out}/bronze", f"{out}/quarantine")
+    landing.uncovered.write.mode("overwrite").parquet(f"{out}/uncovered")
+    return landing.landed
+
+
 def bronze_parquet_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land the authoritative response of every window as a Parquet archive by
     window date, then replay it with the declared feature schema."""

@@ -34,6 +34,18 @@ FEATURE = T.StructType(
     ]
 )
 
+# One landed feed element with the response it came from (bronze landing
+# records); ``feature`` is the element's JSON text with every field kept.
+LANDING = T.StructType(
+    [
+        T.StructField("feed", T.StringType()),
+        T.StructField("request_id", T.LongType()),
+        T.StructField("id", T.StringType()),
+        T.StructField("feature", T.StringType()),
+        T.StructField("ingest_date", T.DateType()),
+    ]
+)
+
 # A feature as raw feed JSON may carry it: coordinates can be numbers or
 # numeric strings, so they are read as text and coerced afterwards.
 RAW_FEATURE = T.StructType(

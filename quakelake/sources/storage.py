@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from quakelake.schemas import FEATURE, GOLD, SILVER
+from pyspark.sql import functions as F
+
+from quakelake.schemas import FEATURE, GOLD, LANDING, SILVER
 
 # CSV options shared by the gold writer and reader, so values survive a round
 # trip: no trimming, RFC 4180 quote doubling, timestamps with microseconds and
@@ -55,6 +57,36 @@ def write_bronze(features: DataFrame, root: str, fmt: str = "json", text_col: st
         writer.parquet(root)
 
 
+def landing_record(feature: str = "feature") -> F.Column:
+    """One JSON object per landed element: ``feed``, ``request_id`` and ``id``
+    beside the element itself, spliced in as it arrived (every field kept,
+    nothing re-encoded). NULL fields are written as explicit nulls."""
+    head = F.to_json(F.struct("feed", "request_id", "id"), {"ignoreNullFields": "false"})
+    element = F.coalesce(F.col(feature), F.lit("null"))
+    return F.concat(F.substring(head, F.lit(1), F.length(head) - 1), F.lit(',"feature":'), element, F.lit("}"))
+
+
+def write_landing(landed: DataFrame, root: str) -> None:
+    """Land feed elements as JSON Lines under ``root/ingest_date=YYYY-MM-DD``,
+    one landing record per line (see ``landing_record``). A rerun replaces
+    only the dates present in ``landed``; a date with nothing to land is not
+    touched, and an empty input writes nothing."""
+    records = landed.select("ingest_date", landing_record().alias("value"))
+    (
+        records.hint("rebalance", "ingest_date")
+        .write.partitionBy("ingest_date")
+        .mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .text(root)
+    )
+
+
+def read_landing(spark: SparkSession, root: str) -> DataFrame:
+    """Read landing records with their declared schema; ``feature`` comes back
+    as the element's JSON text and ``ingest_date`` from the partition path."""
+    return spark.read.schema(LANDING).option("mode", "PERMISSIVE").json(root)
+
+
 def read_bronze(
     spark: SparkSession,
     path: str,

@@ -98,3 +98,59 @@ def test_archive_relanding_replaces_only_that_date(spark, tmp_path):
     got = sorted((r["ingest_date"], r["id"]) for r in back.collect())
     assert got == [(d1, "a"), (d2, "c"), (d2, "d")]
     assert os.path.isdir(os.path.join(root, "ingest_date=2025-01-01"))
+
+
+def _responses(spark, rows):
+    schema = (
+        "request_id bigint, feed string, start_date date, end_date date, requested_at timestamp, "
+        "http_status int, content_type string, body string"
+    )
+    return spark.createDataFrame(rows, schema)
+
+
+def _body(*features):
+    return json.dumps({"type": "FeatureCollection", "features": list(features)})
+
+
+def test_landing_replaces_only_the_relanded_dates(spark, tmp_path):
+    d1, d2 = dt.date(2025, 3, 1), dt.date(2025, 3, 2)
+    t = dt.datetime(2025, 3, 3, 0, 0)
+    element = {"type": "Feature", "id": "a", "extra": {"kept": [1, 2]}, "properties": {"mag": 1.5}}
+    # Made-up feed responses: an older and a newer body for day 1, a tie on
+    # requested_at broken by request_id, an HTTP error, a cut-off body, and a
+    # usable body without features.
+    first = _responses(spark, [
+        (1, "all", d1, d2, t, 200, "application/json", _body(element)),
+        (2, "all", d1, d2, t + dt.timedelta(hours=1), 200, "application/json", _body(element, element, {"type": "Feature"})),
+        (3, "all", d2, d2 + dt.timedelta(days=1), t, 502, "text/html", "<html>"),
+        (4, "all", d2, d2 + dt.timedelta(days=1), t, 200, "application/json", '{"features": ['),
+        (5, "sig", d1, d2, t, 200, "application/json", '{"type": "FeatureCollection"}'),
+        (6, "sig", d2, d2 + dt.timedelta(days=1), t, 200, "application/json", _body({"id": "x"})),
+        (7, "sig", d2, d2 + dt.timedelta(days=1), t, 200, "application/json", _body({"id": "y"})),
+    ])
+    bronze, quarantine = str(tmp_path / "bronze"), str(tmp_path / "quarantine")
+    landing = jobs.land_feed_windows(spark, first, d1, d2, bronze, quarantine)
+    rows = sorted((r["ingest_date"], r["feed"], r["request_id"], r["id"] or "") for r in landing.landed.collect())
+    assert rows == [(d1, "all", 2, ""), (d1, "all", 2, "a"), (d1, "all", 2, "a"), (d2, "sig", 7, "y")]
+    kept = [json.loads(r["feature"]) for r in landing.landed.where("id = 'a'").collect()]
+    assert kept == [element, element]
+    reasons = sorted((r["request_id"], r["reason"]) for r in landing.quarantine.collect())
+    assert reasons == [(3, "http_error"), (4, "malformed")]
+    uncovered = [(r["feed"], r["start_date"], r["n_attempts"]) for r in landing.uncovered.collect()]
+    assert uncovered == [("all", d2, 2)]
+
+    # Relanding day 2 with a new response replaces day 2 and keeps day 1.
+    second = _responses(spark, [(8, "sig", d2, d2 + dt.timedelta(days=1), t, 200, "application/json", _body({"id": "z"}))])
+    again = jobs.land_feed_windows(spark, second, d2, d2, bronze, quarantine)
+    assert [r["id"] for r in again.landed.collect()] == ["z"]
+    everything = sorted((r["ingest_date"], r["id"] or "") for r in storage.read_landing(spark, bronze).collect())
+    assert everything == [(d1, ""), (d1, "a"), (d1, "a"), (d2, "z")]
+    assert again.uncovered.count() == 0
+
+
+def test_landing_with_nothing_to_land_writes_nothing(spark, tmp_path):
+    d = dt.date(2025, 3, 1)
+    empty = _responses(spark, [(1, "all", d, d + dt.timedelta(days=1), dt.datetime(2025, 3, 2), 200, "application/json", _body())])
+    landing = jobs.land_feed_windows(spark, empty, d, d, str(tmp_path / "bronze"), str(tmp_path / "quarantine"))
+    assert landing.landed.count() == 0
+    assert not any(p.name.startswith("ingest_date=") for p in (tmp_path / "bronze").iterdir())
