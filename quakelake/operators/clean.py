@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quakelake.functions.columns import (
@@ -78,10 +78,19 @@ def events_after(
     The half-open bounds make consecutive windows tile with no row twice. A
     date means its midnight UTC. The comparison is against a typed literal, so
     it is pushed down to the Parquet scan."""
+    return df.where(time_window(start, end, time_col))
+
+
+def time_window(
+    start: str | dt.date | dt.datetime,
+    end: str | dt.date | dt.datetime | None = None,
+    time_col: str = "time",
+) -> Column:
+    """The predicate ``start < time`` (and ``time <= end`` when given)."""
     cond = F.col(time_col) > utc_timestamp(start)
     if end is not None:
         cond = cond & (F.col(time_col) <= utc_timestamp(end))
-    return df.where(cond)
+    return cond
 
 
 def lookback_start(run_date: dt.date | str | None = None, days: int = 1) -> dt.datetime:

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quakelake.functions.columns import CLASS_HIGH, SIG_HIGH, SIG_LOW, significance_class, utc_date
-from quakelake.operators.clean import cap_rows, events_after
-from quakelake.operators.dedupe import latest_revisions
+from quakelake.operators.clean import cap_rows, time_window
+from quakelake.operators.dedupe import latest_in_window, latest_revisions
 from quakelake.operators.geocode import PLANAR, reverse_geocode
 from quakelake.schemas import GOLD_COLUMNS
 
@@ -48,16 +48,23 @@ def to_gold(
 
     Revisions are reduced first, since a newer revision can move ``time``
     across the window bound; then the window ``start < time <= end`` is
-    applied, optionally capped at ``limit`` rows in (time, id) order. The
-    candidate index is built from the raw log's cells, so the de-duplicated
-    events are computed once, inside the join's stage.
+    applied, optionally capped at ``limit`` rows in (time, id) order. With a
+    window, only events with a revision inside it are reduced (see
+    ``latest_in_window``). The candidate index is built from the cells of the
+    raw rows (those inside the window when there is one), so the
+    de-duplicated events are computed once, inside the join's stage.
     """
-    events = latest_revisions(silver) if dedupe else silver
-    if start is not None:
-        events = events_after(events, start, end)
+    cells = silver
+    if start is None:
+        events = latest_revisions(silver) if dedupe else silver
+    else:
+        window = time_window(start, end)
+        events = latest_in_window(silver, window) if dedupe else silver.where(window)
+        # Every kept event is a revision inside the window, so the window's rows cover its cells.
+        cells = silver.where(window)
     if limit is not None:
         events = cap_rows(events, limit)
-    gold = reverse_geocode(events, places, metric=metric, cells_from=silver)
+    gold = reverse_geocode(events, places, metric=metric, cells_from=cells)
     return classify_significance(gold).select(*GOLD_COLUMNS)
 
 
@@ -74,8 +81,9 @@ def country_class_report(
     shuffle; among differing rows that tie on ``updated`` any one may win, so
     dropping the other columns first does not change what is counted."""
     needed = silver.select("id", "longitude", "latitude", "sig", "mag", "time", "updated")
-    events = events_after(latest_revisions(needed), start, end)
-    located = reverse_geocode(events, places, metric=metric, cells_from=needed)
+    window = time_window(start, end)
+    events = latest_in_window(needed, window)
+    located = reverse_geocode(events, places, metric=metric, cells_from=needed.where(window))
     return gold_report(classify_significance(located))
 
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quakelake.operators import audit, clean, enrich, feed, runs, scoring
-from quakelake.operators.dedupe import latest_per_key, latest_revisions
+from quakelake.operators.dedupe import latest_in_window, latest_per_key, latest_revisions
 from quakelake.schemas import FEATURE, GOLD, SILVER
 from quakelake.sources import storage
 
@@ -241,3 +241,30 @@ def test_top_k_and_summary_without_high_rows(spark):
     assert summary[0]["accuracy"] == 0.0
     text = scoring.to_json_records(scoring.run_summary(scored, F.lit(False), now, "/p"), key=None).first()["json"]
     assert json.loads(text)["accuracy"] is None
+
+
+@pytest.mark.parametrize("max_keys", [0, 100])
+def test_window_first_dedupe_equals_dedupe_then_window(spark, max_keys):
+    rows = [
+        ("moved_out", 1, 10, 1),   # an old revision inside the window, the newest outside
+        ("moved_out", 2, 1, 2),
+        ("moved_in", 3, 1, 1),     # the newest revision moved into the window
+        ("moved_in", 4, 20, 5),
+        ("null_wins_nothing", 5, 30, None),  # a NULL version loses to any value
+        ("null_wins_nothing", 6, 3, 0),
+        ("only_null", 7, 40, None),
+        ("only_null", 7, 40, None),  # an exact duplicate row
+        ("outside", 8, 2, 1),
+        ("inside_twice", 9, 50, 7),
+        ("inside_twice", 10, 51, 8),
+        (None, 11, 60, 1),          # a NULL key is one group of its own
+    ]
+    df = spark.createDataFrame(
+        [(i, float(m), ts(t * 1000), None if u is None else ts(u * 1000)) for i, m, t, u in rows],
+        "id string, mag double, time timestamp, updated timestamp",
+    )
+    window = clean.time_window(ts(5_000))
+    want = sorted(latest_per_key(df, "id", "updated").where(window).collect(), key=repr)
+    got = sorted(latest_in_window(df, window, max_broadcast_keys=max_keys).collect(), key=repr)
+    assert got == want
+    assert sorted(r["id"] or "" for r in got) == ["", "inside_twice", "moved_in", "only_null"]
