@@ -8,6 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from quakelake.operators import feed as feed_ops
 from quakelake.operators.geocode import HAVERSINE, PLANAR, nearest_place
 from quakelake.plans import jobs
 from quakelake.sources import feed as feed_source
@@ -147,6 +148,10 @@ def test_landing_replaces_only_the_relanded_dates(spark, tmp_path):
     assert everything == [(d1, ""), (d1, "a"), (d1, "a"), (d2, "z")]
     assert again.uncovered.count() == 0
 
+    # The landing cleans into cleaned-log rows.
+    cleaned = jobs.clean_flat(feed_ops.features_to_flat(storage.read_landing(spark, bronze)))
+    assert sorted((r["id"] or "", r["mag"]) for r in cleaned.collect()) == [("", None), ("a", 1.5), ("a", 1.5), ("z", None)]
+
 
 def test_landing_with_nothing_to_land_writes_nothing(spark, tmp_path):
     d = dt.date(2025, 3, 1)
