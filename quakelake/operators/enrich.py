@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quakelake.functions.columns import CLASS_HIGH, SIG_HIGH, SIG_LOW, significance_class, utc_date
@@ -110,6 +110,31 @@ def gold_report_by_day(gold: DataFrame) -> DataFrame:
     )
 
 
+def rolling_activity(gold: DataFrame, days: int = 7, by: str = "country_code") -> DataFrame:
+    """Per group and UTC event date with events: that day's event count and
+    largest magnitude, and both over the trailing ``days`` days (the date and
+    the ``days - 1`` before it; days without events count as zero).
+
+    Rows are first reduced to one per (group, date) by a partially aggregated
+    group-by, so the window sees one row per group and active day: a group
+    holding a third of all events is still only a few thousand rows in its
+    window partition, whatever the data size."""
+    daily = (
+        gold.withColumn("event_date", utc_date("time"))
+        .groupBy(by, "event_date")
+        .agg(F.count(F.lit(1)).alias("n_events"), F.max("mag").alias("max_mag"))
+    )
+    trailing = Window.partitionBy(by).orderBy(F.unix_date("event_date")).rangeBetween(-(days - 1), 0)
+    return daily.select(
+        by,
+        "event_date",
+        "n_events",
+        "max_mag",
+        F.sum("n_events").over(trailing).alias(f"n_events_{days}d"),
+        F.max("max_mag").over(trailing).alias(f"max_mag_{days}d"),
+    )
+
+
 def magnitude_quantiles(
     df: DataFrame,
     by: str = "country_code",

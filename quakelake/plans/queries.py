@@ -45,6 +45,14 @@ def gold_report_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enrich.gold_report_by_day(enrich.classify_significance(latest_revisions(log)))
 
 
+def country_activity_rolling(spark: SparkSession, tables_dir: str, days: int = 7) -> DataFrame:
+    """Per nearest-place country and UTC event date: events that day and over
+    the trailing ``days`` days, from the newest revision of every event."""
+    log = _t(spark, tables_dir, "event_log").select("id", "latitude", "longitude", "mag", "time", "updated")
+    located = reverse_geocode(latest_revisions(log), _t(spark, tables_dir, "places"), cells_from=log)
+    return enrich.rolling_activity(located, days=days)
+
+
 def magnitude_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile magnitude per country."""
     return enrich.magnitude_quantiles(_t(spark, tables_dir, "serving_events"))

@@ -268,3 +268,22 @@ def test_window_first_dedupe_equals_dedupe_then_window(spark, max_keys):
     got = sorted(latest_in_window(df, window, max_broadcast_keys=max_keys).collect(), key=repr)
     assert got == want
     assert sorted(r["id"] or "" for r in got) == ["", "inside_twice", "moved_in", "only_null"]
+
+
+def test_rolling_activity_trailing_days(spark):
+    day = 86_400_000
+    rows = [
+        ("JP", 1.0, 0), ("JP", 3.0, 0), ("JP", 2.0, day),       # two events on day 0, one on day 1
+        ("JP", 5.0, 7 * day),                                   # day 7: day 0 has left the 7-day frame
+        ("JP", 4.0, 6 * day + 1),                               # day 6: days 0 and 1 are still in it
+        ("US", None, 3 * day), (None, 2.5, 3 * day),            # NULL magnitude; NULL country is a group
+    ]
+    gold = spark.createDataFrame([(c, m, ts(t)) for c, m, t in rows], "country_code string, mag double, time timestamp")
+    got = {(r["country_code"], r["event_date"].toordinal() - dt.date(1970, 1, 1).toordinal()): r
+           for r in enrich.rolling_activity(gold).collect()}
+    assert (got[("JP", 0)]["n_events"], got[("JP", 0)]["n_events_7d"], got[("JP", 0)]["max_mag_7d"]) == (2, 2, 3.0)
+    assert (got[("JP", 6)]["n_events_7d"], got[("JP", 6)]["max_mag_7d"]) == (4, 4.0)
+    assert (got[("JP", 7)]["n_events_7d"], got[("JP", 7)]["max_mag_7d"]) == (3, 5.0)
+    assert got[("US", 3)]["max_mag"] is None and got[("US", 3)]["n_events_7d"] == 1
+    assert got[(None, 3)]["n_events_7d"] == 1
+    assert len(got) == 6
