@@ -70,11 +70,14 @@ def write_landing(landed: DataFrame, root: str) -> None:
     """Land feed elements as JSON Lines under ``root/ingest_date=YYYY-MM-DD``,
     one landing record per line (see ``landing_record``). A rerun replaces
     only the dates present in ``landed``; a date with nothing to land is not
-    touched, and an empty input writes nothing."""
+    touched, and an empty input writes nothing.
+
+    There is no shuffle before the write: a window's elements come from one
+    response body, exploded in one task, so each date gets one file per
+    window it holds and the landed features never cross the network."""
     records = landed.select("ingest_date", landing_record().alias("value"))
     (
-        records.hint("rebalance", "ingest_date")
-        .write.partitionBy("ingest_date")
+        records.write.partitionBy("ingest_date")
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .text(root)

@@ -159,3 +159,19 @@ def test_landing_with_nothing_to_land_writes_nothing(spark, tmp_path):
     landing = jobs.land_feed_windows(spark, empty, d, d, str(tmp_path / "bronze"), str(tmp_path / "quarantine"))
     assert landing.landed.count() == 0
     assert not any(p.name.startswith("ingest_date=") for p in (tmp_path / "bronze").iterdir())
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_latest_usable_shuffle_path_equals_broadcast_path(spark, data_root, folder):
+    responses = spark.read.parquet(os.path.join(data_root, folder, "feed_responses.parquet"))
+    broadcast = sorted(feed_ops.latest_usable(responses).select("request_id").collect())
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = feed_ops.latest_usable(responses, max_broadcast_windows=0)
+        rows = sorted(shuffled.select("request_id").collect())
+        plan = shuffled._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "BroadcastHashJoin" not in plan
+    assert rows == broadcast and len(rows) > 0
