@@ -25,11 +25,12 @@ from quakelake.operators.classifier import (
     with_split,
 )
 from quakelake.operators.clean import narrow_floats, require_not_null, to_silver
-from quakelake.operators.dedupe import latest_per_key, latest_revisions
+from quakelake.operators.dedupe import BROADCAST_MAX_KEYS, latest_per_key, latest_revisions
 from quakelake.operators.enrich import Instant, to_gold
 from quakelake.operators.feed import explode_features, features_to_flat, latest_usable, rejection_reason
 from quakelake.operators.scoring import run_summary, stamp, to_json_records
 from quakelake.schemas import FEATURE, GOLD_COLUMNS, SERVING, SILVER_COLUMNS
+from quakelake.session import ensure_checkpoint_dir
 from quakelake.sources import storage
 
 
@@ -106,14 +107,40 @@ def silver_to_gold(
     return written
 
 
-def upsert_serving(target: DataFrame, batch: DataFrame) -> DataFrame:
+def upsert_serving(
+    target: DataFrame,
+    batch: DataFrame,
+    target_unique: bool = False,
+    max_broadcast_keys: int = BROADCAST_MAX_KEYS,
+) -> DataFrame:
     """Merge a batch of serving rows into the serving table: one row per id,
     greatest ``updated`` winning (NULL loses), a batch row beating a table row
-    on equal ``updated``. Merging the same batch again changes nothing."""
+    on equal ``updated``. Merging the same batch again changes nothing.
+
+    With ``target_unique`` (the target already holds one row per id, as every
+    table this merge writes does), only the batch's ids can change. Their ids
+    are written to the shared checkpoint folder and counted; up to
+    ``max_broadcast_keys`` they are broadcast, the target rows of those ids
+    are merged with the batch, and every other target row passes through
+    without a shuffle. Otherwise, or beyond the limit, the whole table is
+    reduced by id."""
     cols = SERVING.fieldNames()
-    both = target.select(*cols).withColumn("_from_batch", F.lit(False)).unionByName(
-        batch.select(*cols).withColumn("_from_batch", F.lit(True))
-    )
+    target = target.select(*cols)
+    if target_unique:
+        ensure_checkpoint_dir(batch.sparkSession)
+        keys = batch.select(F.col("id").alias("_key")).distinct().checkpoint()
+        if keys.count() <= max_broadcast_keys:
+            side = F.broadcast(keys)
+            same = target["id"].eqNullSafe(side["_key"])
+            touched = target.join(side, same, "left_semi")
+            untouched = target.join(side, same, "left_anti")
+            return _merge(touched, batch.select(*cols)).unionByName(untouched)
+    return _merge(target, batch.select(*cols))
+
+
+def _merge(target: DataFrame, batch: DataFrame) -> DataFrame:
+    cols = target.columns
+    both = target.withColumn("_from_batch", F.lit(False)).unionByName(batch.withColumn("_from_batch", F.lit(True)))
     return latest_per_key(both, "id", "updated", prefer="_from_batch").select(*cols)
 
 

@@ -287,3 +287,33 @@ def test_rolling_activity_trailing_days(spark):
     assert got[("US", 3)]["max_mag"] is None and got[("US", 3)]["n_events_7d"] == 1
     assert got[(None, 3)]["n_events_7d"] == 1
     assert len(got) == 6
+
+
+def _serving_rows(spark, rows):
+    from quakelake.schemas import SERVING
+
+    data = [
+        (i, 1.0, 2.0, 3.0, title, "somewhere", 10, 1.5, "ml", ts(0), None if u is None else ts(u), "JP", "Low")
+        for i, title, u in rows
+    ]
+    return spark.createDataFrame(data, SERVING)
+
+
+@pytest.mark.parametrize("target_unique,max_keys", [(False, 100), (True, 100), (True, 0)])
+def test_serving_merge_paths_agree(spark, target_unique, max_keys):
+    from quakelake.plans import jobs
+
+    target = _serving_rows(spark, [("a", "old a", 1), ("b", "table b", 5), ("c", "table c", 3), ("e", "kept e", None)])
+    batch = _serving_rows(spark, [
+        ("a", "new a", 2),        # newer revision wins
+        ("b", "stale b", 4),      # older revision loses
+        ("c", "batch c", 3),      # equal version: the batch row wins
+        ("d", "first d", 1),      # a new id, twice in the batch
+        ("d", "second d", 9),
+        ("e", "null e", None),    # NULL against NULL: the batch row wins
+    ])
+    merged = jobs.upsert_serving(target, batch, target_unique=target_unique, max_broadcast_keys=max_keys)
+    got = sorted((r["id"], r["title"]) for r in merged.collect())
+    assert got == [("a", "new a"), ("b", "table b"), ("c", "batch c"), ("d", "second d"), ("e", "null e")]
+    again = jobs.upsert_serving(merged, batch, target_unique=target_unique, max_broadcast_keys=max_keys)
+    assert sorted((r["id"], r["title"]) for r in again.collect()) == got
