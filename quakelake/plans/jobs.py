@@ -27,7 +27,14 @@ from quakelake.operators.classifier import (
 from quakelake.operators.clean import narrow_floats, require_not_null, to_silver
 from quakelake.operators.dedupe import BROADCAST_MAX_KEYS, latest_per_key, latest_revisions
 from quakelake.operators.enrich import Instant, to_gold
-from quakelake.operators.feed import explode_features, features_to_flat, latest_usable, rejection_reason
+from quakelake.operators.feed import (
+    WINDOW_KEYS,
+    explode_features,
+    features_to_flat,
+    latest_usable,
+    rejection_reason,
+    window_winners,
+)
 from quakelake.operators.scoring import run_summary, stamp, to_json_records
 from quakelake.schemas import FEATURE, GOLD_COLUMNS, SERVING, SILVER_COLUMNS
 from quakelake.session import ensure_checkpoint_dir
@@ -194,21 +201,29 @@ def land_feed_windows(
     end = dt.date.fromisoformat(end) if isinstance(end, str) else end
     in_range = responses.where(F.col("start_date").between(F.lit(start), F.lit(end)))
 
-    chosen = latest_usable(in_range).withColumn("ingest_date", F.col("start_date"))
+    # Every response is classified once; the classification (no body) is
+    # written to the shared folder and serves the winners, the quarantine and
+    # the coverage report, so bodies are parsed again only to be landed.
+    ensure_checkpoint_dir(spark)
+    checked = in_range.select(
+        *WINDOW_KEYS, "request_id", "requested_at", "http_status", rejection_reason().alias("reason")
+    ).checkpoint()
+    ok = F.col("reason").isNull()
+    winners = window_winners(checked, usable_when=ok)
+    chosen = latest_usable(in_range, winners=winners).withColumn("ingest_date", F.col("start_date"))
     storage.write_landing(explode_features(chosen, keep=("ingest_date", "feed", "request_id")), bronze_root)
 
-    rejected = in_range.withColumn("reason", rejection_reason()).where(F.col("reason").isNotNull())
     (
-        rejected.select("request_id", "feed", "start_date", "end_date", "requested_at", "http_status", "reason")
+        checked.where(~ok)
+        .select("request_id", "feed", "start_date", "end_date", "requested_at", "http_status", "reason")
         .write.partitionBy("start_date")
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .parquet(quarantine_root)
     )
 
-    ok = rejection_reason().isNull()
     uncovered = (
-        in_range.groupBy("feed", "start_date", "end_date")
+        checked.groupBy(*WINDOW_KEYS)
         .agg(
             F.count(F.lit(1)).alias("n_attempts"),
             F.max(ok).alias("_covered"),
