@@ -86,7 +86,7 @@ def test_hand_made_cases(spark, metric):
     check(spark, EDGE_EVENTS, PLACES, metric)
 
 
-def test_reference_example_and_ties(spark):
+def test_known_nearest_places_and_ties(spark):
     pdf = spark.createDataFrame(PLACES, PLACES_SCHEMA)
     edf = spark.createDataFrame(EDGE_EVENTS, EVENTS_SCHEMA)
     got = {r["id"]: r["country_code"] for r in nearest_place(edf, pdf).collect()}
