@@ -152,7 +152,13 @@ def _candidate_index(
         F.array(*[F.array(*[F.lit(o) for o in off]) for off in itertools.product((-1, 0, 1), repeat=d)])
     ).alias("_off")
 
-    placed = places.withColumns({e[i]: c for i, c in enumerate(_cells(grid, [F.col(c) for c in x]))})
+    # Both inputs are small enough that adaptive execution would give each one
+    # task, yet each fans out by levels x offsets; spreading them first puts
+    # that fan-out on every core.
+    spread = places.sparkSession.sparkContext.defaultParallelism
+    placed = places.repartition(spread).withColumns(
+        {e[i]: c for i, c in enumerate(_cells(grid, [F.col(c) for c in x]))}
+    )
     # Every place at every level of the pyramid, keyed by its cell at that level.
     pyramid = placed.select("*", levels).withColumns(
         {k[i]: _shift(e[i]) for i in range(d)}
@@ -160,7 +166,7 @@ def _candidate_index(
     # One representative place per occupied cell and level gives upper bounds.
     occupied = pyramid.groupBy("lvl", *k).agg(F.min(F.struct("place_id", *x)).alias("rep"))
 
-    cells = query_cells.select(*q).distinct()
+    cells = query_cells.select(*q).distinct().repartition(spread, *q)
     probe = cells.select(*q, levels).select("*", offsets).withColumns(
         {k[i]: _shift(q[i]) + F.col("_off")[i] for i in range(d)}
     )
@@ -187,9 +193,24 @@ def _candidate_index(
         gap = F.greatest(qlo - p, p - qhi, F.lit(0.0))
         near.append(gap * gap)
     cands = wanted.join(pyramid, ["lvl", *k]).where(_sum(near) <= _with_slack(F.col("bound2")))
+    # Tighter bound: every point of the cell lies within the far-corner
+    # distance of each candidate, so the smallest such distance also bounds
+    # the nearest place; candidates whose near distance exceeds it never win.
+    # This keeps lists short for cells far from dense coasts, once per cell.
+    far_c = []
+    for i in range(d):
+        qlo, qhi = _rect(grid, "q", i)
+        p = F.col(x[i])
+        far_c.append(F.greatest((p - qlo) * (p - qlo), (p - qhi) * (p - qhi)))
     fields = ["place_id", *x, *carry]
-    return cands.groupBy(*q).agg(F.collect_list(F.struct(*fields)).alias("_cands")).select(
-        _cell_id(grid, [F.col(c) for c in q]).alias("_cell"), "_cands"
+    per_cell = cands.groupBy(*q).agg(
+        F.min(_sum(far_c)).alias("_u2"),
+        F.collect_list(F.struct(_sum(near).alias("_near2"), *fields)).alias("_all"),
+    )
+    kept = F.filter("_all", lambda c: c["_near2"] <= _with_slack(F.col("_u2")))
+    return per_cell.select(
+        _cell_id(grid, [F.col(c) for c in q]).alias("_cell"),
+        F.transform(kept, lambda c: F.struct(*[c[f].alias(f) for f in fields])).alias("_cands"),
     )
 
 
