@@ -18,9 +18,10 @@ from quakelake.operators import audit, classifier, clean, enrich, feed, runs
 from quakelake.operators.dedupe import latest_revisions
 from quakelake.operators.geocode import HAVERSINE, PLANAR, nearest_place, reverse_geocode
 from quakelake.plans import jobs
-from quakelake.schemas import GOLD_COLUMNS, SILVER_COLUMNS
+from quakelake.schemas import GOLD_COLUMNS, SERVING, SILVER_COLUMNS
 from quakelake.session import read_table, run_dir
 from quakelake.sources import storage
+from quakelake.streaming import incremental
 
 REPORT_START = "2024-01-15"
 GOLD_START = "2025-05-29"
@@ -241,6 +242,18 @@ def serving_upsert_latest(spark: SparkSession, tables_dir: str, start: str = GOL
     return jobs.replace_table(merged, f"{run_dir(spark, 'serving')}/serving")
 
 
+def serving_upsert_by_day(spark: SparkSession, tables_dir: str, start: str = GOLD_START) -> DataFrame:
+    """The serving merge on a table kept by event date: the given serving
+    table is loaded as the first batch, then the enriched events after
+    ``start`` are merged, rewriting only the days they touch. The rows equal
+    those of ``serving_upsert_latest``."""
+    root = run_dir(spark, "serving_by_day")
+    incremental.upsert_serving_days(spark, _t(spark, tables_dir, "serving_events"), root, 0)
+    gold = enrich.to_gold(_t(spark, tables_dir, "event_log"), _t(spark, tables_dir, "places"), start)
+    incremental.upsert_serving_days(spark, clean.narrow_floats(gold), root, 1)
+    return incremental.current(spark, root, "serving").select(*SERVING.fieldNames())
+
+
 def daily_run(spark: SparkSession, tables_dir: str, run_date: str | None = None) -> DataFrame:
     """One scheduled day end to end; by default the day after the latest feed window."""
     responses = _t(spark, tables_dir, "feed_responses")

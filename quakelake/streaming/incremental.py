@@ -10,6 +10,8 @@ batch, so rows are neither lost nor repeated.
   the file sink, whose metadata log makes each batch visible exactly once.
 * ``gold``: cleaned rows -> one enriched row per event id, newest revision
   winning.
+* ``upsert_serving_days``: the serving merge on a table kept by event date
+  the same way, for batches that arrive outside a stream.
 * ``country_counts``: the same upsert, plus event counts and largest magnitude
   per (country, class), so a revision that moves an event counts only in its
   new group.
@@ -44,11 +46,12 @@ from quakelake.functions.columns import utc_date
 from quakelake.operators.clean import to_silver
 from quakelake.operators.dedupe import latest_per_key
 from quakelake.operators.enrich import to_gold
-from quakelake.schemas import GOLD, GOLD_COLUMNS, SILVER
+from quakelake.schemas import GOLD, GOLD_COLUMNS, SERVING, SILVER
 
 MANIFEST = "_manifest"
 MANIFEST_SCHEMA = "table string, batch_id long, day date, path string"
 GOLD_STATE = T.StructType(list(GOLD.fields) + [T.StructField("day", T.DateType())])
+SERVING_STATE = T.StructType(list(SERVING.fields) + [T.StructField("day", T.DateType())])
 DAILY_COUNTS = T.StructType(
     [
         T.StructField("day", T.DateType()),
@@ -105,7 +108,7 @@ def _read(spark: SparkSession, paths, schema: T.StructType) -> DataFrame:
 
 def current(spark: SparkSession, root: str, table: str = "gold", before: int | None = None) -> DataFrame:
     """The committed state of ``table`` (optionally as of before batch ``before``)."""
-    schema = GOLD_STATE if table == "gold" else DAILY_COUNTS
+    schema = {"gold": GOLD_STATE, "serving": SERVING_STATE}.get(table, DAILY_COUNTS)
     df = _read(spark, _current_paths(spark, root, table, before).values(), schema)
     return df.drop("day")
 
@@ -148,6 +151,37 @@ def _merge_batch(spark: SparkSession, batch: DataFrame, places: DataFrame, root:
     return days
 
 
+# ---------------------------------------------------------------- serving
+
+
+def upsert_serving_days(spark: SparkSession, batch: DataFrame, root: str, batch_id: int) -> set[dt.date]:
+    """Merge a batch of serving rows into the serving table kept by event date
+    at ``root``; returns the days it rewrote.
+
+    The rule is the serving merge's: one row per id, greatest ``updated``
+    winning (NULL loses), a batch row beating a table row on equal
+    ``updated``. Like gold, only the days of the batch's rows and of the
+    rows its ids replace are rewritten, as folders of ``batch_id``; every
+    other day stays where it is. The first batch into an empty table reduces
+    its own rows by id, so loading an existing serving table as batch 0
+    leaves one row per id."""
+    rows = batch.select(*SERVING.fieldNames())
+    rows = rows.withColumn("day", F.coalesce(utc_date("time"), F.lit(NO_DAY))).persist()
+    try:
+        paths = _current_paths(spark, root, "serving", before=batch_id)
+        previous = _read(spark, paths.values(), SERVING_STATE)
+        keys = rows.select(F.col("id").alias("_key")).distinct()
+        moved = previous.join(keys, previous["id"].eqNullSafe(keys["_key"]), "left_semi").select("day")
+        days = {r["day"] for r in rows.select("day").union(moved).distinct().collect()}
+        touched = _read(spark, [paths.get(d) for d in days], SERVING_STATE)
+        both = touched.withColumn("_from_batch", F.lit(False)).unionByName(rows.withColumn("_from_batch", F.lit(True)))
+        merged = latest_per_key(both, "id", "updated", prefer="_from_batch").drop("_from_batch")
+        _commit_days(spark, merged, root, "serving", batch_id, days)
+    finally:
+        rows.unpersist()
+    return days
+
+
 def _run(spark: SparkSession, landing: str, checkpoint: str, handler) -> None:
     stream = spark.readStream.schema(SILVER).parquet(landing)
     query = (

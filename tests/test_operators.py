@@ -317,3 +317,50 @@ def test_serving_merge_paths_agree(spark, target_unique, max_keys):
     assert got == [("a", "new a"), ("b", "table b"), ("c", "batch c"), ("d", "second d"), ("e", "null e")]
     again = jobs.upsert_serving(merged, batch, target_unique=target_unique, max_broadcast_keys=max_keys)
     assert sorted((r["id"], r["title"]) for r in again.collect()) == got
+
+
+def test_serving_kept_by_day_rewrites_only_touched_days(spark):
+    from quakelake.plans import jobs
+    from quakelake.schemas import SERVING
+    from quakelake.session import run_dir
+    from quakelake.streaming import incremental
+
+    day_ms = 86_400_000
+
+    def rows(spec):
+        return spark.createDataFrame(
+            [
+                (i, 1.0, 2.0, 3.0, title, "somewhere", 10, 1.5, "ml", ts(d * day_ms), None if u is None else ts(u), "JP", "Low")
+                for i, title, d, u in spec
+            ],
+            SERVING,
+        )
+
+    target = rows([
+        ("a", "old a", 1, 1),
+        ("a", "older a", 3, 0),     # the table repeats an id on another day
+        ("b", "table b", 2, 5),
+        ("c", "table c", 3, 3),
+        ("e", "kept e", 4, None),   # not in the batch: its day stays as it is
+    ])
+    batch = rows([
+        ("a", "new a", 5, 2),       # newer revision moves the event to day 5
+        ("b", "stale b", 2, 4),     # older revision loses
+        ("c", "batch c", 3, 3),     # equal version: the batch row wins
+        ("d", "first d", 6, 1),     # a new id
+    ])
+    root = run_dir(spark, "test-serving-by-day")
+    incremental.upsert_serving_days(spark, target, root, 0)
+    days = incremental.upsert_serving_days(spark, batch, root, 1)
+    assert days == {dt.date(1970, 1, d) for d in (2, 3, 4, 6, 7)}
+
+    def state():
+        return sorted(tuple(r) for r in incremental.current(spark, root, "serving").collect())
+
+    expected = sorted(tuple(r) for r in jobs.upsert_serving(target, batch).collect())
+    assert state() == expected
+    assert sorted(r["title"] for r in incremental.current(spark, root, "serving").collect()) == [
+        "batch c", "first d", "kept e", "new a", "table b"
+    ]
+    incremental.upsert_serving_days(spark, batch, root, 1)
+    assert state() == expected
