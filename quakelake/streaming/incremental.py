@@ -123,7 +123,11 @@ def _commit_days(
     df = df.persist()
     try:
         written = {r["day"] for r in df.select("day").distinct().collect()}
-        df.withColumn("part_day", F.col("day")).write.mode("overwrite").partitionBy("part_day").parquet(folder)
+        # Rebalancing by day keeps each day's rows in few tasks, so a batch
+        # writes about one file per day instead of one per task and day;
+        # adaptive execution splits a day too large for one task.
+        by_day = df.withColumn("part_day", F.col("day")).hint("rebalance", "part_day")
+        by_day.write.mode("overwrite").partitionBy("part_day").parquet(folder)
     finally:
         df.unpersist()
     entries = [(table, batch_id, d, f"{folder}/part_day={d.isoformat()}" if d in written else None) for d in sorted(days)]
