@@ -1,6 +1,8 @@
 """Incremental jobs: restarts neither lose nor repeat rows."""
 
 import datetime as dt
+from collections import Counter
+from pathlib import Path
 
 from quakelake.operators.dedupe import latest_revisions
 from pyspark.sql import types as T
@@ -84,3 +86,20 @@ def test_revision_moving_day_leaves_one_row_and_counts_follow(spark):
     assert len(gold) == 2 and gold["a"]["country_code"] == "YY" and gold["b"]["mag"] == 2.0
     counts = {(r["country_code"], r["sig_class"]): (r["n_events"], r["max_mag"]) for r in incremental.running_counts(spark, f"{root}/state").collect()}
     assert counts == {("XX", "Low"): (1, 2.0), ("YY", "High"): (1, 3.0)}
+
+
+def test_gold_batch_writes_one_file_per_day(spark):
+    root = run_dir(spark, "test-gold-files")
+    landing = f"{root}/landing"
+    places = spark.createDataFrame([(1, "p", None, "XX", 0.0, 0.0)], "place_id long, name string, admin1 string, cc string, lat double, lon double")
+    rows = [
+        (f"e{n}", 0.0, 0.0, 1.0, "t", "p", n, 1.0, "ml", dt.datetime(2025, 1, 1 + n % 3), dt.datetime(2025, 1, 5))
+        for n in range(300)
+    ]
+    spark.createDataFrame(rows, SILVER).repartition(8).write.parquet(landing)
+    incremental.gold(spark, landing, places, f"{root}/gold", f"{root}/ckpt")
+    base = f"{root}/gold/gold".removeprefix("file:")
+    per_day = Counter(p.parent.name for p in Path(base).glob("v=*/part_day=*/*.parquet"))
+    assert sorted(per_day) == ["part_day=2025-01-01", "part_day=2025-01-02", "part_day=2025-01-03"]
+    assert set(per_day.values()) == {1}
+    assert incremental.current(spark, f"{root}/gold").count() == 300
