@@ -185,6 +185,16 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, min_percent: int = MIN
     )
 
 
+def first_of_each_group(spark: SparkSession, docs: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:
+    """The rows of ``docs`` that ``near_duplicates`` keeps, with all their columns.
+
+    Of rows that repeat a doc_id one stays; rows without a doc_id all stay.
+    """
+    dropped = stored(spark, near_duplicates(spark, docs, min_percent).filter("not kept").select(F.col("doc_id").alias("_dropped")).distinct(), "near-dedup/dropped")
+    kept = docs.join(dropped, docs["doc_id"] == dropped["_dropped"], "left_anti")
+    return kept.filter("doc_id is not null").dropDuplicates(["doc_id"]).union(kept.filter("doc_id is null"))
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of the whole ``documents`` table."""
     return near_duplicates(spark, read_table(spark, tables_dir, "documents"))
