@@ -35,16 +35,17 @@ _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 class PieceEncoder:
     """Encodes texts by the pieces between their spaces and remembers the pieces.
 
-    A byte-level tokenizer never joins the end of a word to the space behind it,
+    A byte-level BPE tokenizer never joins the end of a word to the space behind it,
     so the pieces of a text can be encoded one by one. This fails only at a
     space inside a run of white space; texts with one are cut elsewhere.
     ``limit`` bounds the remembered pieces.
     """
 
-    def __init__(self, tokenizer_path: str, limit: int = 400_000):
+    def __init__(self, tokenizer_path: str, limit: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
         self.tokenizer.encode_special_tokens = True  # their strings in a document are ordinary text
+        [self.gap] = self.tokenizer.encode("\n\n", add_special_tokens=False).ids
         self.limit = limit
         self.forget()
 
@@ -54,18 +55,31 @@ class PieceEncoder:
         self.starts, self.sizes = np.empty(0, np.int64), np.empty(0, np.int64)
         self.blank_start, self.blank_end = np.empty(0, bool), np.empty(0, bool)
 
-    def _learn(self, new: list[str | tuple[str]]) -> None:
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and their numbers of pieces without white space, encoded a thousand
+        at a time with an empty line, which has an id of its own, between them."""
+        texts = [" " + "\n\n ".join(words[i : i + 1000]) + "\n\n" for i in range(0, len(words), 1000)]
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids = np.concatenate([np.array(e.ids, np.uint32) for e in found] + [np.empty(0, np.uint32)])
+        gaps = np.flatnonzero(ids == self.gap)
+        return np.delete(ids, gaps), np.diff(gaps, prepend=-1) - 1
+
+    def _learn(self, new: set[str | tuple[str]]) -> None:
+        words = [p for p in new if not isinstance(p, tuple) and p.split() == [p]]
+        ids, sizes = self._encode_words(words)
         # A tuple is the first piece of a text; any other piece follows a space.
-        texts = [p[0] if isinstance(p, tuple) else " " + p for p in new]
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        sizes = np.array([len(x) for x in found], np.int64)
-        self.index.update(zip(new, range(len(self.index), len(self.index) + len(new))))
+        others = list(new.difference(words))
+        texts = [p[0] if isinstance(p, tuple) else " " + p for p in others]
+        rest = [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        sizes = np.concatenate([sizes, np.array([len(x) for x in rest], np.int64)])
+        self.index.update(zip(words + others, range(len(self.index), len(self.index) + len(new))))
         self.starts = np.concatenate([self.starts, len(self.ids) + sizes.cumsum() - sizes])
         self.sizes = np.concatenate([self.sizes, sizes])
-        self.ids = np.concatenate([self.ids, np.fromiter((i for x in found for i in x), np.uint32, sizes.sum())])
-        blank = [(not isinstance(p, tuple) and (not p or p[0].isspace()), bool(t) and t[-1].isspace()) for p, t in zip(new, texts)]
-        self.blank_start = np.concatenate([self.blank_start, [x for x, _ in blank]]).astype(bool)
-        self.blank_end = np.concatenate([self.blank_end, [x for _, x in blank]]).astype(bool)
+        self.ids = np.concatenate([self.ids, ids, *rest])
+        plain = np.zeros(len(words), bool)
+        start = [not isinstance(p, tuple) and (not p or p[0].isspace()) for p in others]
+        self.blank_start = np.concatenate([self.blank_start, plain, np.array(start, bool)])
+        self.blank_end = np.concatenate([self.blank_end, plain, np.array([t[-1:].isspace() for t in texts], bool)])
 
     def _look_up(self, pieces: list[list[str | tuple[str]]]) -> np.ndarray:
         flat = [p for text in pieces for p in text]
@@ -74,7 +88,7 @@ class PieceEncoder:
             self.forget()
             new = set(flat)
         if new:
-            self._learn(list(new))
+            self._learn(new)
         return np.fromiter(map(self.index.__getitem__, flat), np.int64, len(flat))
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
