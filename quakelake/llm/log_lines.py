@@ -27,11 +27,13 @@ MIN_DOCUMENTS = 5
 #: At least this share of a template's words must be fixed.
 MIN_FIXED_PERCENT = 70
 FIELD = "<*>"
+# Tried only where a word starts, so a very long word is read once.
+_HOLDS_DIGIT = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*+"
 
 
 def masked(line: Column) -> Column:
     """The line's words with single spaces between; words that hold a digit are general."""
-    return F.trim(F.regexp_replace(F.regexp_replace(line, r"[^\x20\x09-\x0D]*[0-9][^\x20\x09-\x0D]*", FIELD), r"[\x20\x09-\x0D]+", " "))
+    return F.trim(F.regexp_replace(F.regexp_replace(line, _HOLDS_DIGIT, FIELD), r"[\x20\x09-\x0D]+", " "))
 
 
 def line_keys(text: Column) -> Column:
