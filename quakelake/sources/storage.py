@@ -18,13 +18,14 @@ from quakelake.schemas import FEATURE, GOLD, LANDING, SILVER
 
 # CSV options shared by the gold writer and reader, so values survive a round
 # trip: no trimming, RFC 4180 quote doubling, timestamps with microseconds and
-# their UTC offset, and an unquoted empty field for NULL.
+# their UTC offset, and a mark that no text holds for NULL, so that empty text stays text.
 GOLD_CSV_OPTIONS = {
     "header": "false",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "quote": '"',
     "escape": '"',
+    "nullValue": "\x01NULL\x01",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "multiLine": "true",
     "mode": "FAILFAST",
@@ -112,8 +113,15 @@ def write_silver(df: DataFrame, path: str) -> None:
     df.select(*SILVER.fieldNames()).write.mode("append").parquet(path)
 
 
+def write_silver_batch(df: DataFrame, path: str, stream: str, batch_id: int) -> None:
+    """Append one batch of a stream to the cleaned log, in a folder of its own
+    that a replay of the batch replaces."""
+    df.select(*SILVER.fieldNames()).write.mode("overwrite").parquet(f"{path}/{stream}/{batch_id:012d}")
+
+
 def read_silver(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(SILVER).parquet(path)
+    """The whole cleaned log: plain appends and the batches of every stream."""
+    return spark.read.schema(SILVER).option("recursiveFileLookup", "true").parquet(path)
 
 
 def write_partitioned(df: DataFrame, path: str, by: str = "event_date") -> None:

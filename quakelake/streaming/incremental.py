@@ -6,8 +6,9 @@ progress in a checkpoint and runs as a bounded catch-up
 last committed batch and stops. A restart resumes after the last committed
 batch, so rows are neither lost nor repeated.
 
-* ``ingest``: landed features -> cleaned rows, appended to the cleaned log by
-  the file sink, whose metadata log makes each batch visible exactly once.
+* ``ingest``: landed features -> cleaned rows, appended to the cleaned log. Each
+  micro-batch has a folder of its own, which a replay replaces, so streams and
+  plain appends can share one log.
 * ``gold``: cleaned rows -> one enriched row per event id, newest revision
   winning.
 * ``upsert_serving_days``: the serving merge on a table kept by event date
@@ -21,11 +22,13 @@ How the gold table is kept
 Gold is stored by UTC event date. A micro-batch touches only some dates: the
 dates of its own events and the dates where older revisions of those events
 live (a revision may move an event to another day). Only those dates are
-rewritten, into a folder named by the batch id; a manifest (a small Parquet
-log of ``(table, batch_id, day, path)``) records, per date, which folder holds
-its current rows. Readers take, per date, the entry with the greatest batch
-id. Replaying a batch rebuilds the same folder from the same previous state,
-so it changes nothing. The cost of a batch is its own size, one scan of the
+rewritten, into a folder named by the next version; a manifest (a small Parquet
+log) records, per date, which folder holds its current rows. Readers take, per
+date, the entry with the greatest version. Versions belong to the table, not to
+a checkpoint: a new stream on an existing table continues them. The manifest
+also names the stream and batch of each version, and is written last and in one
+file; a replayed batch that it already lists is skipped, and one that it does
+not list is built anew. The cost of a batch is its own size, one scan of the
 ``id`` and ``day`` columns, and the rows of the dates it touches, not the
 whole table.
 
@@ -37,7 +40,9 @@ those.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -47,9 +52,10 @@ from quakelake.operators.clean import to_silver
 from quakelake.operators.dedupe import latest_per_key
 from quakelake.operators.enrich import to_gold
 from quakelake.schemas import GOLD, GOLD_COLUMNS, SERVING, SILVER
+from quakelake.sources import storage
 
 MANIFEST = "_manifest"
-MANIFEST_SCHEMA = "table string, batch_id long, day date, path string"
+MANIFEST_SCHEMA = "table string, version long, stream string, batch_id long, day date, path string"
 GOLD_STATE = T.StructType(list(GOLD.fields) + [T.StructField("day", T.DateType())])
 SERVING_STATE = T.StructType(list(SERVING.fields) + [T.StructField("day", T.DateType())])
 DAILY_COUNTS = T.StructType(
@@ -63,18 +69,32 @@ DAILY_COUNTS = T.StructType(
 )
 # Rows without an event time are kept under this day.
 NO_DAY = dt.date(1970, 1, 1)
+# Stream name in the manifest of batches that arrive outside a stream.
+SINGLE_BATCHES = "batches"
 
 
 def ingest(spark: SparkSession, landing: str, silver: str, checkpoint: str, schema: T.StructType) -> None:
     """Clean every feature landed under ``landing`` since the last run and
     append it to the cleaned Parquet log at ``silver``."""
-    stream = spark.readStream.schema(schema).parquet(landing)
+
+    def append(batch: DataFrame, batch_id: int, stream: str) -> None:
+        storage.write_silver_batch(to_silver(batch), silver, stream, batch_id)
+
+    _catch_up(spark, spark.readStream.schema(schema).parquet(landing), checkpoint, append)
+
+
+def _catch_up(spark: SparkSession, stream: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int, str], None]) -> None:
+    """Give ``handler`` every new micro-batch with its number and the id that the
+    checkpoint keeps for its stream."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        handler(batch, batch_id, spark.read.json(f"{checkpoint}/metadata").first()["id"])
+
     query = (
-        to_silver(stream)
-        .writeStream.format("parquet")
+        stream.writeStream.foreachBatch(handle)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .start(silver)
+        .start()
     )
     query.awaitTermination()
 
@@ -83,22 +103,28 @@ def ingest(spark: SparkSession, landing: str, silver: str, checkpoint: str, sche
 
 
 def _manifest(spark: SparkSession, root: str) -> DataFrame:
-    path = f"{root}/{MANIFEST}"
-    # An empty append creates the log folder, so it can always be read.
-    spark.createDataFrame([], MANIFEST_SCHEMA).write.mode("append").parquet(path)
-    return spark.read.schema(MANIFEST_SCHEMA).parquet(path)
+    try:
+        return spark.read.schema(MANIFEST_SCHEMA).parquet(f"{root}/{MANIFEST}")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], MANIFEST_SCHEMA)
 
 
-def _current_paths(spark: SparkSession, root: str, table: str, before: int | None = None) -> dict[dt.date, str | None]:
+def _current_paths(spark: SparkSession, root: str, table: str) -> dict[dt.date, str | None]:
     """Per day, the folder of its current rows (None when the day is empty).
     One entry per day: metadata bounded by the number of days, not rows."""
     log = _manifest(spark, root).where(F.col("table") == table)
-    if before is not None:
-        log = log.where(F.col("batch_id") < before)
-    latest = log.groupBy("day").agg(F.max(F.struct("batch_id", "path")).alias("_v"))
+    latest = log.groupBy("day").agg(F.max(F.struct("version", "path")).alias("_v"))
     return {r["day"]: r["path"] for r in latest.select("day", "_v.path").collect()}
 
 
+def _committed_days(spark: SparkSession, root: str, table: str, stream: str, batch_id: int) -> set[dt.date] | None:
+    """The days that this batch rewrote, or None if it is not in the manifest."""
+    log = _manifest(spark, root).where((F.col("table") == table) & (F.col("stream") == stream) & (F.col("batch_id") == batch_id))
+    return {r["day"] for r in log.select("day").collect()} - {None} if log.count() else None
+
+
 def _read(spark: SparkSession, paths, schema: T.StructType) -> DataFrame:
     live = sorted(p for p in paths if p)
     if not live:
@@ -106,20 +132,21 @@ def _read(spark: SparkSession, paths, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(*live)
 
 
-def current(spark: SparkSession, root: str, table: str = "gold", before: int | None = None) -> DataFrame:
-    """The committed state of ``table`` (optionally as of before batch ``before``)."""
+def current(spark: SparkSession, root: str, table: str = "gold") -> DataFrame:
+    """The committed state of ``table``."""
     schema = {"gold": GOLD_STATE, "serving": SERVING_STATE}.get(table, DAILY_COUNTS)
-    df = _read(spark, _current_paths(spark, root, table, before).values(), schema)
+    df = _read(spark, _current_paths(spark, root, table).values(), schema)
     return df.drop("day")
 
 
 def _commit_days(
-    spark: SparkSession, df: DataFrame, root: str, table: str, batch_id: int, days: set[dt.date]
+    spark: SparkSession, df: DataFrame, root: str, table: str, stream: str, batch_id: int, days: set[dt.date]
 ) -> None:
-    """Write ``df`` (rows of ``days`` only) as batch ``batch_id``'s folder for
-    those days and record them in the manifest; a day left without rows is
-    recorded as empty."""
-    folder = f"{root}/{table}/v={batch_id:012d}"
+    """Write ``df`` (rows of ``days`` only) as the next version of those days
+    and record them in the manifest; a day left without rows is recorded as
+    empty, and a batch without any day as done."""
+    version = (_manifest(spark, root).agg(F.max("version")).first()[0] or 0) + 1
+    folder = f"{root}/{table}/v={version:012d}"
     df = df.persist()
     try:
         written = {r["day"] for r in df.select("day").distinct().collect()}
@@ -130,26 +157,31 @@ def _commit_days(
         by_day.write.mode("overwrite").partitionBy("part_day").parquet(folder)
     finally:
         df.unpersist()
-    entries = [(table, batch_id, d, f"{folder}/part_day={d.isoformat()}" if d in written else None) for d in sorted(days)]
-    spark.createDataFrame(entries, MANIFEST_SCHEMA).write.mode("append").parquet(f"{root}/{MANIFEST}")
+    entries = [(table, version, stream, batch_id, d, f"{folder}/part_day={d.isoformat()}" if d in written else None) for d in sorted(days)]
+    entries = entries or [(table, version, stream, batch_id, None, None)]
+    # One file, so readers see the whole batch or nothing of it.
+    spark.createDataFrame(entries, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/{MANIFEST}")
 
 
 # ---------------------------------------------------------------- gold
 
 
-def _merge_batch(spark: SparkSession, batch: DataFrame, places: DataFrame, root: str, batch_id: int) -> set[dt.date]:
+def _merge_batch(spark: SparkSession, batch: DataFrame, places: DataFrame, root: str, stream: str, batch_id: int) -> set[dt.date]:
     """Upsert one micro-batch into gold; returns the days it rewrote."""
+    done = _committed_days(spark, root, "gold", stream, batch_id)
+    if done is not None:
+        return done
     enriched = to_gold(batch, places).select(*GOLD_COLUMNS)
     enriched = enriched.withColumn("day", F.coalesce(utc_date("time"), F.lit(NO_DAY))).persist()
     try:
-        paths = _current_paths(spark, root, "gold", before=batch_id)
+        paths = _current_paths(spark, root, "gold")
         previous = _read(spark, paths.values(), GOLD_STATE)
         # Days of the batch's own rows and of older revisions of its events.
         moved = previous.select("id", "day").join(enriched.select("id"), "id", "left_semi").select("day")
         days = {r["day"] for r in enriched.select("day").union(moved).distinct().collect()}
         touched = _read(spark, [paths.get(d) for d in days], GOLD_STATE)
         merged = latest_per_key(touched.unionByName(enriched), "id", "updated")
-        _commit_days(spark, merged, root, "gold", batch_id, days)
+        _commit_days(spark, merged, root, "gold", stream, batch_id, days)
     finally:
         enriched.unpersist()
     return days
@@ -165,14 +197,17 @@ def upsert_serving_days(spark: SparkSession, batch: DataFrame, root: str, batch_
     The rule is the serving merge's: one row per id, greatest ``updated``
     winning (NULL loses), a batch row beating a table row on equal
     ``updated``. Like gold, only the days of the batch's rows and of the
-    rows its ids replace are rewritten, as folders of ``batch_id``; every
-    other day stays where it is. The first batch into an empty table reduces
+    rows its ids replace are rewritten; every other day stays where it is. A
+    ``batch_id`` that was merged before is not merged again. The first batch into an empty table reduces
     its own rows by id, so loading an existing serving table as batch 0
     leaves one row per id."""
+    done = _committed_days(spark, root, "serving", SINGLE_BATCHES, batch_id)
+    if done is not None:
+        return done
     rows = batch.select(*SERVING.fieldNames())
     rows = rows.withColumn("day", F.coalesce(utc_date("time"), F.lit(NO_DAY))).persist()
     try:
-        paths = _current_paths(spark, root, "serving", before=batch_id)
+        paths = _current_paths(spark, root, "serving")
         previous = _read(spark, paths.values(), SERVING_STATE)
         keys = rows.select(F.col("id").alias("_key")).distinct()
         moved = previous.join(keys, previous["id"].eqNullSafe(keys["_key"]), "left_semi").select("day")
@@ -180,29 +215,23 @@ def upsert_serving_days(spark: SparkSession, batch: DataFrame, root: str, batch_
         touched = _read(spark, [paths.get(d) for d in days], SERVING_STATE)
         both = touched.withColumn("_from_batch", F.lit(False)).unionByName(rows.withColumn("_from_batch", F.lit(True)))
         merged = latest_per_key(both, "id", "updated", prefer="_from_batch").drop("_from_batch")
-        _commit_days(spark, merged, root, "serving", batch_id, days)
+        _commit_days(spark, merged, root, "serving", SINGLE_BATCHES, batch_id, days)
     finally:
         rows.unpersist()
     return days
 
 
-def _run(spark: SparkSession, landing: str, checkpoint: str, handler) -> None:
-    stream = spark.readStream.schema(SILVER).parquet(landing)
-    query = (
-        stream.writeStream.foreachBatch(handler)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+def _run(spark: SparkSession, landing: str, checkpoint: str, handler: Callable[[DataFrame, int, str], None]) -> None:
+    stream = spark.readStream.schema(SILVER).option("recursiveFileLookup", "true").parquet(landing)
+    _catch_up(spark, stream, checkpoint, handler)
 
 
 def gold(spark: SparkSession, landing: str, places: DataFrame, root: str, checkpoint: str) -> None:
     """Keep the enriched gold table at ``root`` up to date with the cleaned
     rows landed under ``landing``."""
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        _merge_batch(spark, batch, places, root, batch_id)
+    def upsert(batch: DataFrame, batch_id: int, stream: str) -> None:
+        _merge_batch(spark, batch, places, root, stream, batch_id)
 
     _run(spark, landing, checkpoint, upsert)
 
@@ -230,10 +259,12 @@ def country_counts(spark: SparkSession, landing: str, places: DataFrame, root: s
     the newest revision of every event landed under ``landing``: after each
     gold upsert, only the days it rewrote get new partial aggregates."""
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        days = _merge_batch(spark, batch, places, root, batch_id)
+    def upsert(batch: DataFrame, batch_id: int, stream: str) -> None:
+        days = _merge_batch(spark, batch, places, root, stream, batch_id)
+        if _committed_days(spark, root, "counts", stream, batch_id) is not None:
+            return
         paths = _current_paths(spark, root, "gold")
         rows = _read(spark, [paths.get(d) for d in days], GOLD_STATE)
-        _commit_days(spark, _daily_counts(rows), root, "counts", batch_id, days)
+        _commit_days(spark, _daily_counts(rows), root, "counts", stream, batch_id, days)
 
     _run(spark, landing, checkpoint, upsert)

@@ -173,8 +173,7 @@ def test_gold_csv_round_trip_keeps_odd_text(spark, tmp_path):
     by_id = {r["id"]: r for r in back}
     for i, t in enumerate(odd):
         r = by_id[f"id{i}"]
-        # An empty string and NULL are the same in CSV; both come back as NULL or ''.
-        assert r["title"] == t or (t in ("", None) and r["title"] in ("", None))
+        assert r["title"] == t
         assert r["longitude"] == 1.0 / 3 and r["time"] == ts(1748476800123)
 
 
@@ -364,3 +363,38 @@ def test_serving_kept_by_day_rewrites_only_touched_days(spark):
     ]
     incremental.upsert_serving_days(spark, batch, root, 1)
     assert state() == expected
+
+
+@pytest.mark.parametrize(
+    "body, complete",
+    [
+        ('{"features": []}', True),
+        ('  {"features": [{"id": "a,]}"}]}\n', True),
+        ("{}", True),
+        ('{"features": []} trailing', False),
+        ('{"features": []}{"features": []}', False),
+        ('{"features": []},{"features": []}', False),
+        ("{'features': []}", False),
+        ('{"features": [{"id": "a"', False),
+        ("[]", False),
+        ("", False),
+        (None, False),
+    ],
+)
+def test_only_one_complete_json_object_is_usable(spark, body, complete):
+    df = spark.createDataFrame([(body,)], "body string")
+    assert df.select(feed.is_json_object("body")).first()[0] is complete
+
+
+def test_text_elements_stay_json(spark):
+    df = spark.createDataFrame([('{"features": ["a\\"b", {"id": "x"}, 3, null]}',)], "body string")
+    assert df.select(feed.feature_texts("body")).first()[0] == ['"a\\"b"', '{"id":"x"}', "3", None]
+
+
+def test_newer_malformed_response_does_not_displace_a_good_one(spark):
+    day = dt.date(2025, 1, 1)
+    good, cut = '{"features": [{"id": "a"}]}', '{"features": []} <html>'  # made-up bodies; the second is broken on purpose
+    rows = [(1, "f", day, day, dt.datetime(2025, 1, 2), 200, good), (2, "f", day, day, dt.datetime(2025, 1, 3), 200, cut)]
+    df = spark.createDataFrame(rows, "request_id long, feed string, start_date date, end_date date, requested_at timestamp, http_status int, body string")
+    got = {r["request_id"]: (r["reason"], r["is_latest"]) for r in feed.validate_responses(df).collect()}
+    assert got == {1: ("ok", True), 2: ("malformed", False)}

@@ -7,7 +7,8 @@ from pathlib import Path
 from quakelake.operators.dedupe import latest_revisions
 from pyspark.sql import types as T
 
-from quakelake.schemas import FEATURE, SILVER
+from quakelake.operators.clean import to_silver
+from quakelake.schemas import FEATURE, SERVING, SILVER
 from quakelake.session import run_dir
 from quakelake.sources import storage
 from quakelake.streaming import incremental
@@ -103,3 +104,50 @@ def test_gold_batch_writes_one_file_per_day(spark):
     assert sorted(per_day) == ["part_day=2025-01-01", "part_day=2025-01-02", "part_day=2025-01-03"]
     assert set(per_day.values()) == {1}
     assert incremental.current(spark, f"{root}/gold").count() == 300
+
+
+def test_streams_and_plain_appends_share_the_cleaned_log(spark):
+    root = run_dir(spark, "test-shared-log")
+    landing, silver = f"{root}/landing", f"{root}/silver"
+
+    def cleaned(*ids):
+        return to_silver(landed(spark, ids, dt.date(2025, 1, 1)))
+
+    storage.write_silver(cleaned("a", "b"), silver)
+    landed(spark, ["c"], dt.date(2025, 1, 2)).write.parquet(landing)
+    incremental.ingest(spark, landing, silver, f"{root}/ckpt", LANDED)
+    storage.write_silver(cleaned("d"), silver)
+    assert sorted(r["id"] for r in storage.read_silver(spark, silver).collect()) == ["a", "b", "c", "d"]
+    # A replayed batch replaces its own folder; another stream adds its rows.
+    stream = spark.read.json(f"{root}/ckpt/metadata").first()["id"]
+    storage.write_silver_batch(cleaned("c"), silver, stream, 0)
+    incremental.ingest(spark, landing, silver, f"{root}/ckpt2", LANDED)
+    assert sorted(r["id"] for r in storage.read_silver(spark, silver).collect()) == ["a", "b", "c", "c", "d"]
+
+
+def test_new_checkpoint_continues_the_gold_table(spark):
+    root = run_dir(spark, "test-second-checkpoint")
+    places = spark.createDataFrame([(1, "p", None, "XX", 0.0, 0.0)], "place_id long, name string, admin1 string, cc string, lat double, lon double")
+
+    def land(folder, rows):
+        values = [(i, 0.0, 0.0, 1.0, "t", "p", sig, 1.0, "ml", dt.datetime(2025, 1, 1), dt.datetime(2025, 1, 2, 0, u)) for i, sig, u in rows]
+        spark.createDataFrame(values, SILVER).write.mode("append").parquet(f"{root}/{folder}")
+
+    for n in range(2):
+        land("first", [("a", n, n)])
+        incremental.gold(spark, f"{root}/first", places, f"{root}/gold", f"{root}/ckpt1")
+    land("second", [("a", 700, 5), ("b", 1, 1)])
+    incremental.gold(spark, f"{root}/second", places, f"{root}/gold", f"{root}/ckpt2")
+    assert {r["id"]: r["sig"] for r in incremental.current(spark, f"{root}/gold").collect()} == {"a": 700, "b": 1}
+
+
+def test_repeated_serving_batch_is_merged_once(spark):
+    root = run_dir(spark, "test-serving-batches")
+
+    def batch(*ids):
+        row = {"longitude": 0.0, "latitude": 0.0, "time": dt.datetime(2025, 1, 1), "sig_class": "Low"}
+        return spark.createDataFrame([{"id": i, **row} for i in ids], T.StructType([T.StructField(f.name, f.dataType) for f in SERVING.fields]))
+
+    for batch_id, ids in ((0, "ab"), (1, "c"), (0, "ab")):
+        incremental.upsert_serving_days(spark, batch(*ids), root, batch_id)
+    assert sorted(r["id"] for r in incremental.current(spark, root, "serving").collect()) == ["a", "b", "c"]
