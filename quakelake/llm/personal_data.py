@@ -42,7 +42,7 @@ def mod97(account: Column) -> Column:
         code = F.ascii(char)
         return F.when(code < 58, (rest * 10 + code - 48) % 97).otherwise((rest * 100 + code - 55) % 97)
 
-    return F.aggregate(F.split(turned, "(?!^)"), F.lit(0), step) == 1
+    return F.aggregate(F.regexp_extract_all(turned, F.lit("."), F.lit(0)), F.lit(0), step) == 1
 
 
 def _digits(span: Column) -> Column:
