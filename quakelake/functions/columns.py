@@ -126,3 +126,9 @@ def split_bucket(key: str | Column, seed: int = 42, buckets: int = 100) -> Colum
     of a split whatever the partitioning or row order."""
     digest = F.md5(F.concat(F.lit(f"{seed}:"), col_of(key).cast("string")))
     return (F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % buckets).cast("int")
+
+
+def unit_vector(lat: str | Column, lon: str | Column) -> list[Column]:
+    """A point of the globe, given in degrees, as x, y and z on the unit sphere."""
+    phi, lam = F.radians(col_of(lat)), F.radians(col_of(lon))
+    return [F.cos(phi) * F.cos(lam), F.cos(phi) * F.sin(lam), F.sin(phi)]

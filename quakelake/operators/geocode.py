@@ -49,7 +49,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quakelake.functions.columns import valid_coordinates
+from quakelake.functions.columns import unit_vector, valid_coordinates
 from quakelake.session import ensure_checkpoint_dir
 
 PLANAR = "planar"
@@ -88,8 +88,7 @@ def _point(metric: str, lat: Column, lon: Column) -> list[Column]:
     """Coordinates of a point in the metric's Euclidean space."""
     if metric == PLANAR:
         return [lon, lat]
-    phi, lam = F.radians(lat), F.radians(lon)
-    return [F.cos(phi) * F.cos(lam), F.cos(phi) * F.sin(lam), F.sin(phi)]
+    return unit_vector(lat, lon)
 
 
 def _cells(grid: _Grid, xs: Sequence[Column]) -> list[Column]:

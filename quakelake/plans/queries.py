@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quakelake.functions import columns as C
-from quakelake.operators import audit, classifier, clean, enrich, feed, runs
+from quakelake.operators import audit, catalogue, classifier, clean, enrich, feed, runs
 from quakelake.operators.dedupe import latest_revisions
 from quakelake.operators.geocode import HAVERSINE, PLANAR, nearest_place, reverse_geocode
 from quakelake.plans import jobs
@@ -64,6 +64,17 @@ def distinct_events_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.distinct_events_per_day(_t(spark, tables_dir, "quake_features"))
 
 
+def magnitude_frequency_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often events of each size occur per country: completeness magnitude
+    and the two parameters of the magnitude-frequency law."""
+    return catalogue.magnitude_frequency(_t(spark, tables_dir, "event_log"), _t(spark, tables_dir, "places"))
+
+
+def place_exposure_report(spark: SparkSession, tables_dir: str, radius_km: float = 100.0) -> DataFrame:
+    """Every town's events within ``radius_km``: number, largest magnitude, latest time."""
+    return catalogue.place_exposure(_t(spark, tables_dir, "event_log"), _t(spark, tables_dir, "places"), radius_km)
+
+
 # ---------------------------------------------------------------- geocoding
 
 
@@ -92,6 +103,15 @@ def reverse_geocode_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("id", "place_id", "city", "admin1", "country_code")
 
 
+def reverse_geocode_bundled_gazetteer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nearest town of the offline geocoder's own place list for every cleaned
+    event row, by that geocoder's measure: straight-line distance on degrees."""
+    events = _t(spark, tables_dir, "event_log").select("id", "latitude", "longitude")
+    return nearest_place(events, _t(spark, tables_dir, "places_bundled"), metric=PLANAR).select(
+        "id", "latitude", "longitude", "place_id", "country_code"
+    )
+
+
 def country_code_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Country of raw landed coordinates, latitude first, without zero-filling."""
     bronze = _t(spark, tables_dir, "quake_features")
@@ -472,6 +492,11 @@ def holdout_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return classifier.accuracy(classifier.score(fitted, serving), ~F.col("is_train"))
 
 
+def classifier_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per quarter: accuracy of a classifier trained on all earlier events, and of a trivial guess."""
+    return classifier.backtest(_t(spark, tables_dir, "serving_events"))
+
+
 def train_score_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train once, score every row, write predictions and the run summary."""
     run = jobs.train_score_report(spark, _t(spark, tables_dir, "serving_events"), run_dir(spark, "classifier"))

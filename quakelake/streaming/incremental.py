@@ -16,6 +16,7 @@ batch, so rows are neither lost nor repeated.
 * ``country_counts``: the same upsert, plus event counts and largest magnitude
   per (country, class), so a revision that moves an event counts only in its
   new group.
+* ``high_significance``: one alert per event that any revision put in class High.
 
 How the gold table is kept
 --------------------------
@@ -43,11 +44,11 @@ import datetime as dt
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quakelake.functions.columns import utc_date
+from quakelake.functions.columns import SIG_HIGH, utc_date
 from quakelake.operators.clean import to_silver
 from quakelake.operators.dedupe import latest_per_key
 from quakelake.operators.enrich import to_gold
@@ -268,3 +269,42 @@ def country_counts(spark: SparkSession, landing: str, places: DataFrame, root: s
         _commit_days(spark, _daily_counts(rows), root, "counts", stream, batch_id, days)
 
     _run(spark, landing, checkpoint, upsert)
+
+
+# ---------------------------------------------------------------- alerts
+
+
+def _alert_parts(first_high_at: Column, max_mag: Column, high: Column, newest: Column) -> list[Column]:
+    return [
+        F.min(first_high_at).alias("first_high_at"),
+        F.max(max_mag).alias("max_mag"),
+        F.max(high).alias("high"),
+        F.max(newest).alias("newest"),
+    ]
+
+
+def high_significance(spark: SparkSession, landing: str, root: str, checkpoint: str) -> None:
+    """Note at ``root`` what the cleaned rows landed since the last run say
+    about events of class High; ``alerts`` reads the notes.
+
+    A note holds only minima and maxima per event, so notes can be merged in any
+    order and any number of times: late rows, replayed batches and new
+    checkpoints change nothing, and a batch never reads earlier ones."""
+    high = F.coalesce(F.col("sig") >= SIG_HIGH, F.lit(True))
+    mag = F.when(high & ~F.isnan("mag"), F.col("mag"))
+
+    def note(batch: DataFrame, batch_id: int, stream: str) -> None:
+        newest = F.struct("updated", high.alias("high"))
+        notes = batch.groupBy("id").agg(*_alert_parts(F.when(high, F.col("updated")), mag, high, newest))
+        notes.write.mode("overwrite").parquet(f"{root}/{stream}/{batch_id:012d}")
+
+    _run(spark, landing, checkpoint, note)
+
+
+def alerts(spark: SparkSession, root: str) -> DataFrame:
+    """One alert per event that any revision put in class High: when it first
+    was, its largest magnitude there, and whether its newest revision took it back."""
+    schema = "id string, first_high_at timestamp, max_mag double, high boolean, newest struct<updated: timestamp, high: boolean>"
+    notes = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(root)
+    merged = notes.groupBy("id").agg(*_alert_parts(*map(F.col, ("first_high_at", "max_mag", "high", "newest"))))
+    return merged.where("high").select("id", "first_high_at", "max_mag", (~F.col("newest.high")).alias("retracted"))
