@@ -127,7 +127,3 @@ def narrow_floats(df: DataFrame, cols: Sequence[str] = tuple(FLOAT_COLUMNS)) ->
     """Cast doubles to the nearest 32-bit float (round half to even; NaN and
     NULL kept) for the serving table."""
     return df.withColumns({c: F.col(c).cast("float") for c in cols})
-
-
-def silver_columns(df: DataFrame) -> DataFrame:
-    return df.select(*SILVER_COLUMNS)

@@ -10,16 +10,16 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quakelake.functions.columns import utc_date, utc_timestamp
+from quakelake.functions.columns import utc_date
 from quakelake.operators.classifier import (
     FittedClassifier,
-    accuracy,
-    complete,
     fit_classifier,
     score,
     with_split,
@@ -36,26 +36,11 @@ from quakelake.operators.feed import (
     window_winners,
 )
 from quakelake.operators.scoring import run_summary, stamp, to_json_records
-from quakelake.schemas import FEATURE, GOLD_COLUMNS, SERVING, SILVER_COLUMNS
+from quakelake.schemas import SERVING, SILVER_COLUMNS
 from quakelake.session import ensure_checkpoint_dir
 from quakelake.sources import storage
 
-
-def bronze_to_silver(spark: SparkSession, bronze_path: str, silver_path: str, fmt: str = "json") -> DataFrame:
-    """Read landed features with the declared schema, clean them and append
-    them to the cleaned log. A rerun appends the rows again, as a log does."""
-    if fmt == "json":
-        features = storage.read_bronze(spark, bronze_path)
-    else:
-        features = spark.read.schema(bronze_parquet_schema()).parquet(bronze_path)
-    storage.write_silver(to_silver(features), silver_path)
-    return storage.read_silver(spark, silver_path)
-
-
-def bronze_parquet_schema():
-    from pyspark.sql import types as T
-
-    return T.StructType(list(FEATURE.fields) + [T.StructField("ingest_date", T.DateType())])
+VERSIONS = "version long, path string"
 
 
 def rebuild_silver(features: DataFrame, path: str) -> None:
@@ -78,18 +63,6 @@ def serving_rows(gold: DataFrame) -> DataFrame:
     return require_not_null(narrow_floats(gold)).select(*SERVING.fieldNames())
 
 
-def publish_gold(gold: DataFrame, csv_path: str, serving_path: str | None = None, jdbc: dict | None = None) -> None:
-    """Append gold rows as headerless CSV, then append them to the serving
-    table: over JDBC in 10,000-row batches when ``jdbc`` (url, table,
-    properties) is given, else as Parquet at ``serving_path``."""
-    storage.write_gold(gold, csv_path)
-    served = serving_rows(gold)
-    if jdbc is not None:
-        storage.write_jdbc(served, jdbc["url"], jdbc["table"], jdbc["properties"])
-    elif serving_path is not None:
-        served.write.mode("append").parquet(serving_path)
-
-
 def silver_to_gold(
     spark: SparkSession,
     silver: DataFrame,
@@ -151,12 +124,35 @@ def _merge(target: DataFrame, batch: DataFrame) -> DataFrame:
     return latest_per_key(both, "id", "updated", prefer="_from_batch").select(*cols)
 
 
-def replace_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as a new version folder and return it read back. Readers of
-    an older version are never disturbed; the caller records the new path as
-    current, which is the atomic step."""
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+def replace_table(df: DataFrame, root: str) -> DataFrame:
+    """Replace the table at ``root`` and return it read back.
+
+    The rows go to a folder of their own. Then one small file names that folder
+    as the current version, so readers see the old table or the new one, never
+    a part of either, and a run that fails halfway changes nothing."""
+    spark = df.sparkSession
+    _, version = _current_version(spark, root)
+    path = f"{root}/rows/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    spark.createDataFrame([(version + 1, path)], VERSIONS).coalesce(1).write.mode("append").parquet(f"{root}/versions")
+    return current_table(spark, root)
+
+
+def current_table(spark: SparkSession, root: str) -> DataFrame:
+    """The table that ``replace_table`` last put at ``root``."""
+    path, _ = _current_version(spark, root)
+    return spark.read.parquet(path)
+
+
+def _current_version(spark: SparkSession, root: str) -> tuple[str | None, int]:
+    try:
+        versions = spark.read.schema(VERSIONS).parquet(f"{root}/versions")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None, 0
+    newest = versions.orderBy(F.desc("version"), F.desc("path")).first()
+    return newest["path"], newest["version"]
 
 
 def window_features(responses: DataFrame) -> DataFrame:
@@ -265,7 +261,8 @@ def daily_run(
     """One scheduled day: land the previous day's windows of every feed in
     bronze (replacing that date), append their cleaned rows to the event log,
     enrich the window's events and publish them (CSV and serving table).
-    Returns the run parameters (the run's exit value) and the gold rows."""
+    Returns the run parameters (the run's exit value, also written as one JSON
+    record to ``parameters``) and the gold rows."""
     run_date = dt.date.fromisoformat(run_date) if isinstance(run_date, str) else run_date
     start = run_date - dt.timedelta(days=1)
     bronze_path, silver_path = f"{out_dir}/bronze", f"{out_dir}/silver"
@@ -283,13 +280,11 @@ def daily_run(
         "silver": silver_path,
         "gold": f"{out_dir}/gold_csv",
     }
+    record = spark.createDataFrame([(json.dumps(params, sort_keys=True),)], "value string")
+    record.coalesce(1).write.text(f"{out_dir}/parameters")
     return DailyRun(params, gold)
 
 
-def run_parameters(params: dict) -> str:
-    return json.dumps(params, sort_keys=True)
-
-
 @dataclass
 class ClassifierRun:
     fitted: FittedClassifier
@@ -319,15 +314,3 @@ def train_score_report(
     summary = run_summary(predictions, ~F.col("is_train"), F.lit(now).cast("timestamp"), path)
     text = to_json_records(summary, key=None).first()["json"]
     return ClassifierRun(fitted, predictions, summary, text, path)
-
-
-def holdout_accuracy(scored: DataFrame) -> DataFrame:
-    return accuracy(scored, ~F.col("is_train"))
-
-
-def gold_rows(silver: DataFrame, places: DataFrame, start: Instant) -> DataFrame:
-    return to_gold(silver, places, start).select(*GOLD_COLUMNS)
-
-
-def utc(value: Instant) -> Column:
-    return utc_timestamp(value)

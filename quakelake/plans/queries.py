@@ -18,7 +18,7 @@ from quakelake.operators import audit, catalogue, classifier, clean, enrich, fee
 from quakelake.operators.dedupe import latest_revisions
 from quakelake.operators.geocode import HAVERSINE, PLANAR, nearest_place, reverse_geocode
 from quakelake.plans import jobs
-from quakelake.schemas import GOLD_COLUMNS, SERVING, SILVER_COLUMNS
+from quakelake.schemas import BRONZE, GOLD_COLUMNS, SERVING, SILVER_COLUMNS
 from quakelake.session import read_table, run_dir
 from quakelake.sources import storage
 from quakelake.streaming import incremental
@@ -31,6 +31,11 @@ def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, tables_dir, name)
 
 
+def _bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed features with their declared schema."""
+    return spark.read.schema(BRONZE).parquet(f"{tables_dir.rstrip('/')}/quake_features.parquet")
+
+
 # ---------------------------------------------------------------- reports
 
 
@@ -168,7 +173,7 @@ def epoch_millis_to_timestamp(spark: SparkSession, tables_dir: str) -> DataFrame
 def bronze_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean every landed feature and append the rows to a new cleaned log."""
     out = run_dir(spark, "bronze_to_silver")
-    features = _t(spark, tables_dir, "quake_features")
+    features = _bronze(spark, tables_dir)
     storage.write_silver(clean.to_silver(features), f"{out}/silver")
     return storage.read_silver(spark, f"{out}/silver")
 
@@ -235,7 +240,7 @@ def rows_to_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 def silver_rebuild_from_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the cleaned log from all of bronze, newest revision per event."""
     path = f"{run_dir(spark, 'silver_rebuild')}/silver"
-    jobs.rebuild_silver(_t(spark, tables_dir, "quake_features"), path)
+    jobs.rebuild_silver(_bronze(spark, tables_dir), path)
     return spark.read.parquet(path).select(*SILVER_COLUMNS, "event_date")
 
 
@@ -380,14 +385,17 @@ def feed_window_scan(
     spark: SparkSession, tables_dir: str, start: str | None = None, end: str | None = None
 ) -> DataFrame:
     """The authoritative response body of every one-day window of every feed in
-    ``[start, end)`` (default: every window in the table)."""
+    ``[start, end)`` (default: every window in the table). Windows without a
+    usable response are written to an error report."""
     from quakelake.sources.feed import scan_recorded_feed
 
     responses = _t(spark, tables_dir, "feed_responses")
     if start is None or end is None:
         lo, hi = _date_range(responses)
         start, end = start or lo, end or hi + dt.timedelta(days=1)
-    return scan_recorded_feed(responses, start, end).answers
+    scan = scan_recorded_feed(responses, start, end)
+    scan.errors.write.parquet(f"{run_dir(spark, 'feed_errors')}/windows")
+    return scan.answers
 
 
 def missing_feed_windows(

@@ -34,6 +34,9 @@ FEATURE = T.StructType(
     ]
 )
 
+# Landed features as a Parquet table keeps them.
+BRONZE = T.StructType([*FEATURE.fields, T.StructField("ingest_date", T.DateType()), T.StructField("landed_at", T.TimestampType())])
+
 # One landed feed element with the response it came from (bronze landing
 # records); ``feature`` is the element's JSON text with every field kept.
 LANDING = T.StructType(
@@ -46,25 +49,6 @@ LANDING = T.StructType(
     ]
 )
 
-# A feature as raw feed JSON may carry it: coordinates can be numbers or
-# numeric strings, so they are read as text and coerced afterwards.
-RAW_FEATURE = T.StructType(
-    [
-        T.StructField("type", T.StringType()),
-        T.StructField("id", T.StringType()),
-        T.StructField(
-            "geometry",
-            T.StructType(
-                [
-                    T.StructField("type", T.StringType()),
-                    T.StructField("coordinates", T.ArrayType(T.StringType())),
-                ]
-            ),
-        ),
-        T.StructField("properties", FEATURE_PROPERTIES),
-    ]
-)
-
 # The cleaned event log (silver), in column order.
 SILVER_COLUMNS = [
     "id",
@@ -116,11 +100,3 @@ SERVING = T.StructType(
         for f in GOLD.fields
     ]
 )
-
-HIGH_RISK_EVENT = T.StructType(
-    [
-        T.StructField("title", T.StringType()),
-        T.StructField("mag", T.DoubleType()),
-        T.StructField("place_description", T.StringType()),
-    ]
-)

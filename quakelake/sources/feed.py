@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
-from quakelake.operators.feed import is_json_object, latest_usable
+from quakelake.operators.feed import latest_usable
 
 FEED_SCHEMA = "ingest_date date, feed string, end_date date, http_status int, body string"
 
@@ -131,8 +131,3 @@ class FeedDataSource(DataSource):
 
 def register(spark) -> None:
     spark.dataSource.register(FeedDataSource)
-
-
-def usable_bodies(fetched: DataFrame) -> DataFrame:
-    """Fetched windows whose body is a JSON object."""
-    return fetched.where(is_json_object("body"))
