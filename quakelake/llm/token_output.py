@@ -15,6 +15,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,6 +31,11 @@ BLOCK_IDS = 1 << 20
 
 _BLOCK = "shard long, before long, n_ids long, crc32 long, doc_ids array<long>, lengths array<long>, data binary"
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
+_LATIN_LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ʯ]+")
+_MARKS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
+# Byte-level vocabularies write bytes without a visible Latin-1 character as U+0100 and on.
+_BYTE_CHARS = {byte: 256 + i for i, byte in enumerate([*range(33), *range(127, 161), 173])}
+_SPACE = chr(_BYTE_CHARS[32])
 
 
 class PieceEncoder:
@@ -45,66 +51,81 @@ class PieceEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
         self.tokenizer.encode_special_tokens = True  # their strings in a document are ordinary text
-        [self.gap] = self.tokenizer.encode("\n\n", add_special_tokens=False).ids
+        self.model = self.tokenizer.model
         self.limit = limit
         self.forget()
 
     def forget(self) -> None:
         self.index: dict[str | tuple[str], int] = {}
+        self.parts: dict[str, tuple[int, ...]] = {}
         self.ids = np.empty(0, np.uint32)
         self.starts, self.sizes = np.empty(0, np.int64), np.empty(0, np.int64)
         self.blank_start, self.blank_end = np.empty(0, bool), np.empty(0, bool)
 
-    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and their numbers of pieces without white space, encoded a thousand
-        at a time with an empty line, which has an id of its own, between them."""
-        texts = [" " + "\n\n ".join(words[i : i + 1000]) + "\n\n" for i in range(0, len(words), 1000)]
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        ids = np.concatenate([np.array(e.ids, np.uint32) for e in found] + [np.empty(0, np.uint32)])
-        gaps = np.flatnonzero(ids == self.gap)
-        return np.delete(ids, gaps), np.diff(gaps, prepend=-1) - 1
+    def _part(self, chars: str) -> tuple[int, ...]:
+        """Ids of a string, in the vocabulary's characters, that is not cut before merging."""
+        ids = self.parts.get(chars)
+        if ids is None:
+            ids = self.parts[chars] = tuple([token.id for token in self.model.tokenize(chars)])
+        return ids
 
     def _learn(self, new: set[str | tuple[str]]) -> None:
-        words = [p for p in new if not isinstance(p, tuple) and p.split() == [p]]
-        ids, sizes = self._encode_words(words)
+        words, others, ids, sizes = [], [], [], []
+        for piece in new:
+            # Letters and the marks behind them are the two parts of most words;
+            # merging them directly saves the tokenizer's own cutting.
+            letters = "" if isinstance(piece, tuple) else piece.rstrip(_MARKS)
+            if letters.isalpha() and (letters.isascii() or _LATIN_LETTERS.fullmatch(letters)):
+                chars = letters if letters.isascii() else letters.encode().decode("latin-1").translate(_BYTE_CHARS)
+                found = self._part(_SPACE + chars)
+                if len(letters) < len(piece):
+                    found = found + self._part(piece[len(letters) :])
+                words.append(piece)
+                ids += found
+                sizes.append(len(found))
+            else:
+                others.append(piece)
         # A tuple is the first piece of a text; any other piece follows a space.
-        others = list(new.difference(words))
         texts = [p[0] if isinstance(p, tuple) else " " + p for p in others]
         rest = [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        sizes = np.concatenate([sizes, np.array([len(x) for x in rest], np.int64)])
+        sizes = np.array(sizes + [len(x) for x in rest], np.int64)
         self.index.update(zip(words + others, range(len(self.index), len(self.index) + len(new))))
         self.starts = np.concatenate([self.starts, len(self.ids) + sizes.cumsum() - sizes])
         self.sizes = np.concatenate([self.sizes, sizes])
-        self.ids = np.concatenate([self.ids, ids, *rest])
+        self.ids = np.concatenate([self.ids, np.array(ids, np.uint32), *rest])
         plain = np.zeros(len(words), bool)
         start = [not isinstance(p, tuple) and (not p or p[0].isspace()) for p in others]
         self.blank_start = np.concatenate([self.blank_start, plain, np.array(start, bool)])
         self.blank_end = np.concatenate([self.blank_end, plain, np.array([t[-1:].isspace() for t in texts], bool)])
 
-    def _look_up(self, pieces: list[list[str | tuple[str]]]) -> np.ndarray:
-        flat = [p for text in pieces for p in text]
-        new = set(flat) - self.index.keys()
+    def _look_up(self, pieces: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+        """The remembered number of every piece, and how many pieces each text has."""
+        counts = pc.list_value_length(pieces).to_numpy()
+        flat, firsts = pieces.flatten(), counts.cumsum() - counts
+        coded = flat.dictionary_encode()
+        different = coded.dictionary.to_pylist() + [(p,) for p in flat.take(pa.array(firsts)).to_pylist()]
+        new = set(different) - self.index.keys()
         if len(self.index) + len(new) > self.limit:
             self.forget()
-            new = set(flat)
+            new = set(different)
         if new:
             self._learn(new)
-        return np.fromiter(map(self.index.__getitem__, flat), np.int64, len(flat))
+        numbers = np.fromiter(map(self.index.__getitem__, different), np.int64, len(different))
+        found = numbers[coded.indices.to_numpy()]
+        found[firsts] = numbers[len(coded.dictionary) :]
+        return found, counts
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` in a row, and how many each has."""
-        pieces = [t.split(" ") for t in texts]
-        for p in pieces:
-            p[0] = (p[0],)
-        found = self._look_up(pieces)
+        pieces = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
+        found, counts = self._look_up(pieces)
         unsafe = np.flatnonzero(self.blank_end[found[:-1]] & self.blank_start[found[1:]])
-        counts = np.array([len(p) for p in pieces])
         if len(unsafe):
-            for i in np.unique(np.searchsorted(counts.cumsum(), unsafe, "right")).tolist():
-                first, *rest = _BETWEEN_WORDS.split(texts[i])
-                pieces[i] = [(first,), *rest]
-            found = self._look_up(pieces)
-            counts = np.array([len(p) for p in pieces])
+            again = np.unique(np.searchsorted(counts.cumsum(), unsafe, "right"))
+            cut: list[list[str] | None] = [None] * len(texts)
+            for i in again.tolist():
+                cut[i] = _BETWEEN_WORDS.split(texts[i])
+            found, counts = self._look_up(pc.coalesce(pa.array(cut, pieces.type), pieces))
         sizes = self.sizes[found]
         ends = sizes.cumsum()
         ids = self.ids[np.repeat(self.starts[found] - ends + sizes, sizes) + np.arange(ends[-1])]
@@ -112,7 +133,7 @@ class PieceEncoder:
         return ids, lengths
 
 
-def _groups(batches: Iterable[pa.RecordBatch], chars: int = 1 << 20) -> Iterator[tuple[list[int], list[str]]]:
+def _groups(batches: Iterable[pa.RecordBatch], chars: int = 1 << 22) -> Iterator[tuple[list[int], list[str]]]:
     doc_ids, texts, size = [], [], 0
     for batch in batches:
         for doc_id, text in zip(batch.column(0), batch.column(1)):
