@@ -15,22 +15,18 @@ How it scales
 A cross join of events and places is out of the question at scale. Instead the
 space is cut into a grid of cells, and for every cell that holds at least one
 event a *candidate list* is built: every place that can be the nearest place of
-some point of that cell. The lists are exact, not heuristic:
-
-1. The gazetteer is indexed as a pyramid: at level ``L`` a place's cell is its
-   grid cell shifted right by ``L`` bits, so cells double in size per level.
-   Each occupied cell at each level keeps one representative place.
-2. For each event cell ``q``, the representatives of the 3^d block around
-   ``q``'s ancestor at every level give ``U``, the smallest distance from the
-   far corner of ``q`` to a representative. Every point of ``q`` has a place
-   within ``U``, so its nearest place lies within ``U`` of ``q``. The top level
-   covers the whole grid, so ``U`` always exists when there are places.
-3. At the first level whose cell side is at least ``U``, the 3^d block around
-   ``q``'s ancestor holds every place within ``U`` of ``q``. Those places,
-   filtered by their exact distance to ``q``, form the candidate list.
-
-All levels are produced at once (a level number is exploded), so the plan has
-no loop and its size does not depend on the data. The index depends only on
+some point of that cell. The lists are exact, not heuristic.
+
+Both the event cells and the places form a pyramid: cells double in size per
+level, and the top cell covers everything. The search goes down both pyramids
+together. Of the place cells that are still possible for an event cell, the
+nearest representative place bounds how far the nearest place of any of its
+points can be; place cells beyond that bound are dropped, and only the rest are
+opened. Each event cell therefore looks at a few place cells per level, however
+many places there are. At the bottom the same bound cuts the places themselves.
+
+The cells shrink as the gazetteer grows, so a list stays as short with ten times
+the places. The index depends only on
 the gazetteer and on which cells hold events: its size is bounded by the grid
 and the gazetteer, never by the event count. It is broadcast when its measured
 size is below a limit, so events are never shuffled. Above the limit it is
@@ -41,12 +37,11 @@ cell's candidates inside the JVM; ties go to the lowest ``place_id``.
 
 from __future__ import annotations
 
-import itertools
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quakelake.functions.columns import unit_vector, valid_coordinates
@@ -58,6 +53,10 @@ HAVERSINE = "haversine"
 # Candidates kept in the broadcast index before falling back to a shuffle join.
 BROADCAST_MAX_CANDIDATES = 1_000_000
 
+# Levels of the pyramids that the search goes down at once, first (by dimensions)
+# and later. The first step compares at most a few thousand cells with each other.
+FIRST_STEP, STEP = {2: 6, 3: 4}, 2
+
 # Relative slack on distance bounds so rounding can never drop a true nearest place.
 _SLACK = 1e-9
 
@@ -84,6 +83,11 @@ def _grid(metric: str, cell_deg: float) -> _Grid:
     raise ValueError(f"unknown metric {metric!r}")
 
 
+def _cell_for(n_places: int) -> float:
+    """Side in degrees of the cells that cut the whole map into 16 per place."""
+    return min(10.0, math.sqrt(360 * 180 / (16 * max(n_places, 1))))
+
+
 def _point(metric: str, lat: Column, lon: Column) -> list[Column]:
     """Coordinates of a point in the metric's Euclidean space."""
     if metric == PLANAR:
@@ -105,14 +109,25 @@ def _cell_id(grid: _Grid, cells: Sequence[Column]) -> Column:
     return cid
 
 
-def _rect(grid: _Grid, prefix: str, i: int) -> tuple[Column, Column]:
-    lo = F.lit(grid.lo[i]) + F.col(f"{prefix}{i}").cast("double") * F.lit(grid.cell)
-    return lo, lo + F.lit(grid.cell)
+def _gap2(grid: _Grid, q: Sequence[str], low: Sequence[Column], high: Sequence[Column], level: int) -> Column:
+    """Squared distance from the event cell ``q`` of ``level`` to the box from ``low`` to ``high``."""
+    gaps = [F.greatest(a - h, lo - b, F.lit(0.0)) for (a, b), lo, h in zip(_boxes(grid, q, level), low, high)]
+    return _sum([g * g for g in gaps])
+
+
+def _reach2(grid: _Grid, q: Sequence[str], point: Sequence[Column], level: int) -> Column:
+    """Squared distance from ``point`` to the far corner of the event cell ``q`` of ``level``."""
+    return _sum([F.greatest((x - a) * (x - a), (x - b) * (x - b)) for (a, b), x in zip(_boxes(grid, q, level), point)])
 
 
-def _shift(cell: str) -> Column:
-    """A cell index at the pyramid level held in column ``lvl``."""
-    return F.expr(f"shiftright({cell}, lvl)")
+def _boxes(grid: _Grid, cell: Sequence[str], level: int) -> list[tuple[Column, Column]]:
+    """Where a cell of ``level`` starts and ends in every dimension."""
+    side = grid.cell * 2**level
+    return [(F.lit(lo) + F.col(c) * F.lit(side), F.lit(lo) + (F.col(c) + 1) * F.lit(side)) for c, lo in zip(cell, grid.lo)]
+
+
+def _above(cells: Sequence[str], levels: int) -> list[Column]:
+    return [F.shiftright(c, levels) for c in cells]
 
 
 def _sum(terms: Sequence[Column]) -> Column:
@@ -126,6 +141,13 @@ def _with_slack(d2: Column) -> Column:
     return d2 * F.lit(1 + _SLACK) + F.lit(_SLACK)
 
 
+def _within_reach(pairs: DataFrame, q: Sequence[str], near2: Column, far2: Column) -> DataFrame:
+    """The ``pairs`` that are no farther than the smallest ``far2`` of their event cell."""
+    bound2 = F.min("_far2").over(Window.partitionBy(*q))
+    measured = pairs.withColumns({"_near2": near2, "_far2": far2}).withColumn("_bound2", bound2)
+    return measured.where(F.col("_near2") <= _with_slack(F.col("_bound2")))
+
+
 def _candidate_index(
     query_cells: DataFrame,
     places: DataFrame,
@@ -135,82 +157,33 @@ def _candidate_index(
     """Per event cell, the exact list of places that can be nearest to a point in it.
 
     ``query_cells`` has columns q0..q{d-1}; ``places`` has place_id, x0..x{d-1}
-    and the ``carry`` columns. Returns ``_cell`` and ``_cands``.
-
-    The plan has no loop: every level of the pyramid is produced at once by
-    exploding a level number, so the plan stays the same size for any grid.
+    and the ``carry`` columns. Returns ``_cell`` and ``_cands``. The number of
+    steps is the logarithm of the grid's width.
     """
-    d = grid.dims
-    top = grid.levels - 1
-    q = [f"q{i}" for i in range(d)]
-    e = [f"e{i}" for i in range(d)]
-    x = [f"x{i}" for i in range(d)]
-    k = [f"k{i}" for i in range(d)]
-    levels = F.explode(F.sequence(F.lit(0), F.lit(top))).alias("lvl")
-    offsets = F.explode(
-        F.array(*[F.array(*[F.lit(o) for o in off]) for off in itertools.product((-1, 0, 1), repeat=d)])
-    ).alias("_off")
-
-    # Both inputs are small enough that adaptive execution would give each one
-    # task, yet each fans out by levels x offsets; spreading them first puts
-    # that fan-out on every core.
-    spread = places.sparkSession.sparkContext.defaultParallelism
-    placed = places.repartition(spread).withColumns(
-        {e[i]: c for i, c in enumerate(_cells(grid, [F.col(c) for c in x]))}
-    )
-    # Every place at every level of the pyramid, keyed by its cell at that level.
-    pyramid = placed.select("*", levels).withColumns(
-        {k[i]: _shift(e[i]) for i in range(d)}
-    )
-    # One representative place per occupied cell and level gives upper bounds.
-    occupied = pyramid.groupBy("lvl", *k).agg(F.min(F.struct("place_id", *x)).alias("rep"))
-
-    cells = query_cells.select(*q).distinct().repartition(spread, *q)
-    probe = cells.select(*q, levels).select("*", offsets).withColumns(
-        {k[i]: _shift(q[i]) + F.col("_off")[i] for i in range(d)}
-    )
-    far = []
-    for i in range(d):
-        qlo, qhi = _rect(grid, "q", i)
-        r = F.col(f"rep.{x[i]}")
-        far.append(F.greatest((r - qlo) * (r - qlo), (r - qhi) * (r - qhi)))
-    # U2: squared distance within which every point of the cell has a place.
-    bound = probe.join(occupied, ["lvl", *k]).groupBy(*q).agg(F.min(_sum(far)).alias("bound2"))
-
-    # The coarsest level needed: one whose cell side is at least the bound, so
-    # the 3^d block of the cell's ancestor there holds every place within it.
-    side = F.sqrt(F.col("bound2")) * F.lit(1 + 1e-6) / F.lit(grid.cell)
-    need = F.when(side <= 1, F.lit(0)).otherwise(F.ceil(F.log2(side)).cast("int"))
-    need = F.least(F.lit(top), F.greatest(F.lit(0), need))
-    wanted = bound.withColumn("lvl", need).select("*", offsets).withColumns(
-        {k[i]: _shift(q[i]) + F.col("_off")[i] for i in range(d)}
-    )
-    near = []
-    for i in range(d):
-        qlo, qhi = _rect(grid, "q", i)
-        p = F.col(x[i])
-        gap = F.greatest(qlo - p, p - qhi, F.lit(0.0))
-        near.append(gap * gap)
-    cands = wanted.join(pyramid, ["lvl", *k]).where(_sum(near) <= _with_slack(F.col("bound2")))
-    # Tighter bound: every point of the cell lies within the far-corner
-    # distance of each candidate, so the smallest such distance also bounds
-    # the nearest place; candidates whose near distance exceeds it never win.
-    # This keeps lists short for cells far from dense coasts, once per cell.
-    far_c = []
-    for i in range(d):
-        qlo, qhi = _rect(grid, "q", i)
-        p = F.col(x[i])
-        far_c.append(F.greatest((p - qlo) * (p - qlo), (p - qhi) * (p - qhi)))
-    fields = ["place_id", *x, *carry]
-    per_cell = cands.groupBy(*q).agg(
-        F.min(_sum(far_c)).alias("_u2"),
-        F.collect_list(F.struct(_sum(near).alias("_near2"), *fields)).alias("_all"),
-    )
-    kept = F.filter("_all", lambda c: c["_near2"] <= _with_slack(F.col("_u2")))
-    return per_cell.select(
-        _cell_id(grid, [F.col(c) for c in q]).alias("_cell"),
-        F.transform(kept, lambda c: F.struct(*[c[f].alias(f) for f in fields])).alias("_cands"),
-    )
+    q, k, x, up = ([f"{name}{i}" for i in range(grid.dims)] for name in ("q", "k", "x", "up"))
+    cells = query_cells.select(*q).distinct().checkpoint()
+    placed = places.withColumns(dict(zip(k, _cells(grid, [F.col(c) for c in x]))))
+    occupied = placed.groupBy(*k).agg(F.min(F.struct(*x)).alias("rep")).checkpoint()
+
+    # The top cells of both pyramids; every step opens what is left of them.
+    level = grid.levels - 1
+    pairs = cells.select(*[F.lit(0).cast("long").alias(c) for c in q + k]).limit(1)
+    while level:
+        step = min(level, FIRST_STEP[grid.dims] if level == grid.levels - 1 else STEP)
+        level -= step
+        inner = cells.select(*[c.alias(n) for c, n in zip(_above(q, level), q)]).distinct()
+        inner = inner.select(*q, *[c.alias(n) for c, n in zip(_above(q, step), up)])
+        opened = pairs.withColumnsRenamed(dict(zip(q, up))).join(inner, up).drop(*up)
+        boxes = occupied.groupBy(*[c.alias(n) for c, n in zip(_above(k, level), k)]).agg(F.min("rep").alias("rep"))
+        boxes = boxes.select(*k, "rep", *[c.alias(n) for c, n in zip(_above(k, step), up)])
+        opened = opened.withColumnsRenamed(dict(zip(k, up))).join(boxes, up).drop(*up)
+        low, high = zip(*_boxes(grid, k, level))
+        near2, far2 = _gap2(grid, q, low, high, level), _reach2(grid, q, [F.col(f"rep.{c}") for c in x], level)
+        pairs = _within_reach(opened, q, near2, far2).select(*q, *k)
+
+    point = [F.col(c) for c in x]
+    found = _within_reach(pairs.join(placed, k), q, _gap2(grid, q, point, point, 0), _reach2(grid, q, point, 0))
+    return found.groupBy(_cell_id(grid, [F.col(c) for c in q]).alias("_cell")).agg(F.collect_list(F.struct("place_id", *x, *carry)).alias("_cands"))
 
 
 def nearest_place(
@@ -222,7 +195,7 @@ def nearest_place(
     attributes: Mapping[str, str] | None = None,
     place_id_as: str | None = "place_id",
     distance_as: str | None = None,
-    cell_deg: float = 0.5,
+    cell_deg: float | None = None,
     broadcast_max_candidates: int = BROADCAST_MAX_CANDIDATES,
     cells_from: DataFrame | None = None,
 ) -> DataFrame:
@@ -236,13 +209,16 @@ def nearest_place(
     and for every event when ``places`` is empty. Ties go to the lowest
     ``place_id``.
 
+    ``cell_deg`` is the side of the index's cells; by default it follows from the
+    number of places (about half a degree for 15,000).
+
     ``cells_from`` optionally names a cheaper frame whose coordinates (same
     column names) cover every event, such as the raw log before an expensive
     de-duplication; the index is then built from its cells and ``events`` is
     evaluated only once, in the join.
     """
     attributes = dict(attributes or {"cc": "country_code"})
-    grid = _grid(metric, cell_deg)
+    grid = _grid(metric, cell_deg or _cell_for(places.count()))
     d = grid.dims
     carry = ["lat", "lon", *[f"a{i}" for i in range(len(attributes))]]
 
@@ -322,7 +298,7 @@ def reverse_geocode(
     with_city: bool = False,
     lat: str = "latitude",
     lon: str = "longitude",
-    cell_deg: float = 0.5,
+    cell_deg: float | None = None,
     cells_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``country_code`` (and, with ``with_city``, ``city`` and ``admin1``)

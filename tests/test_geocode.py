@@ -6,7 +6,8 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from quakelake.operators.geocode import HAVERSINE, PLANAR, nearest_place
+from quakelake.operators.geocode import HAVERSINE, PLANAR, _candidate_index, _cell_for, _cells, _grid, nearest_place
+from quakelake.session import ensure_checkpoint_dir
 
 PLACES_SCHEMA = "place_id long, name string, admin1 string, cc string, lat double, lon double"
 EVENTS_SCHEMA = "id string, latitude double, longitude double"
@@ -123,3 +124,20 @@ def test_random_points_match_brute_force(spark, events, places, metric):
     gaz = [(i + 1, f"p{i}", None, f"C{i % 7}", lat, lon) for i, (lat, lon) in enumerate(places)]
     evs = [(f"e{i}", lat, lon) for i, (lat, lon) in enumerate(events)]
     check(spark, evs, gaz, metric)
+
+
+def test_denser_gazetteer_leaves_candidate_lists_short(spark):
+    """Sixteen times the places must not make the lists longer."""
+
+    def longest(side):
+        places = spark.range(side * side).selectExpr(
+            "id as place_id", f"-60 + 120 * (id div {side}) / {side}D as lat", f"-170 + 340 * (id % {side}) / {side}D as lon"
+        )
+        events = spark.range(400).selectExpr("-50 + 100 * (id div 20) / 20D as lat", "-150 + 300 * (id % 20) / 20D as lon")
+        grid = _grid(PLANAR, _cell_for(side * side))
+        cells = events.select(*[c.alias(f"q{i}") for i, c in enumerate(_cells(grid, [events.lon, events.lat]))])
+        index = _candidate_index(cells, places.selectExpr("place_id", "lon as x0", "lat as x1"), grid, [])
+        return index.selectExpr("max(size(_cands))").first()[0]
+
+    ensure_checkpoint_dir(spark)
+    assert longest(80) <= longest(20) + 2
