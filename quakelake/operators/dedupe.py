@@ -15,8 +15,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quakelake.session import ensure_checkpoint_dir
-
 # Keys with a revision in a window that may be broadcast as a filter ahead of
 # the de-duplication (about 50 MB of hashed ids); beyond it every key is reduced.
 BROADCAST_MAX_KEYS = 1_000_000
@@ -63,16 +61,16 @@ def latest_in_window(
     ``in_window``; the same rows as ``latest_per_key(df).where(in_window)``.
 
     A key whose newest revision lies in the window has at least one revision
-    there, so only rows of such keys need reducing. Those keys come from a
-    filtered scan (the predicate reaches the Parquet scan, and an append-only
-    log in time order skips most of its row groups), are written to the
-    shared checkpoint folder and counted. Up to ``max_broadcast_keys`` they
-    are broadcast and the log is semi-joined to them before the shuffle, so a
-    daily window shuffles a day's revisions instead of the whole history.
-    Beyond the limit every key is reduced, as without the window."""
-    ensure_checkpoint_dir(df.sparkSession)
-    keys = df.where(in_window).select(F.col(key).alias("_key")).distinct().checkpoint()
-    if keys.count() <= max_broadcast_keys:
+    there, so only rows of such keys need reducing. A sketch over the key column
+    first estimates how many keys that is. If they are at most
+    ``max_broadcast_keys`` and at most half of all, they are broadcast and the log
+    is semi-joined to them before the shuffle, so a daily window shuffles a
+    day's revisions instead of the whole history. Otherwise every key is reduced,
+    as without the window, and no list of keys is made."""
+    inside = F.approx_count_distinct(F.when(in_window, F.col(key))).alias("inside")
+    n = df.agg(inside, F.approx_count_distinct(key).alias("all")).first()
+    if n["inside"] <= min(max_broadcast_keys, n["all"] / 2):
+        keys = df.where(in_window).select(F.col(key).alias("_key")).distinct()
         # Null-safe, so rows with a NULL key stay one group of their own.
         df = df.join(F.broadcast(keys), df[key].eqNullSafe(keys["_key"]), "left_semi")
     return latest_per_key(df, key, version).where(in_window)

@@ -50,7 +50,7 @@ from pyspark.sql import types as T
 
 from quakelake.functions.columns import SIG_HIGH, utc_date
 from quakelake.operators.clean import to_silver
-from quakelake.operators.dedupe import latest_per_key
+from quakelake.operators.dedupe import BROADCAST_MAX_KEYS, latest_per_key
 from quakelake.operators.enrich import to_gold
 from quakelake.schemas import GOLD, GOLD_COLUMNS, SERVING, SILVER
 from quakelake.sources import storage
@@ -178,7 +178,10 @@ def _merge_batch(spark: SparkSession, batch: DataFrame, places: DataFrame, root:
         paths = _current_paths(spark, root, "gold")
         previous = _read(spark, paths.values(), GOLD_STATE)
         # Days of the batch's own rows and of older revisions of its events.
-        moved = previous.select("id", "day").join(enriched.select("id"), "id", "left_semi").select("day")
+        ids = enriched.select("id")
+        if enriched.count() <= BROADCAST_MAX_KEYS:
+            ids = F.broadcast(ids)  # the gold table's ids stay where they are
+        moved = previous.select("id", "day").join(ids, "id", "left_semi").select("day")
         days = {r["day"] for r in enriched.select("day").union(moved).distinct().collect()}
         touched = _read(spark, [paths.get(d) for d in days], GOLD_STATE)
         merged = latest_per_key(touched.unionByName(enriched), "id", "updated")
@@ -222,19 +225,22 @@ def upsert_serving_days(spark: SparkSession, batch: DataFrame, root: str, batch_
     return days
 
 
-def _run(spark: SparkSession, landing: str, checkpoint: str, handler: Callable[[DataFrame, int, str], None]) -> None:
-    stream = spark.readStream.schema(SILVER).option("recursiveFileLookup", "true").parquet(landing)
-    _catch_up(spark, stream, checkpoint, handler)
+def _run(spark: SparkSession, landing: str, checkpoint: str, handler: Callable[[DataFrame, int, str], None], files_per_batch: int | None = None) -> None:
+    reader = spark.readStream.schema(SILVER).option("recursiveFileLookup", "true")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    _catch_up(spark, reader.parquet(landing), checkpoint, handler)
 
 
-def gold(spark: SparkSession, landing: str, places: DataFrame, root: str, checkpoint: str) -> None:
+def gold(spark: SparkSession, landing: str, places: DataFrame, root: str, checkpoint: str, files_per_batch: int | None = None) -> None:
     """Keep the enriched gold table at ``root`` up to date with the cleaned
-    rows landed under ``landing``."""
+    rows landed under ``landing``. A long backlog is worked off in batches of
+    ``files_per_batch`` files, each committed on its own; by default in one."""
 
     def upsert(batch: DataFrame, batch_id: int, stream: str) -> None:
         _merge_batch(spark, batch, places, root, stream, batch_id)
 
-    _run(spark, landing, checkpoint, upsert)
+    _run(spark, landing, checkpoint, upsert, files_per_batch)
 
 
 # ---------------------------------------------------------------- counts

@@ -59,6 +59,8 @@ def check(spark, events, places, metric):
             assert row["place_id"] is None and row["country_code"] is None
             continue
         if row["place_id"] == want[0]:
+            d = dist(row["latitude"], row["longitude"], want)
+            assert math.isclose(row["d"], math.sqrt(d) if metric == PLANAR else math.degrees(d), rel_tol=1e-9, abs_tol=1e-9)
             continue
         got = next(p for p in places if p[0] == row["place_id"])
         # Only an exact (or, on the sphere, sub-nanoradian) tie may differ.

@@ -242,8 +242,8 @@ def test_top_k_and_summary_without_high_rows(spark):
     assert json.loads(text)["accuracy"] is None
 
 
-@pytest.mark.parametrize("max_keys", [0, 100])
-def test_window_first_dedupe_equals_dedupe_then_window(spark, max_keys):
+@pytest.mark.parametrize("max_keys, others", [(0, 20), (100, 20), (100, 0)])
+def test_window_first_dedupe_equals_dedupe_then_window(spark, max_keys, others):
     rows = [
         ("moved_out", 1, 10, 1),   # an old revision inside the window, the newest outside
         ("moved_out", 2, 1, 2),
@@ -257,7 +257,7 @@ def test_window_first_dedupe_equals_dedupe_then_window(spark, max_keys):
         ("inside_twice", 9, 50, 7),
         ("inside_twice", 10, 51, 8),
         (None, 11, 60, 1),          # a NULL key is one group of its own
-    ]
+    ] + [(f"old{n}", n, 1, 1) for n in range(others)]  # many of them: the window's keys are worth a filter
     df = spark.createDataFrame(
         [(i, float(m), ts(t * 1000), None if u is None else ts(u * 1000)) for i, m, t, u in rows],
         "id string, mag double, time timestamp, updated timestamp",

@@ -151,3 +151,16 @@ def test_repeated_serving_batch_is_merged_once(spark):
     for batch_id, ids in ((0, "ab"), (1, "c"), (0, "ab")):
         incremental.upsert_serving_days(spark, batch(*ids), root, batch_id)
     assert sorted(r["id"] for r in incremental.current(spark, root, "serving").collect()) == ["a", "b", "c"]
+
+
+def test_backlog_in_small_batches_gives_the_same_gold(spark):
+    root = run_dir(spark, "test-gold-batches")
+    places = spark.createDataFrame([(1, "p", None, "XX", 0.0, 0.0)], "place_id long, name string, admin1 string, cc string, lat double, lon double")
+    start = dt.datetime(2025, 1, 1)
+    for n in range(3):
+        rows = [(i, 0.0, 0.0, 1.0, "t", "p", 100 * n, 1.0, "ml", start + dt.timedelta(days=n), start + dt.timedelta(days=n)) for i in ("a", f"b{n}")]
+        spark.createDataFrame(rows, SILVER).coalesce(1).write.mode("append").parquet(f"{root}/landing")
+    incremental.gold(spark, f"{root}/landing", places, f"{root}/gold", f"{root}/ckpt", files_per_batch=1)
+    assert incremental._manifest(spark, f"{root}/gold").select("batch_id").distinct().count() == 3
+    got = {r["id"]: r["sig"] for r in incremental.current(spark, f"{root}/gold").collect()}
+    assert got == {"a": 200, "b0": 0, "b1": 100, "b2": 200}
