@@ -398,3 +398,25 @@ def test_newer_malformed_response_does_not_displace_a_good_one(spark):
     df = spark.createDataFrame(rows, "request_id long, feed string, start_date date, end_date date, requested_at timestamp, http_status int, body string")
     got = {r["request_id"]: (r["reason"], r["is_latest"]) for r in feed.validate_responses(df).collect()}
     assert got == {1: ("ok", True), 2: ("malformed", False)}
+
+
+def test_json_records_keep_every_column(spark):
+    at = dt.datetime(2025, 1, 2, 3, 4, 5, 678901, tzinfo=dt.timezone.utc)
+    rows = [("a", 1.5, None, at), ("b", None, 'say "hi"\n', None), (None, -0.25, "", at)]
+    df = spark.createDataFrame(rows, "id string, mag double, place string, time timestamp")
+    got = [(r["id"], json.loads(r["json"])) for r in scoring.to_json_records(df).collect()]
+    text = "2025-01-02T03:04:05.678901Z"
+    assert got == [
+        ("a", {"id": "a", "mag": 1.5, "place": None, "time": text}),
+        ("b", {"id": "b", "mag": None, "place": 'say "hi"\n', "time": None}),
+        (None, {"id": None, "mag": -0.25, "place": "", "time": text}),
+    ]
+
+
+def test_distinct_events_per_day_are_near_the_exact_number(spark):
+    day = 86_400_000
+    ids = spark.range(6000).selectExpr("concat('e', id % 2000) as id", f"named_struct('time', (id % 2) * {day}L + 5) as properties")
+    untimed = spark.sql("select 'x' as id, named_struct('time', cast(null as bigint)) as properties")
+    got = {str(r["event_date"]): (r["n_rows"], r["n_ids"]) for r in audit.distinct_events_per_day(ids.union(untimed)).collect()}
+    assert sorted(got) == ["1970-01-01", "1970-01-02"]
+    assert all(n_rows == 3000 and abs(n_ids - 1000) <= 50 for n_rows, n_ids in got.values())
