@@ -8,21 +8,27 @@ into bands; documents that agree on a whole band are compared on their full
 sets.
 
 Large groups of copies never become all their pairs. Texts with equal sets are
-one class from the start. In each band bucket every class is compared only
+one class from the start. In each band bucket every class is first compared
 with the bucket's hub, the class with the most company over all its buckets,
-which in a family of edited copies is the text they were made from. Buckets of
-three and more are cut again by pairs of bands, whose small buckets compare
-the classes that are close to each other but not to the hub.
+which in a family of edited copies is the text they were made from.
+
+Families without such a text, like form letters, are then searched in full.
+What most members of a family hold is its core, and only the differences from
+the core decide which members are alike: two of them with few differences are
+alike for certain, and any others that are alike share some differences. So a
+family is cut by its shared differences, each of which at most half of the
+members have, and every part is searched in the same way.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quakelake.llm.tables import stored
@@ -32,8 +38,6 @@ from quakelake.session import read_table
 PERMUTATIONS = 96
 BAND_ROWS = 6
 MIN_PERCENT = 85
-#: Each band is also paired with the bands this far behind it.
-FINE_STEPS = (1, 5, 11)
 _CHUNK = 4096
 
 _SKETCH = "doc_id long, n_shingles long, set_key binary, bands array<long>"
@@ -91,51 +95,96 @@ def _sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([part.column(0), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(found)))], ["id", "shingles"])
 
 
-def _near_hubs(spark: SparkSession, keys: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
-    """Members of every bucket of two and more, and the pairs of each with its bucket's hub.
+def _near_hubs(spark: SparkSession, keys: DataFrame) -> DataFrame:
+    """Members of every bucket of two and more with their bucket's hub: rows (key, members, id, n, hub, hub_n).
 
     ``keys`` has a row (id, n, key) for each class and bucket.
     """
     sizes = keys.groupBy("key").agg(F.count("*").alias("members")).filter("members > 1")
-    members = stored(spark, keys.join(sizes, "key"), name)
+    members = stored(spark, keys.join(sizes, "key"), "near-dedup/members")
     company = members.groupBy("id").agg(F.sum("members").alias("company"))
     hubs = members.join(company, "id").groupBy("key").agg(F.max(F.struct("company", (-F.col("id")).alias("minus_id"), F.col("n").alias("hub_n"))).alias("hub"))
-    pairs = (
-        members.join(hubs, "key")
-        .select("id", "n", (-F.col("hub.minus_id")).alias("hub"), F.col("hub.hub_n").alias("hub_n"))
-        .filter("id != hub")
-    )
-    return members, pairs
+    return members.join(hubs, "key").select("key", "members", "id", "n", (-F.col("hub.minus_id")).alias("hub"), F.col("hub.hub_n").alias("hub_n"))
+
+
+def _mixed(groups: DataFrame, *conditions: Column) -> DataFrame:
+    """The groups (key, id, component, ...) that could still join two components, equal ones once."""
+    wanted = [F.min("component") != F.max("component"), *conditions]
+    same = F.xxhash64(F.count("*"), F.bit_xor(F.xxhash64("id")), F.sum(F.xxhash64("id", F.lit(1)) % (1 << 30)))
+    kept = groups.groupBy("key").agg(same.alias("same"), reduce(Column.__and__, wanted).alias("wanted")).filter("wanted")
+    return groups.join(kept.groupBy("same").agg(F.min("key").alias("key")), "key").select("key", "id", "component")
 
 
-def links(spark: SparkSession, docs: DataFrame, classes: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:
-    """Pairs (a, b) of classes with at least ``min_percent`` similarity, enough of
-    them to connect every group. ``classes`` has (id, n, bands)."""
-    members, near = _near_hubs(spark, classes.select("id", "n", F.explode("bands").alias("key")), "near-dedup/members")
-    crowded = members.filter("members > 2").select("id").distinct()
-    n_bands = 2 * PERMUTATIONS // BAND_ROWS
-    fine = F.array(*[F.xxhash64(F.lit(step), F.col("bands")[i], F.col("bands")[(i + step) % n_bands]) for step in FINE_STEPS for i in range(n_bands)])
-    _, nearer = _near_hubs(spark, classes.join(crowded, "id", "left_semi").select("id", "n", F.explode(fine).alias("key")), "near-dedup/fine-members")
+def _links_in_families(spark: SparkSession, families: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame | None:
+    """Links (a, b) that connect all members alike of each family (key, id, component).
+
+    Sets x and y are alike if they differ in at most ``c * (|x| + |y|)``
+    shingles, with ``c = (100 - p) / (100 + p)``. With ``excess(x)`` as the
+    differences of x from the core less ``c * |x|``, they are alike if their
+    excesses add up to 0 or less, and otherwise only if they share at least
+    half that sum of differences. All numbers are multiplied by ``100 + p``.
+    """
+    whole, found = 100 + min_percent, None
+    groups = stored(spark, families, "near-dedup/families")
+    while not groups.isEmpty():
+        held = groups.join(sets, "id")
+        sizes = groups.groupBy("key").agg(F.count("*").alias("members"))
+        counts = held.select("key", F.explode("shingles").alias("shingle")).groupBy("key", "shingle").agg(F.count("*").alias("having"))
+        core = counts.join(sizes, "key").filter("2 * having > members").groupBy("key").agg(F.collect_list("shingle").alias("core"))
+        common = F.coalesce("core", F.array().cast("array<long>"))
+        apart = F.concat(F.array_except("shingles", common), F.array_except(common, "shingles"))
+        members = held.join(core, "key", "left").select("key", "id", "component", F.size("shingles").alias("n"), apart.alias("apart"))
+        excess = whole * F.size("apart").cast("long") - (100 - min_percent) * F.col("n")
+        members = stored(spark, members.select("key", "id", "component", "apart", excess.alias("excess")), "near-dedup/apart")
+
+        nearest = members.groupBy("key").agg(F.min(F.struct("excess", "id")).alias("nearest"))
+        members = members.join(nearest, "key").withColumn("far", F.col("excess") + F.col("nearest.excess") > 0)
+        alike = members.filter("not far and id != nearest.id").select(F.least("id", "nearest.id").alias("a"), F.greatest("id", "nearest.id").alias("b"))
+        alike = stored(spark, alike.distinct(), "near-dedup/alike")
+        found = alike if found is None else found.union(alike)
+
+        # Of the differences two members must share, one is among the rarest of each.
+        far = members.filter("far").groupBy("key").agg(F.min("excess").alias("far_excess"))
+        least = F.col("excess") + F.when(F.col("far"), F.col("nearest.excess")).otherwise(F.col("far_excess"))
+        needed = F.floor((least - 1) / (2 * whole)) + 1
+        apart = members.join(far, "key").select("key", "id", "component", "far", (F.size("apart") - needed + 1).alias("first"), F.explode("apart").alias("shingle"))
+        rare = apart.groupBy("key", "shingle").agg(F.count("*").alias("having"))
+        ranked = apart.join(rare, ["key", "shingle"]).withColumn("rank", F.row_number().over(Window.partitionBy("key", "id").orderBy("having", "shingle")))
+        parts = ranked.filter("rank <= first and having > 1").select(F.xxhash64("key", "shingle").alias("key"), "id", "component", "far")
+        groups = stored(spark, _mixed(stored(spark, parts, "near-dedup/parts"), F.max("far")), "near-dedup/families")
+    return found
+
+
+def linked_components(spark: SparkSession, docs: DataFrame, classes: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:
+    """Rows (id, component_id) of the classes with at least ``min_percent``
+    similarity to another one. ``classes`` has (id, n, bands)."""
+    near = stored(spark, _near_hubs(spark, classes.select("id", "n", F.explode("bands").alias("key"))), "near-dedup/near")
     pairs = stored(
         spark,
-        near.union(nearer)
+        near.filter("id != hub")
         .filter(100 * F.least("n", "hub_n") >= min_percent * F.greatest("n", "hub_n"))
         .select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b"))
         .distinct(),
         "near-dedup/pairs",
     )
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    wanted = near.select("id").distinct()
     texts = docs.select(F.col("doc_id").alias("id"), F.col("text").cast("binary").alias("text"))
     sets = stored(spark, texts.join(wanted, "id", "left_semi").mapInArrow(_sets, "id long, shingles array<long>"), "near-dedup/sets")
     sets = sets.dropDuplicates(["id"])
     shared = F.size(F.array_intersect("x", "y"))
-    return (
+    links = (
         pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
         .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
         .select("a", "b", shared.alias("shared"), (F.size("x") + F.size("y")).alias("both"))
         .filter(100 * F.col("shared") >= min_percent * (F.col("both") - F.col("shared")))
         .select("a", "b")
     )
+    found = components(spark, links)
+    crowded = near.filter("members > 2").join(found, "id", "left").select("key", "hub", "id", F.coalesce("component_id", "id").alias("component"))
+    open_keys = crowded.groupBy("key").agg((F.min("component") != F.max("component")).alias("mixed")).filter("mixed").select("key")
+    families = crowded.join(open_keys, "key").select(F.col("hub").alias("key"), "id", "component").distinct()
+    more = _links_in_families(spark, _mixed(families), sets, min_percent)
+    return found if more is None else components(spark, found.select(F.col("component_id").alias("a"), F.col("id").alias("b")).union(more))
 
 
 def components(spark: SparkSession, edges: DataFrame) -> DataFrame:
@@ -175,7 +224,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, min_percent: int = MIN
     sketches = stored(spark, texts.mapInArrow(_sketches, _SKETCH), "near-dedup/sketches")
     known = sketches.filter("set_key is not null and doc_id is not null")
     classes = stored(spark, known.groupBy("set_key").agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands")), "near-dedup/classes")
-    found = components(spark, links(spark, texts, classes, min_percent))
+    found = linked_components(spark, texts, classes, min_percent)
     named = classes.select("set_key", "id").join(found, "id", "left").select("set_key", F.coalesce("component_id", "id").alias("component_id"))
     component = F.coalesce("component_id", "doc_id")
     return (

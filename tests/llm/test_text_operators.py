@@ -39,6 +39,15 @@ def shingles(text):
     return {tuple(words[i : i + 5]) for i in range(len(words) - 4)} or ({tuple(words)} if words else set())
 
 
+def all_pairs_components(sets, percent):
+    component = list(range(len(sets)))
+    for a, b in combinations(range(len(sets)), 2):
+        if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
+            old, new = max(component[a], component[b]), min(component[a], component[b])
+            component = [new if c == old else c for c in component]
+    return component
+
+
 def test_near_duplicates_equal_all_pairs(spark):
     rng = random.Random(5)
     texts = list(ODD_TEXTS)
@@ -52,17 +61,24 @@ def test_near_duplicates_equal_all_pairs(spark):
             texts.append(" ".join(copy).upper() if rng.random() < 0.2 else "\n".join(copy))
     texts += [texts[20]] * 3
     sets = [shingles(t) for t in texts]
-    component = list(range(len(texts)))
-    for a, b in combinations(range(len(texts)), 2):
-        if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
-            old, new = max(component[a], component[b]), min(component[a], component[b])
-            component = [new if c == old else c for c in component]
+    component = all_pairs_components(sets, 85)
     got = {r["doc_id"]: r for r in near_dedup.near_duplicates(spark, documents(spark, texts)).collect()}
     assert [got[i]["component_id"] for i in range(len(texts))] == component
     assert [got[i]["n_shingles"] for i in range(len(texts))] == [len(s) for s in sets]
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in got.values())
 
 
+def test_form_letters_without_a_central_text_equal_all_pairs(spark):
+    rng, letter = random.Random(8), prose(70, 300).split()
+    texts = []
+    for _ in range(300):
+        for field in range(6):
+            letter[25 + 50 * field] = f"name{field}x{rng.randrange(60)}"
+        texts.append(" ".join(letter))
+    got = {r["doc_id"]: r["component_id"] for r in near_dedup.near_duplicates(spark, documents(spark, texts), 85).collect()}
+    assert [got[i] for i in range(len(texts))] == all_pairs_components([shingles(t) for t in texts], 85)
+
+
 # ---------------------------------------------------------------- token output
 
 
