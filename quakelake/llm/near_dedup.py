@@ -37,7 +37,8 @@ from quakelake.session import read_table
 
 PERMUTATIONS = 96
 BAND_ROWS = 6
-MIN_PERCENT = 85
+#: Copies at least this much alike are near duplicates.
+MIN_PERCENT = 80
 _CHUNK = 4096
 
 _SKETCH = "doc_id long, n_shingles long, set_key binary, bands array<long>"
@@ -245,5 +246,5 @@ def first_of_each_group(spark: SparkSession, docs: DataFrame, min_percent: int =
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Near-duplicate groups of the whole ``documents`` table."""
-    return near_duplicates(spark, read_table(spark, tables_dir, "documents"))
+    """Near-duplicate groups of the whole ``documents`` table, over links of 85 percent and more."""
+    return near_duplicates(spark, read_table(spark, tables_dir, "documents"), 85)

@@ -62,7 +62,7 @@ def test_near_duplicates_equal_all_pairs(spark):
     texts += [texts[20]] * 3
     sets = [shingles(t) for t in texts]
     component = all_pairs_components(sets, 85)
-    got = {r["doc_id"]: r for r in near_dedup.near_duplicates(spark, documents(spark, texts)).collect()}
+    got = {r["doc_id"]: r for r in near_dedup.near_duplicates(spark, documents(spark, texts), 85).collect()}
     assert [got[i]["component_id"] for i in range(len(texts))] == component
     assert [got[i]["n_shingles"] for i in range(len(texts))] == [len(s) for s in sets]
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in got.values())
@@ -79,6 +79,13 @@ def test_form_letters_without_a_central_text_equal_all_pairs(spark):
     assert [got[i] for i in range(len(texts))] == all_pairs_components([shingles(t) for t in texts], 85)
 
 
+def test_copies_over_80_percent_leave_the_corpus(spark):
+    words = prose(71, 100).split()
+    copy = [*words[:30], "other", *words[31:70], "another", *words[71:]]  # 86 of 106 shingles shared
+    docs = documents(spark, [" ".join(words), " ".join(copy), prose(72, 100)])
+    assert sorted(r["doc_id"] for r in near_dedup.first_of_each_group(spark, docs).collect()) == [0, 2]
+
+
 # ---------------------------------------------------------------- token output
 
 
