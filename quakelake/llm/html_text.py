@@ -6,7 +6,8 @@ density is its characters per tag, adjusted for how much of it is links. The
 subtree whose children have the largest density sum is the heart of the
 article. The least density on the path from the body to it is the threshold
 for what else belongs to the article: neighbours of the path at least as dense
-are kept, others are not.
+are kept, others are not. Inside the article or main element around the heart
+everything is kept.
 """
 
 from __future__ import annotations
@@ -139,8 +140,6 @@ def _blocks(nodes: list[Node | str]) -> Iterator[str]:
         item = stack.pop()
         if isinstance(item, str):
             yield item if item == "\n" else re.sub(r"\s+", " ", item)
-        elif _is_link_list(item):
-            yield "\n"
         elif item.tag in BLOCKS:
             stack.extend(["\n", *reversed(item.items), "\n"])
         else:
@@ -164,7 +163,11 @@ def main_text(html: str | None) -> str:
         return isinstance(item, str) or item is on_path or (item.density >= threshold and 2 * item.link_chars < item.chars)
 
     for child, parent in zip(path, path[1:]):
-        parent.items = [x for x in parent.items if belongs(x, child)]
+        if id(parent) not in inside:
+            parent.items = [x for x in parent.items if belongs(x, child)]
+    for node in nodes:
+        if id(node) not in inside:
+            node.items = ["\n" if isinstance(x, Node) and id(x) not in whole and _is_link_list(x) else x for x in node.items]
     lines = (re.sub(" +", " ", line).strip() for line in "".join(_blocks([tree.root])).split("\n"))
     return "\n".join(line for line in lines if line)
 
@@ -184,6 +187,9 @@ def extract_pages(pages: DataFrame) -> DataFrame:
 
     return pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html").mapInArrow(extract, "page_id long, url string, text string, n_chars long")
 
+    article = next((n for tag in ("article", "main") for n in reversed(path) if n.tag == tag), None)
+    inside = {id(n) for n in _in_order(article)} if article else set()
+    whole = inside | {id(n) for n in path} if article else inside
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of all ``pages``."""
