@@ -26,7 +26,7 @@ from quakelake.session import read_table
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 DROPPED = frozenset("head title script style noscript template nav footer aside form button select textarea iframe object svg canvas dialog menu audio video".split())
 DROPPED_ROLES = frozenset("navigation banner contentinfo complementary search dialog alertdialog alert form menu".split())
-#: Words of class and id attributes that mark what surrounds an article.
+#: Class names and ids, or their first words, that mark what surrounds an article.
 DROPPED_WORDS = frozenset("ad ads advert adverts advertisement advertising sponsor sponsored promo banner nav navbar navigation menu breadcrumb breadcrumbs sidebar footer comment comments cookie cookies consent notice notices newsletter popup modal share sharing social related disqus".split())
 BLOCKS = frozenset("address article blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main ol p pre section summary table tbody td tfoot th thead tr ul".split())
 #: A start tag ends an open element of these tags, if nothing in ``_SCOPES`` lies between.
@@ -35,10 +35,11 @@ _SCOPES = frozenset("article body div dl main ol section table td th ul".split()
 
 
 class Node:
-    __slots__ = ("tag", "parent", "items", "dropped", "chars", "link_chars", "tags", "link_tags", "density")
+    __slots__ = ("tag", "parent", "items", "dropped", "marked", "chars", "link_chars", "tags", "link_tags", "density")
 
     def __init__(self, tag: str, parent: Node | None, dropped: bool = False):
         self.tag, self.parent, self.dropped = tag, parent, dropped
+        self.marked = False
         self.items: list[Node | str] = []
 
 
@@ -47,16 +48,20 @@ def _is_boilerplate(tag: str, attributes: dict[str, str | None], in_article: boo
         return True
     if tag in ("html", "body", "article", "main"):
         return False
-    named = set(re.split(r"[^a-z0-9]+", f"{attributes.get('class') or ''} {attributes.get('id') or ''}".lower()))
     return bool(
-        named & DROPPED_WORDS
-        or (attributes.get("role") or "").lower() in DROPPED_ROLES
+        (attributes.get("role") or "").lower() in DROPPED_ROLES
         or "hidden" in attributes
         or attributes.get("aria-hidden") == "true"
         or re.search(r"display\s*:\s*none", attributes.get("style") or "")
     )
 
 
+def _is_marked(tag: str, attributes: dict[str, str | None]) -> bool:
+    """Whether a class name or id says that the element surrounds an article."""
+    names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}".lower().split()
+    return tag not in ("html", "body", "article", "main") and any(re.match("[a-z0-9]*", name)[0] in DROPPED_WORDS for name in names)
+
+
 class _Tree(HTMLParser):
     """Builds the tree of a page; elements that are never closed end where a browser ends them."""
 
@@ -87,6 +92,7 @@ class _Tree(HTMLParser):
             self._close(_ENDS[tag], _SCOPES - {tag} - _ENDS[tag])
         in_article = bool(self.depth.get("article") or self.depth.get("main"))
         node = Node(tag, self.at, self.at.dropped or _is_boilerplate(tag, dict(attrs), in_article))
+        node.marked = _is_marked(tag, dict(attrs))
         if not node.dropped:
             self.at.items.append(node)
         self.at = node
@@ -129,6 +135,21 @@ def _measure(nodes: list[Node]) -> None:
         node.density = chars / tags * math.log(max(1, chars / links * tags / link_tags), base) if chars else 0.0
 
 
+def _drop_marked(nodes: list[Node]) -> None:
+    """Drop marked elements, but none that holds the article or, on a page without one, most of the text."""
+    articles = [n for n in nodes if n.tag == "article" and n.chars] or [n for n in nodes if n.tag == "main" and n.chars]
+    holding, node = set(), max(articles, key=lambda n: n.chars, default=None)
+    while node:
+        holding.add(id(node))
+        node = node.parent
+
+    def stays(item: Node | str) -> bool:
+        return isinstance(item, str) or not item.marked or id(item) in holding or (not articles and 2 * item.chars > nodes[0].chars)
+
+    for node in nodes:
+        node.items = [x for x in node.items if stays(x)]
+
+
 def _is_link_list(node: Node) -> bool:
     return node.tag in BLOCKS and node.link_tags > 1 and 5 * node.link_chars > 4 * node.chars
 
@@ -153,11 +174,18 @@ def main_text(html: str | None) -> str:
     tree.close()
     nodes = _in_order(tree.root)
     _measure(nodes)
+    if any(n.marked for n in nodes):
+        _drop_marked(nodes)
+        nodes = _in_order(tree.root)
+        _measure(nodes)
     best = max(nodes, key=lambda n: sum(x.density for x in n.items if isinstance(x, Node)))
     path = [best]
     while path[-1].parent:
         path.append(path[-1].parent)
     threshold = min(n.density for n in path)
+    article = next((n for tag in ("article", "main") for n in reversed(path) if n.tag == tag), None)
+    inside = {id(n) for n in _in_order(article)} if article else set()
+    whole = inside | {id(n) for n in path} if article else inside
 
     def belongs(item: Node | str, on_path: Node) -> bool:
         return isinstance(item, str) or item is on_path or (item.density >= threshold and 2 * item.link_chars < item.chars)
@@ -187,9 +215,6 @@ def extract_pages(pages: DataFrame) -> DataFrame:
 
     return pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html").mapInArrow(extract, "page_id long, url string, text string, n_chars long")
 
-    article = next((n for tag in ("article", "main") for n in reversed(path) if n.tag == tag), None)
-    inside = {id(n) for n in _in_order(article)} if article else set()
-    whole = inside | {id(n) for n in path} if article else inside
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of all ``pages``."""

@@ -192,6 +192,8 @@ def test_personal_data_is_validated(spark):
         ("<div><p>First part of a long article, in a box.</p><p>Short.</p></div><div><p>Second part of the same long article.</p></div><ul><li><a>One</a><li><a>Two</a></ul>", "First part of a long article, in a box.\nShort.\nSecond part of the same long article."),
         ("<article><p>Text.</p></article><div class='comment-list'><p>A comment longer than the whole article.</p></div>", "Text."),
         ("<article><h1>Title</h1><p>Standfirst.</p><div>" + "<p>A long paragraph of the article's own text.</p>" * 10 + "</div><ul><li><a>Source one</a><li><a>Source two</a></ul></article>", "Title\nStandfirst.\n" + "A long paragraph of the article's own text.\n" * 10 + "Source one\nSource two"),
+        ("<div class='content no-sidebar'><div class='ad-layout'><article><p>Text.</p></article></div></div>", "Text."),
+        ("<div class='post has-comments'><p>Text of a page.</p></div><div class='comments'><p>Hm.</p></div>", "Text of a page."),
     ],
 )
 def test_main_text(html, text):
