@@ -7,6 +7,9 @@ already general. Among the lines of a leaf, a word stays in the template if
 enough documents have it at its place, and becomes general if not. Templates
 that recur across documents are dropped from all but the first of them.
 
+Short lines have no general fields: only equal ones count as the same, and they
+must recur more often than their words would meet by chance.
+
 Equal lines are one row before anything is compared, so a line that a third of
 all documents share costs no more than a rare one.
 """
@@ -20,20 +23,42 @@ from quakelake.llm.tables import stored
 from quakelake.session import read_table
 
 LEADING_WORDS = 3
-#: Shorter lines are ordinary phrases and stay.
+#: Shorter lines are compared as they are, without general fields.
 MIN_WORDS = 5
 #: A template recurs if at least this many documents have it.
 MIN_DOCUMENTS = 5
 #: At least this share of a template's words must be fixed.
 MIN_FIXED_PERCENT = 70
+#: A short line recurs if, besides, it has this many times the documents expected by chance.
+CHANCE_FACTOR = 3
 FIELD = "<*>"
 # Tried only where a word starts, so a very long word is read once.
 _HOLDS_DIGIT = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*+"
 
 
 def masked(line: Column) -> Column:
-    """The line's words with single spaces between; words that hold a digit are general."""
-    return F.trim(F.regexp_replace(F.regexp_replace(line, _HOLDS_DIGIT, FIELD), r"[\x20\x09-\x0D]+", " "))
+    """The line's words with single spaces between; words that hold a digit are general, except in short lines."""
+    words = F.trim(F.regexp_replace(line, r"[\x20\x09-\x0D]+", " "))
+    return F.when(F.size(F.split(words, " ", MIN_WORDS)) < MIN_WORDS, words).otherwise(F.regexp_replace(words, _HOLDS_DIGIT, FIELD))
+
+
+def recurring_short_lines(spark: SparkSession, lines: DataFrame, min_documents: int) -> DataFrame:
+    """Rows (doc_id, key) of the short ``lines`` (doc_id, line) that recur, without each one's first document."""
+    short = stored(spark, lines.filter((F.size(F.split("line", " ", MIN_WORDS)) < MIN_WORDS) & (F.col("line") != "")), "log-lines/short-lines")
+    counted = stored(spark, short.groupBy("line").agg(F.count_distinct("doc_id").alias("documents"), F.min("doc_id").alias("first")), "log-lines/short")
+    words = counted.select("line", "documents", F.explode(F.split("line", " ")).alias("word"))
+    common = words.groupBy("word").agg(F.sum("documents").alias("having"))
+    totals = counted.agg(F.sum("documents").alias("lines"), F.sum(F.col("documents") * F.size(F.split("line", " "))).alias("words"))
+    chance = (
+        words.filter(F.col("documents") >= min_documents)
+        .join(common, "word")
+        .crossJoin(F.broadcast(totals))
+        .groupBy("line", "lines")
+        .agg(F.exp(F.sum(F.log(F.col("having") / F.col("words")))).alias("share"))
+        .select("line", (F.col("lines") * F.col("share")).alias("expected"))
+    )
+    recurring = counted.join(chance, "line").filter(F.col("documents") >= min_documents + CHANCE_FACTOR * F.col("expected"))
+    return short.join(recurring.select("line", "first"), "line").filter("doc_id != first").select("doc_id", F.xxhash64("line").alias("key"))
 
 
 def line_keys(text: Column) -> Column:
@@ -68,7 +93,8 @@ def recurring_lines(spark: SparkSession, docs: DataFrame, min_documents: int = M
     recurring = (
         placed.select("template", "doc_id").distinct().groupBy("template").agg(F.count("*").alias("documents"), F.min("doc_id").alias("first")).filter(F.col("documents") >= min_documents)
     )
-    return placed.join(recurring, "template").filter("doc_id != first").select("doc_id", "key").distinct()
+    long = placed.join(recurring, "template").filter("doc_id != first").select("doc_id", "key")
+    return long.union(recurring_short_lines(spark, lines, min_documents)).distinct()
 
 
 def drop_recurring_lines(spark: SparkSession, docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:

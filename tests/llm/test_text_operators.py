@@ -254,6 +254,12 @@ def test_recurring_lines_stay_only_in_the_first_document(spark):
     assert all(got[i]["text"] == texts[i] for i in range(8, len(texts)))
 
 
+def test_short_lines_recur_only_as_they_are(spark):
+    texts = [f"{prose(i, 12)}\nAll rights reserved.\nPart {i}\n{prose(2000 + i, 3)}" for i in range(12)]
+    got = {r["doc_id"]: r["text"] for r in log_lines.drop_recurring_lines(spark, documents(spark, texts)).collect()}
+    assert got == {i: t.replace("All rights reserved.\n", "") if i else t for i, t in enumerate(texts)}
+
+
 def test_leaked_items_are_found_inside_long_documents(spark):
     items = [prose(900 + i, 6 + 5 * i) for i in range(10)] + ["too short", None]
     half = items[8].split()
