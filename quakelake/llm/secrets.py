@@ -30,9 +30,11 @@ _HEX = re.compile(r"[0-9a-f]{32,}")
 
 _OPERATOR = re.compile(r":=|=>|[:=]")
 _NAME = re.compile(r"""([A-Za-z_][A-Za-z0-9_.-]{0,79})["']?[ \t]*\Z""")
+#: Before "=", a type may follow the name: ``name: str = "x"``.
+_TYPED_NAME = re.compile(r"""([A-Za-z_][A-Za-z0-9_.-]{0,79})[ \t]*\??:[ \t]*[A-Za-z_&][A-Za-z0-9_.,|<>\[\]&?' \t]{0,59}\Z""")
 _LITERAL = re.compile(r"""[ \t]*(?:"((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|([A-Za-z0-9_+/.=~!@$%^&*-]+))""")
 #: Parts of names that hold secrets, with their scores.
-SENSITIVE = {"password": 3, "passwd": 3, "pwd": 3, "passphrase": 3, "secret": 3, "token": 2, "apikey": 3, "api_key": 3, "private_key": 3, "access_key": 3, "signing_key": 3, "encryption_key": 3, "credential": 2, "auth": 1}
+SENSITIVE = {"password": 3, "passwd": 3, "pwd": 3, "passphrase": 3, "secret": 3, "token": 2, "apikey": 3, "api_key": 3, "private_key": 3, "access_key": 3, "signing_key": 3, "encryption_key": 3, "credential": 2, "auth": 2}
 MIN_SCORE = 4
 
 Span = tuple[int, int, int]
@@ -56,6 +58,7 @@ def randomness(literal: str) -> int:
 
 def _sensitivity(name: str) -> int:
     plain = re.sub(r"(?<=[a-z])(?=[A-Z])", "_", name).lower().replace("-", "_")
+    plain = re.sub("author(?!i[sz])", "", plain)  # authors are no credentials
     return max((score for part, score in SENSITIVE.items() if part in plain), default=0)
 
 
@@ -64,7 +67,8 @@ def assigned(text: str) -> list[Span]:
     constants: dict[str, tuple[int, int]] = {}
     found = set()
     for operator in _OPERATOR.finditer(text):
-        name = _NAME.search(text[max(0, operator.start() - 84) : operator.start()])
+        before = text[max(0, operator.start() - 144) : operator.start()].rpartition("\n")[2]
+        name = (operator[0] == "=" and _TYPED_NAME.search(before)) or _NAME.search(before[-84:])
         value = name and _LITERAL.match(text, operator.end())
         if not value:
             continue

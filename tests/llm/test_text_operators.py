@@ -165,6 +165,14 @@ def test_secrets_base_kinds_and_followed_constants(spark):
     assert all(r["base_sha256"] == hashlib.sha256(b"").hexdigest() for r in got[5:])
 
 
+def test_secrets_of_typed_and_auth_names():
+    key = "Zk8vQ2xLw9Rt4Yp1"  # made up
+    for code in ('db_pwd: str = "%s"', "const signingKey: string = '%s'", 'password: str | None = "%s"', 'auth = "%s"'):
+        text = code % key
+        assert secrets.assigned(text) == [(text.index(key), 3, text.index(key) + 16)]
+    assert secrets.assigned(f'author = "{key}"') == []
+
+
 def test_personal_data_is_validated(spark):
     texts = [
         "😀 mail a.b@c.example.org now",
