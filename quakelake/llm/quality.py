@@ -21,8 +21,8 @@ from quakelake.session import read_table
 
 #: At most this many labelled documents train the trees.
 TRAINING_ROWS = 10_000
-#: Labels as few as this of either kind train nothing.
-MIN_PER_CLASS = 20
+#: With fewer labels of either kind, trees are held closer to no opinion.
+ENOUGH_PER_CLASS = 20
 
 _BYTE_KINDS = ("space", "upper", "lower", "digit", "symbol", "mark", "lead", "continuation", "control")
 
@@ -122,17 +122,19 @@ def train(x: np.ndarray, good: np.ndarray, directions: np.ndarray, trees: int =
 
     A split on a constrained feature is taken only if its sides are in order,
     and the middle between them bounds all leaves below, so the order holds for
-    the whole tree.
+    the whole tree. The fewer labels the rarer class has, the smaller are the
+    leaves and the less the balance of the classes counts.
     """
     edges = [np.unique(np.quantile(column, np.linspace(0, 1, bins + 1)[1:-1])) for column in x.T]
     binned = np.column_stack([np.searchsorted(e, column, "left") for e, column in zip(edges, x.T)])
     share = good.mean()
-    base = float(np.log(share / (1 - share)))
+    ridge = max(1.0, ENOUGH_PER_CLASS / (len(good) * min(share, 1 - share)))
+    base = float(np.log(share / (1 - share))) / ridge
     total, inner = np.full(len(x), base), 2**depth - 1
     feature, threshold, leaf = np.zeros((trees, inner), int), np.full((trees, inner), np.inf), np.zeros((trees, inner + 1))
 
     def value(g, h):
-        return g / (h + 1.0)
+        return g / (h + ridge)
 
     for t in range(trees):
         p = 1 / (1 + np.exp(-total))
@@ -147,12 +149,12 @@ def train(x: np.ndarray, good: np.ndarray, directions: np.ndarray, trees: int =
                     continue
                 g, h = (np.bincount(binned[rows, f], v[rows], len(e) + 1).cumsum()[:-1] for v in (gradient, weight))
                 left, right = np.clip(value(g, h), low, high), np.clip(value(all_g - g, all_h - h), low, high)
-                gain = g * left - (h + 1) * left**2 / 2 + (all_g - g) * right - (all_h - h + 1) * right**2 / 2
+                gain = g * left - (h + ridge) * left**2 / 2 + (all_g - g) * right - (all_h - h + ridge) * right**2 / 2
                 gain[(right - left) * directions[f] < 0] = -np.inf
-                gain[np.minimum(h, all_h - h) < 1] = -np.inf
-                if gain.max() - all_g**2 / (all_h + 1) / 2 > best:
+                gain[np.minimum(h, all_h - h) < 1 / ridge] = -np.inf
+                if gain.max() - all_g**2 / (all_h + ridge) / 2 > best:
                     at = int(gain.argmax())
-                    best, split = gain[at] - all_g**2 / (all_h + 1) / 2, (f, at, left[at], right[at])
+                    best, split = gain[at] - all_g**2 / (all_h + ridge) / 2, (f, at, left[at], right[at])
             bounds[2 * k + 1] = bounds[2 * k + 2] = (low, high)
             if split:
                 f, at, left, right = split
@@ -173,7 +175,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS) -> Bo
     """Train on at most ``max_rows`` labelled documents, chosen by a hash of their id.
 
     ``labels`` has ``doc_id`` and ``quality`` (0 or 1); of contradicting labels
-    the lower counts. None if either class has under ``MIN_PER_CLASS`` documents.
+    the lower counts. None if no document has a label of one of the classes.
     """
     chosen = (
         labels.filter("doc_id is not null and quality is not null")
@@ -193,7 +195,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS) -> Bo
 
     # The chosen labels are at most max_rows pairs of numbers, so every task can hold them.
     rows = texts.join(F.broadcast(chosen), "id").mapInArrow(measure, schema).toPandas().drop_duplicates("id").sort_values("id")
-    if min((rows.good == 0).sum(), (rows.good == 1).sum()) < MIN_PER_CLASS:
+    if rows.good.nunique() < 2:
         return None
     return train(features(np.array(rows.stats.tolist())), rows.good.to_numpy(), np.array(list(FEATURES.values())))
 

@@ -149,6 +149,9 @@ def test_quality_drops_junk_and_keeps_prose(spark):
     assert not any(got[300 + i] for i in range(len(ODD_TEXTS)))
     assert {r["doc_id"] for r in quality.keep_good(docs, trees).collect()} == {i for i, kept in got.items() if kept}
     assert quality.fit(docs, labels.limit(0)) is None
+    few = quality.fit(docs, labels.filter("doc_id < 15"))  # 5 bad, 10 good
+    got = {r["doc_id"]: r["kept"] for r in quality.assess(docs, few).collect()}
+    assert all(got[i] == (i % 3 != 0) for i in range(200, 300))
 
 
 # ---------------------------------------------------------------- secrets and personal data
