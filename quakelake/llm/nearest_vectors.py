@@ -242,8 +242,8 @@ def nearest(spark: SparkSession, vectors: DataFrame, queries: DataFrame, neighbo
 
     hits = F.arrays_zip(F.flatten(F.collect_list("scores")).alias("score"), F.flatten(F.collect_list("ids")).alias("vec_id"))
     best = found.groupBy("key").agg(hits.alias("hits"))
-    ordered = F.array_sort(F.transform("hits", lambda h: F.struct((-h["score"]).alias("minus"), h["vec_id"].alias("vec_id"))))
-    best = best.select("key", F.slice(F.array_distinct(ordered), 1, neighbours + 1).alias("hits"))
+    ordered = F.sort_array(F.transform("hits", lambda h: F.struct((-h["score"]).alias("minus"), h["vec_id"].alias("vec_id"))))
+    best = best.select("key", F.slice(ordered, 1, neighbours + 1).alias("hits"))
     ids = asked.groupBy(F.col("vec_id").alias("query_id")).agg(F.min("key").alias("key"))
     others = F.slice(F.filter("hits", lambda h: h["vec_id"] != F.col("query_id")), 1, neighbours)
     ranked = ids.join(best, "key").select("query_id", F.posexplode(others).alias("place", "hit"))
