@@ -14,13 +14,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quakelake.functions import columns as C
-from quakelake.operators import audit, catalogue, classifier, clean, enrich, feed, runs
+from quakelake.operators import aftershocks, audit, catalogue, classifier, clean, enrich, feed, history, rates, runs, swarms
 from quakelake.operators.dedupe import latest_revisions
 from quakelake.operators.geocode import HAVERSINE, PLANAR, nearest_place, reverse_geocode
 from quakelake.plans import jobs
 from quakelake.schemas import BRONZE, GOLD_COLUMNS, SERVING, SILVER_COLUMNS
-from quakelake.session import read_table, run_dir
-from quakelake.sources import storage
+from quakelake.session import read_table, run_dir, stored
+from quakelake.sources import layout, storage
 from quakelake.streaming import incremental
 
 REPORT_START = "2024-01-15"
@@ -80,6 +80,39 @@ def place_exposure_report(spark: SparkSession, tables_dir: str, radius_km: float
     return catalogue.place_exposure(_t(spark, tables_dir, "event_log"), _t(spark, tables_dir, "places"), radius_km)
 
 
+def aftershock_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Independent events and aftershocks, each aftershock with the strongest event that explains it."""
+    return aftershocks.catalogue(_t(spark, tables_dir, "event_log"))
+
+
+def swarm_clusters(spark: SparkSession, tables_dir: str, radius_km: float = 25.0, days: float = 7.0, min_events: int = 5) -> DataFrame:
+    """Groups of events that are dense in both space and time."""
+    return swarms.clusters(_t(spark, tables_dir, "event_log"), radius_km, days, min_events)
+
+
+def gold_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every enriched event with the period in which it was the current one."""
+    return history.versions(_bronze(spark, tables_dir), _t(spark, tables_dir, "places"))
+
+
+def sketch_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events and magnitude quantiles per country and month, quarter and year, from stored daily summaries."""
+    summaries = stored(rates.daily_summaries(_t(spark, tables_dir, "event_log"), _t(spark, tables_dir, "places")), "daily_summaries")
+    return rates.period_report(summaries)
+
+
+def rate_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dates on which a country's number of events per day changed lastingly."""
+    return rates.rate_changes(_t(spark, tables_dir, "event_log"), _t(spark, tables_dir, "places"))
+
+
+def silver_curve_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the cleaned log by place and time, and report how many files a region or a quarter opens."""
+    path = run_dir(spark, "silver_curve_layout")
+    layout.write_by_place_and_time(_t(spark, tables_dir, "event_log").select(*SILVER_COLUMNS), path)
+    return layout.file_report(spark, path)
+
+
 # ---------------------------------------------------------------- geocoding
 
 

@@ -16,6 +16,8 @@ batch, so rows are neither lost nor repeated.
 * ``country_counts``: the same upsert, plus event counts and largest magnitude
   per (country, class), so a revision that moves an event counts only in its
   new group.
+* ``country_activity``: the same upsert, plus hourly summaries per country, from
+  which ``activity_sessions`` reads bursts of events.
 * ``high_significance``: one alert per event that any revision put in class High.
 
 How the gold table is kept
@@ -44,14 +46,16 @@ import datetime as dt
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quakelake.functions.columns import SIG_HIGH, utc_date
+from quakelake.operators.catalogue import newest_events
 from quakelake.operators.clean import to_silver
 from quakelake.operators.dedupe import BROADCAST_MAX_KEYS, latest_per_key
 from quakelake.operators.enrich import to_gold
+from quakelake.operators.geocode import reverse_geocode
 from quakelake.schemas import GOLD, GOLD_COLUMNS, SERVING, SILVER
 from quakelake.sources import storage
 
@@ -59,6 +63,8 @@ MANIFEST = "_manifest"
 MANIFEST_SCHEMA = "table string, version long, stream string, batch_id long, day date, path string"
 GOLD_STATE = T.StructType(list(GOLD.fields) + [T.StructField("day", T.DateType())])
 SERVING_STATE = T.StructType(list(SERVING.fields) + [T.StructField("day", T.DateType())])
+ACTIVITY_STATE = T.StructType([SERVING_STATE[c] for c in ("id", "updated", "time")] + [GOLD_STATE[c] for c in ("mag", "latitude", "longitude", "country_code", "day")])
+HOURLY_ACTIVITY = "day date, country_code string, started_at timestamp, ended_at timestamp, n_events long, max_mag double"
 DAILY_COUNTS = T.StructType(
     [
         T.StructField("day", T.DateType()),
@@ -68,6 +74,7 @@ DAILY_COUNTS = T.StructType(
         T.StructField("max_mag", T.DoubleType()),
     ]
 )
+_SCHEMAS = {"gold": GOLD_STATE, "serving": SERVING_STATE, "counts": DAILY_COUNTS, "events": ACTIVITY_STATE, "activity": HOURLY_ACTIVITY}
 # Rows without an event time are kept under this day.
 NO_DAY = dt.date(1970, 1, 1)
 # Stream name in the manifest of batches that arrive outside a stream.
@@ -135,8 +142,7 @@ def _read(spark: SparkSession, paths, schema: T.StructType) -> DataFrame:
 
 def current(spark: SparkSession, root: str, table: str = "gold") -> DataFrame:
     """The committed state of ``table``."""
-    schema = {"gold": GOLD_STATE, "serving": SERVING_STATE}.get(table, DAILY_COUNTS)
-    df = _read(spark, _current_paths(spark, root, table).values(), schema)
+    df = _read(spark, _current_paths(spark, root, table).values(), _SCHEMAS[table])
     return df.drop("day")
 
 
@@ -167,25 +173,38 @@ def _commit_days(
 # ---------------------------------------------------------------- gold
 
 
-def _merge_batch(spark: SparkSession, batch: DataFrame, places: DataFrame, root: str, stream: str, batch_id: int) -> set[dt.date]:
-    """Upsert one micro-batch into gold; returns the days it rewrote."""
-    done = _committed_days(spark, root, "gold", stream, batch_id)
+def _gold_rows(batch: DataFrame, places: DataFrame) -> DataFrame:
+    return to_gold(batch, places).select(*GOLD_COLUMNS)
+
+
+def _merge_batch(
+    spark: SparkSession,
+    batch: DataFrame,
+    places: DataFrame,
+    root: str,
+    stream: str,
+    batch_id: int,
+    table: str = "gold",
+    enrich: Callable[[DataFrame, DataFrame], DataFrame] = _gold_rows,
+) -> set[dt.date]:
+    """Upsert one enriched micro-batch into ``table``; returns the days it rewrote."""
+    done = _committed_days(spark, root, table, stream, batch_id)
     if done is not None:
         return done
-    enriched = to_gold(batch, places).select(*GOLD_COLUMNS)
-    enriched = enriched.withColumn("day", F.coalesce(utc_date("time"), F.lit(NO_DAY))).persist()
+    schema = _SCHEMAS[table]
+    enriched = enrich(batch, places).withColumn("day", F.coalesce(utc_date("time"), F.lit(NO_DAY))).persist()
     try:
-        paths = _current_paths(spark, root, "gold")
-        previous = _read(spark, paths.values(), GOLD_STATE)
+        paths = _current_paths(spark, root, table)
+        previous = _read(spark, paths.values(), schema)
         # Days of the batch's own rows and of older revisions of its events.
         ids = enriched.select("id")
         if enriched.count() <= BROADCAST_MAX_KEYS:
-            ids = F.broadcast(ids)  # the gold table's ids stay where they are
+            ids = F.broadcast(ids)  # the table's ids stay where they are
         moved = previous.select("id", "day").join(ids, "id", "left_semi").select("day")
         days = {r["day"] for r in enriched.select("day").union(moved).distinct().collect()}
-        touched = _read(spark, [paths.get(d) for d in days], GOLD_STATE)
+        touched = _read(spark, [paths.get(d) for d in days], schema)
         merged = latest_per_key(touched.unionByName(enriched), "id", "updated")
-        _commit_days(spark, merged, root, "gold", stream, batch_id, days)
+        _commit_days(spark, merged, root, table, stream, batch_id, days)
     finally:
         enriched.unpersist()
     return days
@@ -261,6 +280,14 @@ def running_counts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _aggregate_days(spark: SparkSession, root: str, source: str, table: str, aggregate: Callable[[DataFrame], DataFrame], days: set[dt.date], stream: str, batch_id: int) -> None:
+    """Aggregate the ``days`` of ``source`` that a batch rewrote anew into ``table``."""
+    if _committed_days(spark, root, table, stream, batch_id) is None:
+        paths = _current_paths(spark, root, source)
+        rows = _read(spark, [paths.get(d) for d in days], _SCHEMAS[source])
+        _commit_days(spark, aggregate(rows), root, table, stream, batch_id, days)
+
+
 def country_counts(spark: SparkSession, landing: str, places: DataFrame, root: str, checkpoint: str) -> None:
     """Maintain event counts and largest magnitude per (country, class) over
     the newest revision of every event landed under ``landing``: after each
@@ -268,15 +295,55 @@ def country_counts(spark: SparkSession, landing: str, places: DataFrame, root: s
 
     def upsert(batch: DataFrame, batch_id: int, stream: str) -> None:
         days = _merge_batch(spark, batch, places, root, stream, batch_id)
-        if _committed_days(spark, root, "counts", stream, batch_id) is not None:
-            return
-        paths = _current_paths(spark, root, "gold")
-        rows = _read(spark, [paths.get(d) for d in days], GOLD_STATE)
-        _commit_days(spark, _daily_counts(rows), root, "counts", stream, batch_id, days)
+        _aggregate_days(spark, root, "gold", "counts", _daily_counts, days, stream, batch_id)
 
     _run(spark, landing, checkpoint, upsert)
 
 
+# ---------------------------------------------------------------- activity
+
+
+def _activity_rows(batch: DataFrame, places: DataFrame) -> DataFrame:
+    """The newest revision of every event of a batch with its country."""
+    return reverse_geocode(newest_events(batch), places).select(*[c for c in ACTIVITY_STATE.names if c != "day"])
+
+
+def _hourly(events: DataFrame) -> DataFrame:
+    """Events per country and UTC hour, without those whose time is missing."""
+    hour = F.floor(F.unix_micros("time") / 3_600_000_000)
+    hours = events.where(F.unix_micros("time") != 0).groupBy("day", "country_code", hour.alias("hour"))
+    return hours.agg(F.min("time").alias("started_at"), F.max("time").alias("ended_at"), F.count("*").alias("n_events"), F.max("mag").alias("max_mag")).drop("hour")
+
+
+def country_activity(spark: SparkSession, landing: str, places: DataFrame, root: str, checkpoint: str) -> None:
+    """Keep hourly summaries per country of the events landed under ``landing``.
+
+    A batch summarises anew only the days that it changes. Late rows and revisions that
+    move an event count like any other; a replayed batch changes nothing."""
+
+    def upsert(batch: DataFrame, batch_id: int, stream: str) -> None:
+        days = _merge_batch(spark, batch, places, root, stream, batch_id, "events", _activity_rows)
+        _aggregate_days(spark, root, "events", "activity", _hourly, days, stream, batch_id)
+
+    _run(spark, landing, checkpoint, upsert)
+
+
+def activity_sessions(spark: SparkSession, root: str, quiet_hours: float = 6.0) -> DataFrame:
+    """The bursts of events per country, each ended by at least ``quiet_hours`` (one or
+    more) without any: first and last event, number of events and largest magnitude.
+
+    Events of one hour always belong together, so only the hourly summaries are put in
+    order, at most 24 rows per country and day however many events there were."""
+    if quiet_hours < 1:
+        raise ValueError("activity is kept by the hour: quiet_hours must be 1 or more")
+    in_order = Window.partitionBy("country_code").orderBy("started_at")
+    quiet = F.unix_micros("started_at") - F.unix_micros(F.lag("ended_at").over(in_order))
+    begins = F.when(quiet < int(quiet_hours * 3_600_000_000), 0).otherwise(1)
+    hours = current(spark, root, "activity").withColumn("begins", begins)
+    bursts = hours.withColumn("burst", F.sum("begins").over(in_order)).groupBy("country_code", "burst")
+    return bursts.agg(F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), F.sum("n_events").alias("n_events"), F.max("max_mag").alias("max_mag")).drop("burst")
+
+
 # ---------------------------------------------------------------- alerts
 
 
