@@ -109,15 +109,24 @@ def _near_hubs(spark: SparkSession, keys: DataFrame) -> DataFrame:
 
 
 def _mixed(groups: DataFrame, *conditions: Column) -> DataFrame:
-    """The groups (key, id, component, ...) that could still join two components, equal ones once."""
+    """The groups (key, hub, id, component, ...) that could still join two components, equal ones once."""
     wanted = [F.min("component") != F.max("component"), *conditions]
     same = F.xxhash64(F.count("*"), F.bit_xor(F.xxhash64("id")), F.sum(F.xxhash64("id", F.lit(1)) % (1 << 30)))
     kept = groups.groupBy("key").agg(same.alias("same"), reduce(Column.__and__, wanted).alias("wanted")).filter("wanted")
-    return groups.join(kept.groupBy("same").agg(F.min("key").alias("key")), "key").select("key", "id", "component")
+    return groups.join(kept.groupBy("same").agg(F.min("key").alias("key")), "key").select("key", "hub", "id", "component")
 
 
-def _links_in_families(spark: SparkSession, families: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame | None:
-    """Links (a, b) that connect all members alike of each family (key, id, component).
+def _unlike(x: str | Column, y: str | Column) -> Column:
+    """What only one of two arrays holds."""
+    return F.concat(F.array_except(x, y), F.array_except(y, x))
+
+
+def _links_in_families(spark: SparkSession, families: DataFrame, from_hub: DataFrame, min_percent: int) -> DataFrame | None:
+    """Links (a, b) that connect all members alike of each family (key, hub, id, component).
+
+    ``from_hub`` has every member's size ``n`` and what its set and its hub's do not
+    share (hub, id, n, apart). That gives the core as well: it is the hub's set,
+    changed by all the differences that most members have.
 
     Sets x and y are alike if they differ in at most ``c * (|x| + |y|)``
     shingles, with ``c = (100 - p) / (100 + p)``. With ``excess(x)`` as the
@@ -128,15 +137,14 @@ def _links_in_families(spark: SparkSession, families: DataFrame, sets: DataFrame
     whole, found = 100 + min_percent, None
     groups = stored(spark, families, "near-dedup/families")
     while not groups.isEmpty():
-        held = groups.join(sets, "id")
+        held = groups.join(from_hub, ["hub", "id"])
         sizes = groups.groupBy("key").agg(F.count("*").alias("members"))
-        counts = held.select("key", F.explode("shingles").alias("shingle")).groupBy("key", "shingle").agg(F.count("*").alias("having"))
-        core = counts.join(sizes, "key").filter("2 * having > members").groupBy("key").agg(F.collect_list("shingle").alias("core"))
-        common = F.coalesce("core", F.array().cast("array<long>"))
-        apart = F.concat(F.array_except("shingles", common), F.array_except(common, "shingles"))
-        members = held.join(core, "key", "left").select("key", "id", "component", F.size("shingles").alias("n"), apart.alias("apart"))
+        counts = held.select("key", F.explode("apart").alias("shingle")).groupBy("key", "shingle").agg(F.count("*").alias("having"))
+        common = counts.join(sizes, "key").filter("2 * having > members").groupBy("key").agg(F.collect_list("shingle").alias("common"))
+        apart = _unlike("apart", F.coalesce("common", F.array().cast("array<long>")))
+        members = held.join(common, "key", "left").select("key", "hub", "id", "component", "n", apart.alias("apart"))
         excess = whole * F.size("apart").cast("long") - (100 - min_percent) * F.col("n")
-        members = stored(spark, members.select("key", "id", "component", "apart", excess.alias("excess")), "near-dedup/apart")
+        members = stored(spark, members.withColumn("excess", excess).drop("n"), "near-dedup/apart")
 
         nearest = members.groupBy("key").agg(F.min(F.struct("excess", "id")).alias("nearest"))
         members = members.join(nearest, "key").withColumn("far", F.col("excess") + F.col("nearest.excess") > 0)
@@ -148,10 +156,10 @@ def _links_in_families(spark: SparkSession, families: DataFrame, sets: DataFrame
         far = members.filter("far").groupBy("key").agg(F.min("excess").alias("far_excess"))
         least = F.col("excess") + F.when(F.col("far"), F.col("nearest.excess")).otherwise(F.col("far_excess"))
         needed = F.floor((least - 1) / (2 * whole)) + 1
-        apart = members.join(far, "key").select("key", "id", "component", "far", (F.size("apart") - needed + 1).alias("first"), F.explode("apart").alias("shingle"))
+        apart = members.join(far, "key").select("key", "hub", "id", "component", "far", (F.size("apart") - needed + 1).alias("first"), F.explode("apart").alias("shingle"))
         rare = apart.groupBy("key", "shingle").agg(F.count("*").alias("having"))
         ranked = apart.join(rare, ["key", "shingle"]).withColumn("rank", F.row_number().over(Window.partitionBy("key", "id").orderBy("having", "shingle")))
-        parts = ranked.filter("rank <= first and having > 1").select(F.xxhash64("key", "shingle").alias("key"), "id", "component", "far")
+        parts = ranked.filter("rank <= first and having > 1").select(F.xxhash64("key", "shingle").alias("key"), "hub", "id", "component", "far")
         groups = stored(spark, _mixed(stored(spark, parts, "near-dedup/parts"), F.max("far")), "near-dedup/families")
     return found
 
@@ -160,31 +168,20 @@ def linked_components(spark: SparkSession, docs: DataFrame, classes: DataFrame,
     """Rows (id, component_id) of the classes with at least ``min_percent``
     similarity to another one. ``classes`` has (id, n, bands)."""
     near = stored(spark, _near_hubs(spark, classes.select("id", "n", F.explode("bands").alias("key"))), "near-dedup/near")
-    pairs = stored(
-        spark,
-        near.filter("id != hub")
-        .filter(100 * F.least("n", "hub_n") >= min_percent * F.greatest("n", "hub_n"))
-        .select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b"))
-        .distinct(),
-        "near-dedup/pairs",
-    )
-    wanted = near.select("id").distinct()
     texts = docs.select(F.col("doc_id").alias("id"), F.col("text").cast("binary").alias("text"))
-    sets = stored(spark, texts.join(wanted, "id", "left_semi").mapInArrow(_sets, "id long, shingles array<long>"), "near-dedup/sets")
-    sets = sets.dropDuplicates(["id"])
-    shared = F.size(F.array_intersect("x", "y"))
-    links = (
-        pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), "a")
-        .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("y")), "b")
-        .select("a", "b", shared.alias("shared"), (F.size("x") + F.size("y")).alias("both"))
-        .filter(100 * F.col("shared") >= min_percent * (F.col("both") - F.col("shared")))
-        .select("a", "b")
-    )
+    texts = texts.join(near.select("id").distinct(), "id", "left_semi").groupBy("id").agg(F.min("text").alias("text"))
+    sets = stored(spark, texts.mapInArrow(_sets, "id long, shingles array<long>"), "near-dedup/sets")
+    hubs = sets.select(F.col("id").alias("hub"), F.col("shingles").alias("hub_shingles"))
+    members = near.select("hub", "id", "n", "hub_n").distinct().join(sets, "id").join(hubs, "hub")
+    from_hub = stored(spark, members.select("hub", "id", "n", "hub_n", _unlike("shingles", "hub_shingles").alias("apart")), "near-dedup/from_hub")
+    both = F.col("n") + F.col("hub_n")
+    alike = (100 + min_percent) * F.size("apart") <= (100 - min_percent) * both
+    links = from_hub.filter(alike & (F.col("id") != F.col("hub"))).select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b"))
     found = components(spark, links)
     crowded = near.filter("members > 2").join(found, "id", "left").select("key", "hub", "id", F.coalesce("component_id", "id").alias("component"))
     open_keys = crowded.groupBy("key").agg((F.min("component") != F.max("component")).alias("mixed")).filter("mixed").select("key")
-    families = crowded.join(open_keys, "key").select(F.col("hub").alias("key"), "id", "component").distinct()
-    more = _links_in_families(spark, _mixed(families), sets, min_percent)
+    families = crowded.join(open_keys, "key").select(F.col("hub").alias("key"), "hub", "id", "component").distinct()
+    more = _links_in_families(spark, _mixed(families), from_hub.drop("hub_n"), min_percent)
     return found if more is None else components(spark, found.select(F.col("component_id").alias("a"), F.col("id").alias("b")).union(more))
 
 
@@ -238,11 +235,14 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, min_percent: int = MIN
 def first_of_each_group(spark: SparkSession, docs: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:
     """The rows of ``docs`` that ``near_duplicates`` keeps, with all their columns.
 
-    Of rows that repeat a doc_id one stays; rows without a doc_id all stay.
+    Of rows that repeat a doc_id the one with the smallest text stays; rows without
+    a doc_id all stay.
     """
     dropped = stored(spark, near_duplicates(spark, docs, min_percent).filter("not kept").select(F.col("doc_id").alias("_dropped")).distinct(), "near-dedup/dropped")
     kept = docs.join(dropped, docs["doc_id"] == dropped["_dropped"], "left_anti")
-    return kept.filter("doc_id is not null").dropDuplicates(["doc_id"]).union(kept.filter("doc_id is null"))
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
+    first = kept.filter("doc_id is not null").withColumn("_place", place).filter("_place = 1").drop("_place")
+    return first.union(kept.filter("doc_id is null"))
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
