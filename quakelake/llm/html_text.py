@@ -24,10 +24,12 @@ from pyspark.sql import functions as F
 from quakelake.session import read_table
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-DROPPED = frozenset("head title script style noscript template nav footer aside form button select textarea iframe object svg canvas dialog menu audio video".split())
+DROPPED = frozenset("head title script style noscript template nav footer aside button select textarea iframe object svg canvas dialog menu audio video".split())
 DROPPED_ROLES = frozenset("navigation banner contentinfo complementary search dialog alertdialog alert form menu".split())
 #: Class names and ids, or their first words, that mark what surrounds an article.
 DROPPED_WORDS = frozenset("ad ads advert adverts advertisement advertising sponsor sponsored promo banner nav navbar navigation menu breadcrumb breadcrumbs sidebar footer comment comments cookie cookies consent notice notices newsletter popup modal share sharing social related disqus".split())
+#: A name with "comments" in it marks readers' comments, but not with one of these words.
+_ABOUT_COMMENTS = frozenset("no has have with without".split())
 BLOCKS = frozenset("address article blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main ol p pre section summary table tbody td tfoot th thead tr ul".split())
 #: A start tag ends an open element of these tags, if nothing in ``_SCOPES`` lies between.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -57,9 +59,15 @@ def _is_boilerplate(tag: str, attributes: dict[str, str | None], in_article: boo
 
 
 def _is_marked(tag: str, attributes: dict[str, str | None]) -> bool:
-    """Whether a class name or id says that the element surrounds an article."""
-    names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}".lower().split()
-    return tag not in ("html", "body", "article", "main") and any(re.match("[a-z0-9]*", name)[0] in DROPPED_WORDS for name in names)
+    """Whether an element seems to surround an article: a form, or one whose class name or id says so.
+
+    Readers' comments can be articles of their own."""
+    if tag in ("html", "body", "main"):
+        return False
+    names = [re.findall("[a-z0-9]+", name) for name in f"{attributes.get('class') or ''} {attributes.get('id') or ''}".lower().split()]
+    if any({"comment", "comments"} & set(words) and not _ABOUT_COMMENTS & set(words) for words in names):
+        return True
+    return tag == "form" or (tag != "article" and any(words and words[0] in DROPPED_WORDS for words in names))
 
 
 class _Tree(HTMLParser):

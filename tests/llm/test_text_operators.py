@@ -211,6 +211,18 @@ def test_main_text(html, text):
     assert html_text.main_text(html) == text
 
 
+def test_comments_go_and_articles_in_forms_stay():
+    story = "<h1>Title</h1>" + "".join(f"<p>{prose(80 + i, 40)}</p>" for i in range(4))
+    want = html_text.main_text(f"<body><article>{story}</article></body>")
+    assert want.startswith("Title")
+    for name in ("reader-comments", "post-comments", "user-comments", "comments"):
+        assert html_text.main_text(f'<body><article>{story}<div class="{name}"><p>{prose(90, 30)}</p></div></article></body>') == want
+    assert html_text.main_text(f'<body><article>{story}<article class="comment"><p>{prose(91, 30)}</p></article></article></body>') == want
+    assert html_text.main_text(f'<body><form id="page"><article class="post has-comments">{story}</article></form></body>') == want
+    assert html_text.main_text(f'<body><form id="page"><div>{story}</div></form></body>') == want
+    assert html_text.main_text(f'<body><article>{story}<form><p>{prose(92, 8)}</p><input></form></article></body>') == want
+
+
 # ---------------------------------------------------------------- chats
 
 
