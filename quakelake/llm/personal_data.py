@@ -21,6 +21,8 @@ from quakelake.session import read_table
 #: Characters before a span in which a context word counts.
 CONTEXT_CHARS = 40
 MIN_SCORE = 0.5
+#: Spans are gathered in lists of this length, so a text with many of them takes time in proportion.
+BLOCK_SPANS = 256
 _SPAN = "struct<kind:string,start:bigint,end:bigint,score:double>"
 
 
@@ -90,10 +92,16 @@ def spans(text: Column, kind: Kind) -> Column:
         near = F.lower(F.substring(part["gap"], -CONTEXT_CHARS, CONTEXT_CHARS)).rlike(kind.context)
         span = F.struct(F.lit(kind.name).alias("kind"), start.alias("start"), end.alias("end"), F.when(near, kind.score + 0.3).otherwise(kind.score).alias("score"))
         valid = F.when(part["found"].isNotNull(), kind.valid(part["found"])).otherwise(False)
-        return F.struct(end.alias("at"), F.when(valid, F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"))
+        full = valid & (F.size(state["last"]) >= BLOCK_SPANS)
+        return F.struct(
+            end.alias("at"),
+            F.when(full, F.concat(state["blocks"], F.array(state["last"]))).otherwise(state["blocks"]).alias("blocks"),
+            F.when(full, F.array(span)).when(valid, F.concat(state["last"], F.array(span))).otherwise(state["last"]).alias("last"),
+        )
 
-    start = F.struct(F.lit(0).cast("long").alias("at"), none.alias("spans"))
-    return F.when(text.rlike(kind.hint), F.aggregate(parts, start, step)["spans"]).otherwise(none)
+    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(f"array<array<{_SPAN}>>").alias("blocks"), none.alias("last"))
+    found = F.aggregate(parts, start, step, lambda state: F.flatten(F.concat(state["blocks"], F.array(state["last"]))))
+    return F.when(text.rlike(kind.hint), found).otherwise(none)
 
 
 def _joined(list_: Column) -> Column:
@@ -107,7 +115,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     of the base kinds, the SHA-256 of their spans (``kind:start:end``, by kind,
     then start), ``spans`` with the bank accounts and social security numbers
     after them, and ``found``, the same spans with their scores. Null and empty
-    texts have none.
+    texts have none; repeated rows are searched and returned like any other.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     kinds = docs.select("doc_id", *[spans(text, k).alias(f"_{k.name}") for k in (*BASE_KINDS, *EXTRA_KINDS)])

@@ -2,11 +2,10 @@
 
 Fixed formats (an assignment to a telling name, an access key id, a long
 hexadecimal value) are found by pattern. Beyond them, source code and
-configuration are read as pairs of a name and a literal, whatever the syntax:
-``name = "x"``, ``"name": "x"``, ``name: x``, ``name := 'x'``. A name that stands
-for an earlier literal passes it on, so a key defined as a constant and later
-used as a password is found where it is written. Literals are scored by the
-names they reach and by how random they look.
+configuration are read as pairs of a name and a value. A name that stands for
+an earlier literal passes it on, so a key defined as a constant and later used
+as a password is found where it is written. Literals are scored by the names
+they reach and by how random they look.
 """
 
 from __future__ import annotations
@@ -21,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quakelake.llm.assignments import TELLING, pairs
 from quakelake.session import read_table
 
 KINDS = ("assign", "access", "hex", "pair")
@@ -28,13 +28,15 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 
-_OPERATOR = re.compile(r":=|=>|[:=]")
-_NAME = re.compile(r"""([A-Za-z_][A-Za-z0-9_.-]{0,79})["']?[ \t]*\Z""")
-#: Before "=", a type may follow the name: ``name: str = "x"``.
-_TYPED_NAME = re.compile(r"""([A-Za-z_][A-Za-z0-9_.-]{0,79})[ \t]*\??:[ \t]*[A-Za-z_&][A-Za-z0-9_.,|<>\[\]&?' \t]{0,59}\Z""")
-_LITERAL = re.compile(r"""[ \t]*(?:"((?:[^"\\\n]|\\.)*)"|'((?:[^'\\\n]|\\.)*)'|([A-Za-z0-9_+/.=~!@$%^&*-]+))""")
 #: Parts of names that hold secrets, with their scores.
-SENSITIVE = {"password": 3, "passwd": 3, "pwd": 3, "passphrase": 3, "secret": 3, "token": 2, "apikey": 3, "api_key": 3, "private_key": 3, "access_key": 3, "signing_key": 3, "encryption_key": 3, "credential": 2, "auth": 2}
+SENSITIVE = (
+    (3, re.compile(r"password|passwd|passphrase|passcode|(?:^|_)pwd|pwd(?:_|$)|secrets?(?![a-z])|(?:api|private|access|signing|encryption)_?key")),
+    (2, re.compile(r"tokens?(?![a-z])|credential|(?:^|_)auth(?:orization)?(?![a-z])")),
+)
+#: Texts without any of these hold no sensitive name.
+_TELLING = re.compile(TELLING, re.IGNORECASE)
+#: Where a value is filled in later: ``${NAME}``, ``{{ name }}``, ``<name>``, ``%NAME%``.
+_PLACEHOLDER = re.compile(r"\$\{.*\}|\$\(.*\)|\$[A-Za-z_]+|\{.*\}|<.*>|%\w*%")
 MIN_SCORE = 4
 
 Span = tuple[int, int, int]
@@ -56,47 +58,66 @@ def randomness(literal: str) -> int:
     return int(bits >= 2.8 and kinds >= 2) + int(bits >= 3.5 and kinds >= 2)
 
 
-def _sensitivity(name: str) -> int:
-    plain = re.sub(r"(?<=[a-z])(?=[A-Z])", "_", name).lower().replace("-", "_")
-    plain = re.sub("author(?!i[sz])", "", plain)  # authors are no credentials
-    return max((score for part, score in SENSITIVE.items() if part in plain), default=0)
+def sensitivity(name: str) -> int:
+    """0 to 3: how surely a variable or setting of this name holds a secret."""
+    plain = re.sub("(?<=[a-z0-9])(?=[A-Z])", "_", name).lower()
+    plain = re.sub("[^a-z0-9]+", "_", plain)
+    return next((score for score, part in SENSITIVE if part.search(plain)), 0)
 
 
 def assigned(text: str) -> list[Span]:
-    """Literals of at least 8 characters whose names and randomness score ``MIN_SCORE`` or more."""
+    """Literals of at least 8 characters whose names and randomness score ``MIN_SCORE`` or more.
+
+    A setting may also name its value in an entry of its own: ``key="x" value="y"``.
+    """
+    if not _TELLING.search(text):
+        return []
     constants: dict[str, tuple[int, int]] = {}
-    found = set()
-    for operator in _OPERATOR.finditer(text):
-        before = text[max(0, operator.start() - 144) : operator.start()].rpartition("\n")[2]
-        name = (operator[0] == "=" and _TYPED_NAME.search(before)) or _NAME.search(before[-84:])
-        value = name and _LITERAL.match(text, operator.end())
-        if not value:
-            continue
-        if value[3] in constants:
-            span = constants[value[3]]
-        elif value.end(value.lastindex) - value.start(value.lastindex) >= 8:
-            span = value.span(value.lastindex)
-        else:
+    scores: dict[str, int] = {}
+    found, label = set(), ""
+    for pair in pairs(text):
+        name, span = pair.name, (pair.start, pair.end)
+        if pair.reference or text[slice(*span)] in constants:
+            span = constants.get(text[slice(*span)], (0, 0))
+        if name in ("key", "name"):
+            label = text[pair.start : pair.end]
+        elif name == "value" and label:
+            name, label = label, ""
+        if span[1] - span[0] < 8:
             continue
-        constants[name[1]] = span
-        sensitivity = _sensitivity(name[1])
-        literal = text[slice(*span)]
-        if sensitivity and not re.search(r"\s", literal) and sensitivity + randomness(literal) >= MIN_SCORE:
-            found.add((span[0], 3, span[1]))
-    return list(found)
+        constants[name] = span
+        if name not in scores:
+            scores[name] = sensitivity(name)
+        if scores[name]:
+            literal = text[slice(*span)]
+            if not re.search(r"\s", literal) and not _PLACEHOLDER.fullmatch(literal) and scores[name] + randomness(literal) >= MIN_SCORE:
+                found.add((span[0], 3, span[1]))
+    return sorted(found)
 
 
 def _joined(spans: list[Span]) -> str:
     return ",".join(f"{KINDS[kind]}:{start}:{end}" for start, kind, end in spans)
 
 
+def _outside(spans: list[Span], others: list[Span]) -> list[Span]:
+    """The ``spans`` that lie inside none of ``others``; both are sorted by start."""
+    kept, at, reached = [], 0, -1
+    for span in spans:
+        while at < len(others) and others[at][0] <= span[0]:
+            reached, at = max(reached, others[at][2]), at + 1
+        if span[2] > reached:
+            kept.append(span)
+    return kept
+
+
 def find_secrets(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs`` with the secrets in its text.
 
     Needs ``doc_id`` and ``text``; other columns are ignored. Returns the counts
     of the patterned kinds, the SHA-256 of their spans (``kind:start:end`` in
     characters, by start) and ``spans``, the list of all, which adds ``pair`` for
-    other literals found through their names. Null and empty texts have none.
+    other literals found through their names. Null and empty texts have none;
+    repeated rows are scanned and returned like any other.
     """
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,7 +126,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
             for text in batch.column(1):
                 text = text.as_py() or ""
                 base = sorted(fixed_formats(text))
-                new = [x for x in assigned(text) if not any(a <= x[0] and x[2] <= b for a, _, b in base)]
+                new = _outside(assigned(text), base)
                 counts = Counter(kind for _, kind, _ in base)
                 rows.append((counts[0], counts[1], counts[2], hashlib.sha256(_joined(base).encode()).hexdigest(), _joined(sorted(base + new))))
             columns = zip(*rows) if rows else [[]] * 5

@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -45,12 +46,16 @@ class PieceEncoder:
     so the pieces of a text can be encoded one by one. This fails only at a
     space inside a run of white space; texts with one are cut elsewhere.
     ``limit`` bounds the remembered pieces.
+
+    A special token's string in a text becomes that token, as the tokenizer does
+    it, or ordinary text if ``specials_as_text``. Such strings must begin with a mark.
     """
 
-    def __init__(self, tokenizer_path: str, limit: int = 1_000_000):
+    def __init__(self, tokenizer_path: str, limit: int = 1_000_000, specials_as_text: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a document are ordinary text
+        self.tokenizer.encode_special_tokens = specials_as_text
+        self.specials = tuple(t.content for t in self.tokenizer.get_added_tokens_decoder().values() if not (specials_as_text and t.special))
         self.model = self.tokenizer.model
         self.limit = limit
         self.forget()
@@ -94,7 +99,8 @@ class PieceEncoder:
         self.sizes = np.concatenate([self.sizes, sizes])
         self.ids = np.concatenate([self.ids, np.array(ids, np.uint32), *rest])
         plain = np.zeros(len(words), bool)
-        start = [not isinstance(p, tuple) and (not p or p[0].isspace()) for p in others]
+        # White space before a special token is cut like white space at the end of a text.
+        start = [not isinstance(p, tuple) and (not p or p[0].isspace() or p.startswith(self.specials)) for p in others]
         self.blank_start = np.concatenate([self.blank_start, plain, np.array(start, bool)])
         self.blank_end = np.concatenate([self.blank_end, plain, np.array([t[-1:].isspace() for t in texts], bool)])
 
@@ -133,6 +139,12 @@ class PieceEncoder:
         return ids, lengths
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_path: str, specials_as_text: bool) -> PieceEncoder:
+    """The encoder of a Python worker: its next tasks know the pieces of the ones before."""
+    return PieceEncoder(tokenizer_path, specials_as_text=specials_as_text)
+
+
 def _groups(batches: Iterable[pa.RecordBatch], chars: int = 1 << 22) -> Iterator[tuple[list[int], list[str]]]:
     doc_ids, texts, size = [], [], 0
     for batch in batches:
@@ -147,16 +159,17 @@ def _groups(batches: Iterable[pa.RecordBatch], chars: int = 1 << 22) -> Iterator
         yield doc_ids, texts
 
 
-def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int = END_ID) -> None:
+def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int = END_ID, specials_as_text: bool = False) -> None:
     """Write every text of ``docs`` as token ids, in ascending ``doc_id`` order, to ``path``.
 
     Needs ``doc_id`` and ``text``; other columns are ignored. ``end_id`` closes
     each document. Null and empty texts are that id alone. Rows without a
-    doc_id come first; rows that repeat one are all written.
+    doc_id come first; rows that repeat one are all written. With
+    ``specials_as_text`` no text can produce a special token.
     """
 
     def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard, before = PieceEncoder(tokenizer_path), TaskContext.get().partitionId(), 0
+        encoder, shard, before = _encoder(tokenizer_path, specials_as_text), TaskContext.get().partitionId(), 0
         doc_ids, ids, lengths, size = [], [], [], 0
 
         def block() -> pa.RecordBatch:

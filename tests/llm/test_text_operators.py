@@ -102,15 +102,17 @@ def test_range_coder_learns_repeated_text():
     assert len(data) < len(ids)  # under half of two bytes an id
 
 
-def test_tokens_equal_the_tokenizer(spark):
+@pytest.mark.parametrize("specials_as_text", [False, True])
+def test_tokens_equal_the_tokenizer(spark, specials_as_text):
     rng = random.Random(2)
     texts = ODD_TEXTS + ["".join(rng.choice(" \n\tab.é1' ") for _ in range(rng.randint(0, 12))) for _ in range(400)] + ["<|endoftext|> it's"]
+    texts += ["".join(rng.choice(["<|endoftext|>", " ", " ", "\n", "a", "b.", "<|"]) for _ in range(rng.randint(1, 12))) for _ in range(400)]
     path = token_output.tokenizer_file()
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = specials_as_text
     want = [[*tokenizer.encode(t or "", add_special_tokens=False).ids, 2] for t in texts]
-    out = f"{spark.conf.get('spark.checkpoint.dir')}/tokens-{os.getpid()}-{rng.random()}"
-    token_output.write_tokens(documents(spark, texts).repartition(5), out, path)
+    out = f"{spark.conf.get('spark.checkpoint.dir')}/tokens-{os.getpid()}-{specials_as_text}"
+    token_output.write_tokens(documents(spark, texts).repartition(5), out, path, specials_as_text=specials_as_text)
     got = token_output.read_documents(spark, out).orderBy("doc_id").collect()
     assert [r["ids"] for r in got] == want
     assert [r["start"] for r in got] == [sum(map(len, want[:i])) for i in range(len(want))]
@@ -168,12 +170,64 @@ def test_secrets_base_kinds_and_followed_constants(spark):
     assert all(r["base_sha256"] == hashlib.sha256(b"").hexdigest() for r in got[5:])
 
 
-def test_secrets_of_typed_and_auth_names():
+@pytest.mark.parametrize(
+    "code",
+    [
+        'db_pwd: str = "%s"',
+        "const signingKey: string = '%s'",
+        'password: str | None = "%s"',
+        "let pwd: &'static str = \"%s\";",
+        'auth = "%s"',
+        'config["db_pwd"] = "%s"',
+        "os.environ['DB_PASSWORD'] = '%s'",
+        'pwd = b"%s"',
+        'pwd = f"%s"',
+        'pwd = ("%s")',
+        "pwd = `%s`",
+        'pwd =\n    "%s"',
+        "<password>%s</password>",
+        'define("DB_PWD", "%s")',
+        '{"db_pwd": "%s"}',
+        "a=1&db_pwd=%s&b=2",
+        "export DB_PWD=%s\nPORT=1",
+        '<add key="DbPwd" value="%s"/>',
+        'KEY = "%s"\nclient_pwd = KEY',
+        "it's here: db_pwd = '%s'",
+        "x" * 200 + '_password = "%s"',
+    ],
+)
+def test_secrets_in_any_form_of_assignment(code):
     key = "Zk8vQ2xLw9Rt4Yp1"  # made up
-    for code in ('db_pwd: str = "%s"', "const signingKey: string = '%s'", 'password: str | None = "%s"', 'auth = "%s"'):
-        text = code % key
-        assert secrets.assigned(text) == [(text.index(key), 3, text.index(key) + 16)]
-    assert secrets.assigned(f'author = "{key}"') == []
+    text = code % key
+    assert secrets.assigned(text) == [(text.index(key), 3, text.index(key) + 16)]
+
+
+@pytest.mark.parametrize(
+    "code",
+    [
+        "private_key = rsa.generate_private_key()",
+        "client_secret = settings.CLIENT_SECRET",
+        'authentic = "Handmade-2024-Leather"',
+        'author = "Zk8vQ2xLw9Rt4Yp1"',
+        'if pwd == "Zk8vQ2xLw9Rt4Yp1":',
+        'pwd = os.getenv("DB_PASSWORD_1")',
+        'pwd = "${DB_PASSWORD_1}"',
+        'tokenizer = "gpt2-large-2024x"',
+    ],
+)
+def test_code_without_a_written_secret_is_left_alone(code):
+    assert secrets.assigned(code) == []
+
+
+def test_fixed_formats_equal_plain_patterns():
+    rng = random.Random(8)
+    parts = ["token", "API-key", "apikey", "Secret", "=", ":", " ", "'", '"', "abcd1234", "x.y/z", "AKIA", "B7" * 7, "0a" * 9, "f" * 14, "\n", "é"]
+    for _ in range(500):
+        text = "".join(rng.choices(parts, k=25))
+        assign = r"""(?ai:(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+))"""
+        want = [(m.start(), 0, m.end()) for m in re.finditer(assign, text) if len(m[2]) >= 8]
+        want += [(m.start(), kind, m.end()) for kind, pattern, least in ((1, "AKIA[A-Z0-9]+", 16), (2, "[0-9a-f]+", 32)) for m in re.finditer(pattern, text) if len(m[0]) >= least]
+        assert secrets.fixed_formats(text) == want
 
 
 def test_personal_data_is_validated(spark):
@@ -191,6 +245,31 @@ def test_personal_data_is_validated(spark):
     assert set(got[6:]) == {""}
 
 
+def luhn_passes(digits):
+    odd, even = digits[-1::-2], digits[-2::-2]
+    return (sum(map(int, odd)) + sum(sum(divmod(2 * int(d), 10)) for d in even)) % 10 == 0
+
+
+def test_personal_data_equals_plain_patterns(spark):
+    rng = random.Random(4)
+    parts = ["a.b", "@", "x-y", ".", "10", "256", "0", "7", "4111 1111", "-", " ", "+", "(", ")", "é", "\n", "4111111111111111", "1.2.3.4"]
+    texts = ["".join(rng.choices(parts, k=30)) for _ in range(600)] + ["a@b.c " * 3000]
+
+    def digits(match):
+        return re.sub("[^0-9]", "", match[0])
+
+    kinds = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(x) <= 255 for x in m[0].split("."))),
+        "card": (r"[0-9]([ -]?[0-9])+", lambda m: 13 <= len(digits(m)) <= 19 and luhn_passes(digits(m))),
+        "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda m: 9 <= len(digits(m)) <= 15),
+    }
+    got = personal_data.find_personal_data(documents(spark, texts)).orderBy("doc_id").collect()
+    for text, row in zip(texts, got, strict=True):
+        want = [f"{kind}:{m.start()}:{m.end()}" for kind, (pattern, valid) in kinds.items() for m in re.finditer(pattern, text) if valid(m)]
+        assert row["base_sha256"] == hashlib.sha256(",".join(want).encode()).hexdigest()
+
+
 # ---------------------------------------------------------------- web pages
 
 
