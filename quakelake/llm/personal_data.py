@@ -21,8 +21,8 @@ from quakelake.session import read_table
 #: Characters before a span in which a context word counts.
 CONTEXT_CHARS = 40
 MIN_SCORE = 0.5
-#: Spans are gathered in lists of this length, so a text with many of them takes time in proportion.
-BLOCK_SPANS = 256
+#: Lengths are added up in blocks of this many, because Spark copies a growing list in every step.
+BLOCK = 256
 _SPAN = "struct<kind:string,start:bigint,end:bigint,score:double>"
 
 
@@ -80,28 +80,43 @@ EXTRA_KINDS = (
 )
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def running_totals(values: Column) -> Column:
+    """For every element of a list of numbers, the sum up to it."""
+
+    def sums(block: Column) -> Column:
+        return F.aggregate(block, F.array().cast("array<bigint>"), lambda done, v: F.concat(done, F.array(v + F.coalesce(F.get(done, F.size(done) - 1), F.lit(0)))))
+
+    def last(block: Column) -> Column:
+        return F.element_at(block, -1)
+
+    blocks = F.transform(F.sequence(F.lit(1), F.greatest(F.size(values), F.lit(1)), F.lit(BLOCK)), lambda at: sums(F.slice(values, at, BLOCK)))
+    return F.when(F.size(values) <= BLOCK, sums(values)).otherwise(
+        _with(blocks, lambda b: F.flatten(F.zip_with(b, sums(F.transform(b, last)), lambda block, end: F.transform(block, lambda v: v + end - last(block)))))
+    )
+
+
 def spans(text: Column, kind: Kind) -> Column:
     """The confirmed spans of one kind in ``text``, in order."""
     none = F.array().cast(f"array<{_SPAN}>")
     # The pieces between the matches give their places and the words before them.
     parts = F.arrays_zip(F.split(text, kind.pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)).alias("found"))
 
-    def step(state: Column, part: Column) -> Column:
-        start = state["at"] + F.length(part["gap"])
-        end = start + F.coalesce(F.length(part["found"]), F.lit(0))
+    def placed(parts: Column) -> Column:
+        sizes = F.transform(parts, lambda part: (F.length(part["gap"]) + F.coalesce(F.length(part["found"]), F.lit(0))).cast("bigint"))
+        return _with(sizes, lambda sizes: F.zip_with(parts, running_totals(sizes), lambda part, end: F.struct(part["gap"].alias("gap"), part["found"].alias("found"), end.alias("end"))))
+
+    def span(part: Column) -> Column:
         near = F.lower(F.substring(part["gap"], -CONTEXT_CHARS, CONTEXT_CHARS)).rlike(kind.context)
-        span = F.struct(F.lit(kind.name).alias("kind"), start.alias("start"), end.alias("end"), F.when(near, kind.score + 0.3).otherwise(kind.score).alias("score"))
-        valid = F.when(part["found"].isNotNull(), kind.valid(part["found"])).otherwise(False)
-        full = valid & (F.size(state["last"]) >= BLOCK_SPANS)
-        return F.struct(
-            end.alias("at"),
-            F.when(full, F.concat(state["blocks"], F.array(state["last"]))).otherwise(state["blocks"]).alias("blocks"),
-            F.when(full, F.array(span)).when(valid, F.concat(state["last"], F.array(span))).otherwise(state["last"]).alias("last"),
-        )
-
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(f"array<array<{_SPAN}>>").alias("blocks"), none.alias("last"))
-    found = F.aggregate(parts, start, step, lambda state: F.flatten(F.concat(state["blocks"], F.array(state["last"]))))
-    return F.when(text.rlike(kind.hint), found).otherwise(none)
+        score = F.when(near, kind.score + 0.3).otherwise(kind.score)
+        return F.struct(F.lit(kind.name).alias("kind"), (part["end"] - F.length(part["found"])).alias("start"), part["end"].alias("end"), score.alias("score"))
+
+    valid = F.filter(_with(parts, placed), lambda part: F.when(part["found"].isNotNull(), kind.valid(part["found"])).otherwise(False))
+    return F.when(text.rlike(kind.hint), F.transform(valid, span)).otherwise(none)
 
 
 def _joined(list_: Column) -> Column:
