@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quakelake.functions import columns as C
-from quakelake.operators import aftershocks, audit, catalogue, classifier, clean, enrich, feed, history, rates, runs, swarms
+from quakelake.operators import aftershocks, audit, catalogue, classifier, clean, enrich, feed, hazard, history, identity, rates, runs, swarms
 from quakelake.operators.dedupe import latest_revisions
 from quakelake.operators.geocode import HAVERSINE, PLANAR, nearest_place, reverse_geocode
 from quakelake.plans import jobs
@@ -90,6 +90,21 @@ def swarm_clusters(spark: SparkSession, tables_dir: str, radius_km: float = 25.0
     return swarms.clusters(_t(spark, tables_dir, "event_log"), radius_km, days, min_events)
 
 
+def hazard_map(spark: SparkSession, tables_dir: str, k: int = 5, min_km: float = 100.0) -> DataFrame:
+    """Event density in one-degree cells, smoothed more widely where events are sparse."""
+    return hazard.density(_t(spark, tables_dir, "event_log"), k, min_km)
+
+
+def event_identity_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ids under which networks list the same event, resolved to one key."""
+    return identity.event_keys(_t(spark, tables_dir, "quake_features"))
+
+
+def feed_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields and value types that each feed has sent, and when."""
+    return feed.sent_fields(_t(spark, tables_dir, "feed_responses"))
+
+
 def gold_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every version of every enriched event with the period in which it was the current one."""
     return history.versions(_bronze(spark, tables_dir), _t(spark, tables_dir, "places"))
