@@ -57,7 +57,8 @@ def format_chats(spark: SparkSession, conversations: DataFrame) -> DataFrame:
 
     Needs ``conv_id``, ``turn``, ``role`` and ``text``; other columns are
     ignored. Returns (conv_id, part, n_turns, text); a conversation of over
-    ``BLOCK_TURNS`` turns has several parts, to be read in their order.
+    ``BLOCK_TURNS`` turns has several parts. Their texts, joined in the order of
+    ``part`` with nothing between, are the whole conversation.
 
     Repeated rows count once. A null role is ``unknown``, a null text is empty, a
     null turn is turn 0; different rows with one turn number follow each other by
