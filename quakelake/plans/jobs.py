@@ -129,7 +129,8 @@ def replace_table(df: DataFrame, root: str) -> DataFrame:
 
     The rows go to a folder of their own. Then one small file names that folder
     as the current version, so readers see the old table or the new one, never
-    a part of either, and a run that fails halfway changes nothing."""
+    a part of either, and a run that fails halfway changes nothing. Only one writer
+    at a time is allowed: of two, one would be lost."""
     spark = df.sparkSession
     _, version = _current_version(spark, root)
     path = f"{root}/rows/{uuid.uuid4().hex}"
