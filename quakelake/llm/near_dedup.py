@@ -31,7 +31,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quakelake.llm.tables import stored
+from quakelake.llm.tables import discard, stored
 from quakelake.llm.words import WordHashes, mix, shingle_set, word_hashes
 from quakelake.session import read_table
 
@@ -96,13 +96,14 @@ def _sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([part.column(0), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(found)))], ["id", "shingles"])
 
 
-def _near_hubs(spark: SparkSession, keys: DataFrame) -> DataFrame:
-    """Members of every bucket of two and more with their bucket's hub: rows (key, members, id, n, hub, hub_n).
-
-    ``keys`` has a row (id, n, key) for each class and bucket.
-    """
+def _in_buckets(spark: SparkSession, keys: DataFrame) -> DataFrame:
+    """The rows (id, n, key) of ``keys`` whose bucket holds two classes or more, with the number of its ``members``."""
     sizes = keys.groupBy("key").agg(F.count("*").alias("members")).filter("members > 1")
-    members = stored(spark, keys.join(sizes, "key"), "near-dedup/members")
+    return stored(spark, keys.join(sizes, "key"), "near-dedup/members")
+
+
+def _near_hubs(members: DataFrame) -> DataFrame:
+    """Every bucket's members with their hub: rows (key, members, id, n, hub, hub_n)."""
     company = members.groupBy("id").agg(F.sum("members").alias("company"))
     hubs = members.join(company, "id").groupBy("key").agg(F.max(F.struct("company", (-F.col("id")).alias("minus_id"), F.col("n").alias("hub_n"))).alias("hub"))
     return members.join(hubs, "key").select("key", "members", "id", "n", (-F.col("hub.minus_id")).alias("hub"), F.col("hub.hub_n").alias("hub_n"))
@@ -144,7 +145,7 @@ def _links_in_families(spark: SparkSession, families: DataFrame, from_hub: DataF
         apart = _unlike("apart", F.coalesce("common", F.array().cast("array<long>")))
         members = held.join(common, "key", "left").select("key", "hub", "id", "component", "n", apart.alias("apart"))
         excess = whole * F.size("apart").cast("long") - (100 - min_percent) * F.col("n")
-        members = stored(spark, members.withColumn("excess", excess).drop("n"), "near-dedup/apart")
+        members = apart_from_core = stored(spark, members.withColumn("excess", excess).drop("n"), "near-dedup/apart")
 
         nearest = members.groupBy("key").agg(F.min(F.struct("excess", "id")).alias("nearest"))
         members = members.join(nearest, "key").withColumn("far", F.col("excess") + F.col("nearest.excess") > 0)
@@ -160,20 +161,26 @@ def _links_in_families(spark: SparkSession, families: DataFrame, from_hub: DataF
         rare = apart.groupBy("key", "shingle").agg(F.count("*").alias("having"))
         ranked = apart.join(rare, ["key", "shingle"]).withColumn("rank", F.row_number().over(Window.partitionBy("key", "id").orderBy("having", "shingle")))
         parts = ranked.filter("rank <= first and having > 1").select(F.xxhash64("key", "shingle").alias("key"), "hub", "id", "component", "far")
-        groups = stored(spark, _mixed(stored(spark, parts, "near-dedup/parts"), F.max("far")), "near-dedup/families")
+        parts = stored(spark, parts, "near-dedup/parts")
+        used = [groups, apart_from_core, parts]
+        groups = stored(spark, _mixed(parts, F.max("far")), "near-dedup/families")
+        discard(spark, *used)
     return found
 
 
 def linked_components(spark: SparkSession, docs: DataFrame, classes: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:
     """Rows (id, component_id) of the classes with at least ``min_percent``
     similarity to another one. ``classes`` has (id, n, bands)."""
-    near = stored(spark, _near_hubs(spark, classes.select("id", "n", F.explode("bands").alias("key"))), "near-dedup/near")
+    buckets = _in_buckets(spark, classes.select("id", "n", F.explode("bands").alias("key")))
+    near = stored(spark, _near_hubs(buckets), "near-dedup/near")
+    discard(spark, buckets)
     texts = docs.select(F.col("doc_id").alias("id"), F.col("text").cast("binary").alias("text"))
     texts = texts.join(near.select("id").distinct(), "id", "left_semi").groupBy("id").agg(F.min("text").alias("text"))
     sets = stored(spark, texts.mapInArrow(_sets, "id long, shingles array<long>"), "near-dedup/sets")
     hubs = sets.select(F.col("id").alias("hub"), F.col("shingles").alias("hub_shingles"))
     members = near.select("hub", "id", "n", "hub_n").distinct().join(sets, "id").join(hubs, "hub")
     from_hub = stored(spark, members.select("hub", "id", "n", "hub_n", _unlike("shingles", "hub_shingles").alias("apart")), "near-dedup/from_hub")
+    discard(spark, sets)
     both = F.col("n") + F.col("hub_n")
     alike = (100 + min_percent) * F.size("apart") <= (100 - min_percent) * both
     links = from_hub.filter(alike & (F.col("id") != F.col("hub"))).select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b"))
@@ -182,6 +189,7 @@ def linked_components(spark: SparkSession, docs: DataFrame, classes: DataFrame,
     open_keys = crowded.groupBy("key").agg((F.min("component") != F.max("component")).alias("mixed")).filter("mixed").select("key")
     families = crowded.join(open_keys, "key").select(F.col("hub").alias("key"), "hub", "id", "component").distinct()
     more = _links_in_families(spark, _mixed(families), from_hub.drop("hub_n"), min_percent)
+    discard(spark, near, from_hub)
     return found if more is None else components(spark, found.select(F.col("component_id").alias("a"), F.col("id").alias("b")).union(more))
 
 
@@ -199,7 +207,8 @@ def components(spark: SparkSession, edges: DataFrame) -> DataFrame:
         larger = both.filter("b > a").join(least, "a").select(F.col("least").alias("a"), "b").filter("a != b").distinct()
         low = larger.groupBy("b").agg(F.min("a").alias("least"))
         smaller = larger.join(low, "b").select(F.explode(F.array(F.struct("least", F.col("a").alias("id")), F.struct("least", F.col("b").alias("id")))).alias("e"))
-        edges = stored(spark, smaller.select(F.col("e.least").alias("a"), F.col("e.id").alias("b")).filter("a != b").distinct(), "near-dedup/edges")
+        used, edges = edges, stored(spark, smaller.select(F.col("e.least").alias("a"), F.col("e.id").alias("b")).filter("a != b").distinct(), "near-dedup/edges")
+        discard(spark, used)
         now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
         if now == before:
             return edges.select(F.col("b").alias("id"), F.col("a").alias("component_id"))
