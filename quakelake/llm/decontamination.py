@@ -40,24 +40,27 @@ def words(text: Column) -> Column:
     return F.when(plain == "", F.array().cast("array<string>")).otherwise(F.split(plain, " "))
 
 
-def shingles(text: Column) -> Column:
-    """One hash per five-word window of ``text``, in order; none for a shorter text."""
+def shingles(text: Column, *widths: int) -> Column:
+    """One hash per window of five consecutive words of ``text``, or of the given ``widths``; none for a shorter text."""
     hashed = F.transform(words(text), lambda w: F.xxhash64(w))
 
-    def window(list_: Column) -> Column:
+    def windows(list_: Column, width: int) -> Column:
         return F.when(
-            F.size(list_) >= WIDTH,
-            F.transform(F.sequence(F.lit(1), F.size(list_) - WIDTH + 1), lambda i: F.xxhash64(*[F.element_at(list_, i + k) for k in range(WIDTH)])),
+            F.size(list_) >= width,
+            F.transform(F.sequence(F.lit(1), F.size(list_) - width + 1), lambda i: F.xxhash64(*[F.element_at(list_, i + k) for k in range(width)])),
         ).otherwise(F.array().cast("array<bigint>"))
 
     # A one-element transform names the word hashes, so they are computed once.
-    return F.transform(F.array(hashed), window)[0]
+    return F.transform(F.array(hashed), lambda list_: F.concat(*[windows(list_, w) for w in widths or [WIDTH]]))[0]
 
 
 def item_shingles(items: DataFrame) -> DataFrame:
-    """Rows (item_id, shingle, n_shingles): the distinct shingles of every item."""
-    sets = items.select("item_id", F.array_distinct(shingles(F.col("text"))).alias("all"))
-    return sets.select("item_id", F.explode("all").alias("shingle"), F.size("all").alias("n_shingles"))
+    """Rows (item_id, shingle, n_shingles, width): the distinct shingles of every
+    item. An item under five words is one shingle of all its words."""
+    text, width = F.col("text"), F.least(F.size(words(F.col("text"))), F.lit(WIDTH))
+    short = F.coalesce(*[F.when(F.col("width") == w, shingles(text, w)) for w in range(1, WIDTH)], shingles(text))
+    sets = items.select("item_id", "text", width.alias("width")).select("item_id", "width", F.array_distinct(short).alias("all"))
+    return sets.select("item_id", F.explode("all").alias("shingle"), F.size("all").alias("n_shingles"), "width")
 
 
 def representatives(items: DataFrame) -> DataFrame:
@@ -78,24 +81,29 @@ def leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, min_percen
     an item's shingles, with ``n_shared`` and ``n_shingles`` of the item.
 
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` ``item_id`` and
-    ``text``; other columns are ignored. Null texts and texts under five words
-    hold nothing, and items under five words are too short to be told from
-    ordinary text: neither is in the result. Rows without an id are skipped,
-    and rows that repeat an id count as one document or item.
+    ``text``; other columns are ignored. Null texts hold nothing, and items
+    without words are in nothing. Items under five words are found where all
+    their words follow each other. Rows without an id are skipped, and rows that
+    repeat an id count as one document or item.
     """
     items = stored(spark, item_shingles(benchmark.filter("item_id is not null")), "decontamination/items")
     index = stored(spark, representatives(items).distinct(), "decontamination/index")
     texts = docs.filter("doc_id is not null").select("doc_id", "text")
-    found = texts.select("doc_id", F.explode(shingles(F.col("text"))).alias("shingle"))
+    # At most five widths, and for ordinary items only one.
+    held_shingles = shingles(F.col("text"), *sorted({WIDTH, *(r["width"] for r in items.select("width").distinct().collect())}))
+    found = texts.select("doc_id", F.explode(held_shingles).alias("shingle"))
     candidates = stored(spark, found.join(_small(index.select("shingle").distinct()), "shingle").distinct().join(index, "shingle").select("doc_id", "item_id").distinct(), "decontamination/candidates")
     suspects = _small(candidates.select("doc_id").distinct())
-    held = texts.join(suspects, "doc_id", "left_semi").select("doc_id", F.explode(F.array_distinct(shingles(F.col("text")))).alias("shingle"))
+    held = texts.join(suspects, "doc_id", "left_semi").select("doc_id", F.explode(F.array_distinct(held_shingles)).alias("shingle"))
     shared = held.join(_small(items), "shingle").groupBy("doc_id", "item_id", "n_shingles").agg(F.count_distinct("shingle").alias("n_shared"))
     return shared.join(candidates, ["doc_id", "item_id"], "left_semi").filter(100 * F.col("n_shared") >= min_percent * F.col("n_shingles")).select("doc_id", "item_id", "n_shared", "n_shingles")
 
 
 def clean(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:
-    """The rows of ``docs`` that leak no item, with all their columns."""
+    """The rows of ``docs`` that leak no item, with all their columns.
+
+    Items under five words are common in ordinary text, so no document goes for them."""
+    benchmark = benchmark.filter(F.size(words(F.col("text"))) >= WIDTH)
     leaked = stored(spark, leaks(spark, docs, benchmark, min_percent).select(F.col("doc_id").alias("_leaked")).distinct(), "decontamination/leaked")
     return docs.join(_small(leaked), docs["doc_id"] == leaked["_leaked"], "left_anti")
 

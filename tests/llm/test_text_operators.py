@@ -13,6 +13,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from quakelake.llm import chat, decontamination, html_text, log_lines, mixing, near_dedup, personal_data, quality, range_coder, secrets, token_output
@@ -362,6 +363,22 @@ def test_short_lines_recur_only_as_they_are(spark):
     assert got == {i: t.replace("All rights reserved.\n", "") if i else t for i, t in enumerate(texts)}
 
 
+def test_short_lines_recur_with_other_numbers(spark):
+    texts = [f"{prose(i, 12)}\nPage {i} of 9\n\n Part {i}" for i in range(12)]
+    got = {r["doc_id"]: r["text"] for r in log_lines.drop_recurring_lines(spark, documents(spark, texts)).collect()}
+    assert got == {i: t.replace(f"Page {i} of 9\n", "") if i else t for i, t in enumerate(texts)}
+
+
+def test_recurring_lines_of_repeated_ids_and_long_documents(spark):
+    lines = [f"{prose(5000 + i, 8)}" for i in range(3000)]
+    texts = ["\n".join([prose(7000 + i, 9), *lines]) for i in range(5)]
+    docs = documents(spark, texts)
+    docs = docs.union(docs.filter("doc_id = 4").withColumn("text", F.concat(F.lit("one line more\n"), "text")))
+    got = sorted((r["doc_id"], r["text"], r["n_dropped"]) for r in log_lines.drop_recurring_lines(spark, docs).collect())
+    first = [t.split("\n")[0] for t in texts]
+    assert got == [(0, texts[0], 0), *((i, first[i], 3000) for i in range(1, 5)), (4, f"one line more\n{first[4]}", 3000)]
+
+
 def test_leaked_items_are_found_inside_long_documents(spark):
     items = [prose(900 + i, 6 + 5 * i) for i in range(10)] + ["too short", None]
     half = items[8].split()
@@ -372,6 +389,28 @@ def test_leaked_items_are_found_inside_long_documents(spark):
     assert {r["doc_id"] for r in decontamination.clean(spark, docs, benchmark).collect()} == set(range(10, len(texts)))
 
 
+def test_leaked_items_equal_brute_force(spark):
+    rng = random.Random(8)
+    items = [prose(3000 + i, n) for i, n in enumerate([1, 2, 3, 4, 5, 6, 9, 14, 30, 80] * 3)]
+    texts = []
+    for i in range(60):
+        part = rng.choice(items).split()
+        texts.append(" ".join([prose(i, 60), *part[: rng.randint(len(part) * 2 // 3, len(part))], prose(100 + i, 60)]))
+
+    def windows(text, width):
+        words = text.split()
+        return {tuple(words[i : i + width]) for i in range(len(words) - width + 1)}
+
+    want = set()
+    for j, item in enumerate(items):
+        whole = windows(item, min(5, len(item.split())))
+        want |= {(i, j) for i, t in enumerate(texts) if 100 * len(whole & windows(t, min(5, len(item.split())))) >= 80 * len(whole)}
+    docs, benchmark = documents(spark, texts), spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    assert {(r["doc_id"], r["item_id"]) for r in decontamination.leaks(spark, docs, benchmark).collect()} == want
+    long = {i for i, j in want if len(items[j].split()) >= 5}
+    assert {r["doc_id"] for r in decontamination.clean(spark, docs, benchmark).collect()} == set(range(60)) - long
+
+
 # ---------------------------------------------------------------- empty tables
 
 
