@@ -153,14 +153,16 @@ def _links_in_families(spark: SparkSession, families: DataFrame, from_hub: DataF
         alike = stored(spark, alike.distinct(), "near-dedup/alike")
         found = alike if found is None else found.union(alike)
 
-        # Of the differences two members must share, one is among the rarest of each.
+        # Members alike share so many differences that one remains when each leaves out its most common ones.
         far = members.filter("far").groupBy("key").agg(F.min("excess").alias("far_excess"))
         least = F.col("excess") + F.when(F.col("far"), F.col("nearest.excess")).otherwise(F.col("far_excess"))
         needed = F.floor((least - 1) / (2 * whole)) + 1
-        apart = members.join(far, "key").select("key", "hub", "id", "component", "far", (F.size("apart") - needed + 1).alias("first"), F.explode("apart").alias("shingle"))
-        rare = apart.groupBy("key", "shingle").agg(F.count("*").alias("having"))
-        ranked = apart.join(rare, ["key", "shingle"]).withColumn("rank", F.row_number().over(Window.partitionBy("key", "id").orderBy("having", "shingle")))
-        parts = ranked.filter("rank <= first and having > 1").select(F.xxhash64("key", "shingle").alias("key"), "hub", "id", "component", "far")
+        apart = members.join(far, "key").select("key", "id", needed.alias("needed"), F.explode("apart").alias("shingle"))
+        shared = apart.groupBy("key", "shingle").agg(F.count("*").alias("having")).filter("having > 1")
+        place = F.row_number().over(Window.partitionBy("key", "id").orderBy(F.desc("having"), "shingle"))
+        rare = apart.join(shared, ["key", "shingle"]).withColumn("place", place).filter("place >= needed").select("key", "id", "shingle")
+        parts = rare.join(members.select("key", "hub", "id", "component", "far"), ["key", "id"])
+        parts = parts.select(F.xxhash64("key", "shingle").alias("key"), "hub", "id", "component", "far")
         parts = stored(spark, parts, "near-dedup/parts")
         used = [groups, apart_from_core, parts]
         groups = stored(spark, _mixed(parts, F.max("far")), "near-dedup/families")
