@@ -13,11 +13,12 @@ with the bucket's hub, the class with the most company over all its buckets,
 which in a family of edited copies is the text they were made from.
 
 Families without such a text, like form letters, are then searched in full.
-What most members of a family hold is its core, and only the differences from
-the core decide which members are alike: two of them with few differences are
-alike for certain, and any others that are alike share some differences. So a
-family is cut by its shared differences, each of which at most half of the
-members have, and every part is searched in the same way.
+Small ones are compared pair by pair. In a larger one, what most members hold is
+its core, and only the differences from the core decide which members are
+alike: two of them with few differences are alike for certain, and any others
+that are alike share some differences. So the family is cut by its shared
+differences, each of which at most half of the members have, and every part is
+searched in the same way.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quakelake.llm.tables import discard, stored
+from quakelake.llm.tables import discard, small, stored
 from quakelake.llm.words import WordHashes, mix, shingle_set, word_hashes
 from quakelake.session import read_table
 
@@ -39,6 +40,10 @@ PERMUTATIONS = 96
 BAND_ROWS = 6
 #: Copies at least this much alike are near duplicates.
 MIN_PERCENT = 80
+#: Groups are compared pair by pair up to this product of members and differences from their hub.
+PAIRWISE_WORK = 200_000_000
+#: Up to this many ids are sent to every executor, so that only the texts they need are moved.
+SENT_IDS = 1_000_000
 _CHUNK = 4096
 
 _SKETCH = "doc_id long, n_shingles long, set_key binary, bands array<long>"
@@ -122,12 +127,29 @@ def _unlike(x: str | Column, y: str | Column) -> Column:
     return F.concat(F.array_except(x, y), F.array_except(y, x))
 
 
+def _with_work(groups: DataFrame, from_hub: DataFrame) -> DataFrame:
+    """``groups`` with ``work``: about how many shingles a comparison of all pairs of a group reads."""
+    sizes = groups.join(from_hub.select("hub", "id", "n_apart"), ["hub", "id"]).groupBy("key")
+    return groups.join(sizes.agg((F.count("*") * F.sum("n_apart")).alias("work")), "key")
+
+
+def _alike_pairs(members: DataFrame, min_percent: int) -> DataFrame:
+    """Links (a, b) between the components of all members (key, id, component, n, apart) alike."""
+    x, y = members.alias("x"), members.alias("y")
+    limit = (100 - min_percent) * (F.col("x.n") + F.col("y.n"))
+    near = (100 + min_percent) * F.abs(F.col("x.n") - F.col("y.n")) <= limit
+    pairs = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.component") < F.col("y.component")) & near)
+    unlike = F.col("x.n_apart") + F.col("y.n_apart") - 2 * F.size(F.array_intersect("x.apart", "y.apart"))
+    return pairs.filter((100 + min_percent) * unlike <= limit).select(F.col("x.component").alias("a"), F.col("y.component").alias("b")).distinct()
+
+
 def _links_in_families(spark: SparkSession, families: DataFrame, from_hub: DataFrame, min_percent: int) -> DataFrame | None:
     """Links (a, b) that connect all members alike of each family (key, hub, id, component).
 
     ``from_hub`` has every member's size ``n`` and what its set and its hub's do not
-    share (hub, id, n, apart). That gives the core as well: it is the hub's set,
-    changed by all the differences that most members have.
+    share (hub, id, n, apart, n_apart). Where that is little, all pairs are compared;
+    larger families are cut into parts first. It gives the core as well: the hub's
+    set, changed by all the differences that most members have.
 
     Sets x and y are alike if they differ in at most ``c * (|x| + |y|)``
     shingles, with ``c = (100 - p) / (100 + p)``. With ``excess(x)`` as the
@@ -136,8 +158,14 @@ def _links_in_families(spark: SparkSession, families: DataFrame, from_hub: DataF
     half that sum of differences. All numbers are multiplied by ``100 + p``.
     """
     whole, found = 100 + min_percent, None
-    groups = stored(spark, families, "near-dedup/families")
-    while not groups.isEmpty():
+    everyone = stored(spark, _with_work(families, from_hub), "near-dedup/families")
+    while not everyone.isEmpty():
+        whole_groups = everyone.filter(F.col("work") <= PAIRWISE_WORK).join(from_hub, ["hub", "id"])
+        alike = stored(spark, _alike_pairs(whole_groups, min_percent), "near-dedup/alike")
+        found = alike if found is None else found.union(alike)
+        groups = everyone.filter(F.col("work") > PAIRWISE_WORK).drop("work")
+        if groups.isEmpty():
+            break
         held = groups.join(from_hub, ["hub", "id"])
         sizes = groups.groupBy("key").agg(F.count("*").alias("members"))
         counts = held.select("key", F.explode("apart").alias("shingle")).groupBy("key", "shingle").agg(F.count("*").alias("having"))
@@ -151,7 +179,7 @@ def _links_in_families(spark: SparkSession, families: DataFrame, from_hub: DataF
         members = members.join(nearest, "key").withColumn("far", F.col("excess") + F.col("nearest.excess") > 0)
         alike = members.filter("not far and id != nearest.id").select(F.least("id", "nearest.id").alias("a"), F.greatest("id", "nearest.id").alias("b"))
         alike = stored(spark, alike.distinct(), "near-dedup/alike")
-        found = alike if found is None else found.union(alike)
+        found = found.union(alike)
 
         # Members alike share so many differences that one remains when each leaves out its most common ones.
         far = members.filter("far").groupBy("key").agg(F.min("excess").alias("far_excess"))
@@ -164,9 +192,10 @@ def _links_in_families(spark: SparkSession, families: DataFrame, from_hub: DataF
         parts = rare.join(members.select("key", "hub", "id", "component", "far"), ["key", "id"])
         parts = parts.select(F.xxhash64("key", "shingle").alias("key"), "hub", "id", "component", "far")
         parts = stored(spark, parts, "near-dedup/parts")
-        used = [groups, apart_from_core, parts]
-        groups = stored(spark, _mixed(parts, F.max("far")), "near-dedup/families")
+        used = [everyone, apart_from_core, parts]
+        everyone = stored(spark, _with_work(_mixed(parts, F.max("far")), from_hub), "near-dedup/families")
         discard(spark, *used)
+    discard(spark, everyone)
     return found
 
 
@@ -177,11 +206,13 @@ def linked_components(spark: SparkSession, docs: DataFrame, classes: DataFrame,
     near = stored(spark, _near_hubs(buckets), "near-dedup/near")
     discard(spark, buckets)
     texts = docs.select(F.col("doc_id").alias("id"), F.col("text").cast("binary").alias("text"))
-    texts = texts.join(near.select("id").distinct(), "id", "left_semi").groupBy("id").agg(F.min("text").alias("text"))
+    wanted = near.select("id").distinct()
+    wanted = F.broadcast(wanted) if small(wanted, SENT_IDS) else wanted
+    texts = texts.join(wanted, "id", "left_semi").groupBy("id").agg(F.min("text").alias("text"))
     sets = stored(spark, texts.mapInArrow(_sets, "id long, shingles array<long>"), "near-dedup/sets")
     hubs = sets.select(F.col("id").alias("hub"), F.col("shingles").alias("hub_shingles"))
     members = near.select("hub", "id", "n", "hub_n").distinct().join(sets, "id").join(hubs, "hub")
-    from_hub = stored(spark, members.select("hub", "id", "n", "hub_n", _unlike("shingles", "hub_shingles").alias("apart")), "near-dedup/from_hub")
+    from_hub = stored(spark, members.select("hub", "id", "n", "hub_n", _unlike("shingles", "hub_shingles").alias("apart")).withColumn("n_apart", F.size("apart").cast("long")), "near-dedup/from_hub")
     discard(spark, sets)
     both = F.col("n") + F.col("hub_n")
     alike = (100 + min_percent) * F.size("apart") <= (100 - min_percent) * both

@@ -80,6 +80,20 @@ def test_form_letters_without_a_central_text_equal_all_pairs(spark):
     assert [got[i] for i in range(len(texts))] == all_pairs_components([shingles(t) for t in texts], 85)
 
 
+@pytest.mark.parametrize(("work", "cut"), [(0, True), (200_000_000, False)])
+def test_only_large_families_are_cut(spark, monkeypatch, work, cut):
+    rng, letter, texts, steps, stored = random.Random(9), prose(73, 300).split(), [], [], near_dedup.stored
+    for _ in range(120):
+        for field in range(6):
+            letter[25 + 50 * field] = f"name{field}x{rng.randrange(30)}"
+        texts.append(" ".join(letter))
+    monkeypatch.setattr(near_dedup, "PAIRWISE_WORK", work)
+    monkeypatch.setattr(near_dedup, "stored", lambda spark, df, name: steps.append(name) or stored(spark, df, name))
+    got = {r["doc_id"]: r["component_id"] for r in near_dedup.near_duplicates(spark, documents(spark, texts), 85).collect()}
+    assert [got[i] for i in range(len(texts))] == all_pairs_components([shingles(t) for t in texts], 85)
+    assert ("near-dedup/parts" in steps) == cut
+
+
 def test_copies_over_80_percent_leave_the_corpus(spark):
     words = prose(71, 100).split()
     copy = [*words[:30], "other", *words[31:70], "another", *words[71:]]  # 86 of 106 shingles shared
