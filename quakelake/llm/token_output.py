@@ -9,6 +9,7 @@ can be read alone and a lost task is simply written again. ``shard`` and
 
 from __future__ import annotations
 
+import codecs
 import os
 import re
 from collections.abc import Iterable, Iterator
@@ -32,20 +33,27 @@ BLOCK_IDS = 1 << 20
 
 _BLOCK = "shard long, before long, n_ids long, crc32 long, doc_ids array<long>, lengths array<long>, data binary"
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
-_LATIN_LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ʯ]+")
+_LATIN_LETTERS = "[A-Za-zÀ-ÖØ-öø-ʯ]+"
 _MARKS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 # Byte-level vocabularies write bytes without a visible Latin-1 character as U+0100 and on.
-_BYTE_CHARS = {byte: 256 + i for i, byte in enumerate([*range(33), *range(127, 161), 173])}
-_SPACE = chr(_BYTE_CHARS[32])
+_HIDDEN = [*range(33), *range(127, 161), 173]
+_BYTE_CHARS = "".join(chr(256 + _HIDDEN.index(byte) if byte in _HIDDEN else byte) for byte in range(256))
+
+
+def _runs(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The positions of all runs in a row: ``sizes[i]`` of them from ``starts[i]`` on."""
+    ends = sizes.cumsum()
+    return np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
 
 
 class PieceEncoder:
     """Encodes texts by the pieces between their spaces and remembers the pieces.
 
     A byte-level BPE tokenizer never joins the end of a word to the space behind it,
-    so the pieces of a text can be encoded one by one. This fails only at a
-    space inside a run of white space; texts with one are cut elsewhere.
-    ``limit`` bounds the remembered pieces.
+    so the pieces of a text can be encoded one by one, each with the space before it.
+    This fails only at a space inside a run of white space; texts with one are cut elsewhere.
+    ``limit`` bounds the remembered pieces. They are kept in Arrow and numpy arrays, which
+    take a tenth of the memory of Python's strings.
 
     A special token's string in a text becomes that token, as the tokenizer does
     it, or ordinary text if ``specials_as_text``. Such strings must begin with a mark.
@@ -57,66 +65,71 @@ class PieceEncoder:
         self.tokenizer.encode_special_tokens = specials_as_text
         self.specials = tuple(t.content for t in self.tokenizer.get_added_tokens_decoder().values() if not (specials_as_text and t.special))
         self.model = self.tokenizer.model
+        self.merger = Tokenizer(self.model)
+        vocabulary = self.tokenizer.get_vocab()
+        self.after_space = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.after_space[[i for token, i in vocabulary.items() if token.startswith(_BYTE_CHARS[32])]] = True
         self.limit = limit
         self.forget()
 
     def forget(self) -> None:
-        self.index: dict[str | tuple[str], int] = {}
-        self.parts: dict[str, tuple[int, ...]] = {}
-        self.ids = np.empty(0, np.uint32)
+        self.known = pa.array([], pa.large_string())
+        self.ids = np.empty(0, np.uint16)
         self.starts, self.sizes = np.empty(0, np.int64), np.empty(0, np.int64)
         self.blank_start, self.blank_end = np.empty(0, bool), np.empty(0, bool)
 
-    def _part(self, chars: str) -> tuple[int, ...]:
-        """Ids of a string, in the vocabulary's characters, that is not cut before merging."""
-        ids = self.parts.get(chars)
-        if ids is None:
-            ids = self.parts[chars] = tuple([token.id for token in self.model.tokenize(chars)])
-        return ids
-
-    def _learn(self, new: set[str | tuple[str]]) -> None:
-        words, others, ids, sizes = [], [], [], []
-        for piece in new:
-            # Letters and the marks behind them are the two parts of most words;
-            # merging them directly saves the tokenizer's own cutting.
-            letters = "" if isinstance(piece, tuple) else piece.rstrip(_MARKS)
-            if letters.isalpha() and (letters.isascii() or _LATIN_LETTERS.fullmatch(letters)):
-                chars = letters if letters.isascii() else letters.encode().decode("latin-1").translate(_BYTE_CHARS)
-                found = self._part(_SPACE + chars)
-                if len(letters) < len(piece):
-                    found = found + self._part(piece[len(letters) :])
-                words.append(piece)
-                ids += found
-                sizes.append(len(found))
-            else:
-                others.append(piece)
-        # A tuple is the first piece of a text; any other piece follows a space.
-        texts = [p[0] if isinstance(p, tuple) else " " + p for p in others]
-        rest = [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        sizes = np.array(sizes + [len(x) for x in rest], np.int64)
-        self.index.update(zip(words + others, range(len(self.index), len(self.index) + len(new))))
+    def _merged(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of words that each start with a space and are not cut before merging, in a row,
+        and how many each has. Many are merged as one string: no token has a space behind a letter."""
+        if not len(words):
+            return np.empty(0, np.uint16), np.empty(0, np.int64)
+        strings = words.to_pylist()
+        rows = [codecs.charmap_decode("".join(strings[i : i + 64]).encode(), "strict", _BYTE_CHARS)[0] for i in range(0, len(strings), 64)]
+        ids = np.concatenate([np.array(e.ids, np.uint16) for e in self.merger.encode_batch_fast(rows, add_special_tokens=False)])
+        return ids, np.diff(np.append(np.flatnonzero(self.after_space[ids]), len(ids)))
+
+    def _learn(self, new: pa.Array) -> None:
+        # Letters and the marks behind them are the two parts of most words;
+        # merging them directly saves the tokenizer's own cutting.
+        letters = pc.utf8_rtrim(new, characters=_MARKS)
+        plain = pc.match_substring_regex(letters, f"^ {_LATIN_LETTERS}$")
+        words, others = new.filter(plain), new.filter(pc.invert(plain)).to_pylist()
+        letters = letters.filter(plain).dictionary_encode()
+        marks = pc.replace_substring_regex(words, f"^ {_LATIN_LETTERS}", "").dictionary_encode()
+        ids, sizes = self._merged(letters.dictionary)
+        behind = [[token.id for token in self.model.tokenize(x)] for x in marks.dictionary.to_pylist()]
+        parts = np.append(sizes, np.array([len(x) for x in behind], np.int64))
+        both = np.column_stack([letters.indices.to_numpy(), marks.indices.to_numpy() + len(sizes)]).ravel()
+        merged = np.append(ids, np.array(sum(behind, []), np.uint16))[_runs((parts.cumsum() - parts)[both], parts[both])]
+        rest = [np.array(e.ids, np.uint16) for i in range(0, len(others), 1024) for e in self.tokenizer.encode_batch_fast(others[i : i + 1024], add_special_tokens=False)]
+        sizes = np.append(parts[both].reshape(-1, 2).sum(axis=1), np.array([len(x) for x in rest], np.int64))
+        self.known = pa.concat_arrays([self.known, words, pa.array(others, pa.large_string())])
         self.starts = np.concatenate([self.starts, len(self.ids) + sizes.cumsum() - sizes])
         self.sizes = np.concatenate([self.sizes, sizes])
-        self.ids = np.concatenate([self.ids, np.array(ids, np.uint32), *rest])
-        plain = np.zeros(len(words), bool)
+        self.ids = np.concatenate([self.ids, merged, *rest])
+        no = np.zeros(len(words), bool)
         # White space before a special token is cut like white space at the end of a text.
-        start = [not isinstance(p, tuple) and (not p or p[0].isspace() or p.startswith(self.specials)) for p in others]
-        self.blank_start = np.concatenate([self.blank_start, plain, np.array(start, bool)])
-        self.blank_end = np.concatenate([self.blank_end, plain, np.array([t[-1:].isspace() for t in texts], bool)])
+        start = [t == " " or t[1:2].isspace() or t.startswith(self.specials, 1) for t in others]
+        self.blank_start = np.concatenate([self.blank_start, no, np.array(start, bool)])
+        self.blank_end = np.concatenate([self.blank_end, no, np.array([t[-1:].isspace() for t in others], bool)])
 
     def _look_up(self, pieces: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
         """The remembered number of every piece, and how many pieces each text has."""
         counts = pc.list_value_length(pieces).to_numpy()
         flat, firsts = pieces.flatten(), counts.cumsum() - counts
         coded = flat.dictionary_encode()
-        different = coded.dictionary.to_pylist() + [(p,) for p in flat.take(pa.array(firsts)).to_pylist()]
-        new = set(different) - self.index.keys()
-        if len(self.index) + len(new) > self.limit:
+        # The first piece of a text has no space before it.
+        after_space = pc.binary_join_element_wise(pa.scalar("", pa.large_string()), coded.dictionary, pa.scalar(" ", pa.large_string()))
+        different = pa.concat_arrays([after_space, flat.take(pa.array(firsts))])
+        numbers = pc.index_in(different, value_set=self.known)
+        new = different.filter(numbers.is_null()).unique()
+        if len(self.known) + len(new) > self.limit:
             self.forget()
-            new = set(different)
-        if new:
+            new = different.unique()
+        if len(new):
             self._learn(new)
-        numbers = np.fromiter(map(self.index.__getitem__, different), np.int64, len(different))
+            numbers = pc.index_in(different, value_set=self.known)
+        numbers = numbers.to_numpy()
         found = numbers[coded.indices.to_numpy()]
         found[firsts] = numbers[len(coded.dictionary) :]
         return found, counts
@@ -125,7 +138,9 @@ class PieceEncoder:
         """The ids of all ``texts`` in a row, and how many each has."""
         pieces = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
         found, counts = self._look_up(pieces)
-        unsafe = np.flatnonzero(self.blank_end[found[:-1]] & self.blank_start[found[1:]])
+        inside = np.ones(len(found), bool)
+        inside[counts.cumsum() - counts] = False
+        unsafe = np.flatnonzero(self.blank_end[found[:-1]] & self.blank_start[found[1:]] & inside[1:])
         if len(unsafe):
             again = np.unique(np.searchsorted(counts.cumsum(), unsafe, "right"))
             cut: list[list[str] | None] = [None] * len(texts)
@@ -133,10 +148,8 @@ class PieceEncoder:
                 cut[i] = _BETWEEN_WORDS.split(texts[i])
             found, counts = self._look_up(pc.coalesce(pa.array(cut, pieces.type), pieces))
         sizes = self.sizes[found]
-        ends = sizes.cumsum()
-        ids = self.ids[np.repeat(self.starts[found] - ends + sizes, sizes) + np.arange(ends[-1])]
-        lengths = np.diff(np.append(0, ends)[np.append(0, counts.cumsum())])
-        return ids, lengths
+        lengths = np.diff(np.append(0, sizes.cumsum())[np.append(0, counts.cumsum())])
+        return self.ids[_runs(self.starts[found], sizes)], lengths
 
 
 @lru_cache(maxsize=1)
@@ -190,6 +203,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int =
                 doc_ids, ids, lengths, size = [], [], [], 0
         if size:
             yield block()
+        pa.default_memory_pool().release_unused()  # the worker stays, and other steps need the memory
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(blocks, _BLOCK).write.parquet(path)

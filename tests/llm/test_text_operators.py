@@ -8,10 +8,12 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -104,6 +106,18 @@ def test_copies_over_80_percent_leave_the_corpus(spark):
 # ---------------------------------------------------------------- token output
 
 
+def test_remembered_pieces_take_little_memory():
+    words = ["".join(x) for x in product(["ba", "ke", "li", "mo", "nu", "ra"], repeat=6)]
+    encoder, before = token_output.PieceEncoder(token_output.tokenizer_file()), pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        encoder.encode([" ".join(words)])
+        used = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before
+    finally:
+        tracemalloc.stop()
+    assert used < 100 * len(words)
+
+
 @pytest.mark.parametrize("ids", [[], [7], [0] * 5000, list(range(3000)), [65535, 0] * 4000])
 def test_range_coder_round_trip(ids):
     ids = np.array(ids, np.int64)
